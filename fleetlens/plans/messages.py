@@ -13,6 +13,7 @@ from fleetlens.functions.json import encode_reading
 from fleetlens.operators import rollup
 from fleetlens.sources import messages as M
 from fleetlens.sources.readings import read_readings, read_table
+from fleetlens.streaming import lateness
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +136,27 @@ SELECT vehicle_id,
        avg(radar_distance) AS avg_radar_distance
 FROM hops GROUP BY 1, 2
 """
+
+
+def late_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid readings the streaming job drops as late under the two-minute watermark."""
+    return lateness.late_readings(read_messages(spark, data_dir))
+
+
+LATE_READINGS_SQL = lateness.LATE_READINGS_SQL_TEMPLATE.format(decoded=MESSAGE_DECODE_SQL)
+
+
+def kept_minute_rollup(messages: DataFrame) -> DataFrame:
+    """The streaming job's final result recomputed in batch: the minute rollup over kept readings.
+
+    Kept readings are the valid ones the watermark does not drop; pairing
+    runs over kept readings only, ordered by timestamp, partition, offset.
+    """
+    valid = M.valid_message_readings(messages, keep=("partition", "offset", "broker_ts"))
+    marked = lateness.arrival_watermarks(valid)
+    kept = marked.where(~lateness.is_late()).drop("watermark", "broker_ts")
+    return rollup.minute_rollup(kept, order=M.MESSAGE_ORDER)
+
+
+def kept_minute_rollup_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kept_minute_rollup(read_messages(spark, data_dir))

@@ -52,3 +52,4 @@ def build_session(app_name: str = "fleetlens", master: str | None = None) -> Spa
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+

@@ -77,9 +77,10 @@ def file_messages(spark: SparkSession, path: str, max_files_per_trigger: int | N
     """A stream of messages from Parquet files in the common column layout.
 
     Stands in for the broker where none is reachable: each new file is one
-    delivery of messages, processed in file order.
+    delivery of messages, taken in order of modification time; files in
+    sub-folders are found too.
     """
-    reader = spark.readStream.schema(MESSAGE_TABLE_SCHEMA).format("parquet")
+    reader = spark.readStream.schema(MESSAGE_TABLE_SCHEMA).format("parquet").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)

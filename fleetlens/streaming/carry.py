@@ -1,0 +1,159 @@
+"""Stateful processors that carry each vehicle's last reading across closed minutes.
+
+The window aggregate upstream emits each (vehicle, minute) once, after the
+watermark has passed the minute's end, with everything inside the minute
+already computed in the JVM. Closed minutes arrive in time order per vehicle,
+because a minute closes only when all earlier minutes have closed. What is
+left is the hop and lane change from the previous minute's last reading into
+this minute's first one; these processors add it and remember the last
+reading of the newest closed minute in a value state. Python therefore sees
+one row per vehicle and minute (or one minute's readings as arrays), never
+the raw stream.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from fleetlens.functions.geo import EARTH_RADIUS_KM
+from fleetlens.operators.pairing import LANE_CHANGE_SPEED_KMH, LANE_CHANGE_STEERING_DEG
+
+LAST_READING_SCHEMA = "latitude double, longitude double, steering_angle double"
+
+
+def haversine_np(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) -> np.ndarray:
+    """Vectorised great-circle distance with the column expression's rules (0 when unknown)."""
+    lat1, lon1, lat2, lon2 = (np.asarray(x, dtype="float64") for x in (lat1, lon1, lat2, lon2))
+    with np.errstate(invalid="ignore"):
+        h = np.sin(np.radians(lat2 - lat1) / 2) ** 2 + np.cos(np.radians(lat1)) * np.cos(
+            np.radians(lat2)
+        ) * np.sin(np.radians(lon2 - lon1) / 2) ** 2
+        d = 2.0 * radius_km * np.arctan2(np.sqrt(h), np.sqrt(1.0 - h))
+    return np.where((h >= 0.0) & (h <= 1.0), d, 0.0)
+
+
+def lane_change_np(steering_diff, speed) -> np.ndarray:
+    with np.errstate(invalid="ignore"):
+        return ((steering_diff > LANE_CHANGE_STEERING_DEG) & (speed > LANE_CHANGE_SPEED_KMH)).astype("int32")
+
+
+def _last_state(state) -> tuple[float, float, float] | None:
+    if not state.exists():
+        return None
+    row = state.get()
+    return tuple(np.nan if v is None else float(v) for v in row)
+
+
+def _nan(v) -> float:
+    return np.nan if v is None or pd.isna(v) else float(v)
+
+
+class MinuteCarry(StatefulProcessor):
+    """Finish each closed minute's rollup row with the hop across its start edge.
+
+    Input rows: one per closed minute, with the additive partials, the hops
+    and lane changes inside the minute, and the first and last readings.
+    Output rows: the minute rollup.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", LAST_READING_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("window", kind="stable")
+        prev = _last_state(self.last)
+        # Previous reading for each minute: the state for the first, then the minute before.
+        prev_lat = np.concatenate([[np.nan if prev is None else prev[0]], pdf["last_latitude"].to_numpy("float64")[:-1]])
+        prev_lon = np.concatenate([[np.nan if prev is None else prev[1]], pdf["last_longitude"].to_numpy("float64")[:-1]])
+        prev_steer = np.concatenate(
+            [[np.nan if prev is None else prev[2]], pdf["last_steering_angle"].to_numpy("float64")[:-1]]
+        )
+        edge = haversine_np(prev_lat, prev_lon, pdf["first_latitude"], pdf["first_longitude"])
+        with np.errstate(invalid="ignore"):
+            diff = np.abs(pdf["first_steering_angle"].to_numpy("float64") - prev_steer)
+        lanes = lane_change_np(diff, pdf["first_speed_kmh"].to_numpy("float64"))
+        n = pdf["n"].to_numpy("float64")
+        n_auto = pdf["n_autopilot"].to_numpy("float64")
+        n_radar = pdf["n_radar"].to_numpy("float64")
+        with np.errstate(invalid="ignore", divide="ignore"):
+            out = pd.DataFrame(
+                {
+                    "vehicle_id": pdf["vehicle_id"],
+                    "window": pdf["window"],
+                    "avg_speed_kmh": pdf["sum_speed"].to_numpy("float64") / n,
+                    "total_distance_km": pdf["distance_in"].to_numpy("float64") + edge,
+                    "avg_steering_angle": pdf["sum_steering"].to_numpy("float64") / n,
+                    "autopilot_usage": np.where(n_auto > 0, pdf["sum_autopilot"].to_numpy("float64") / n_auto, np.nan),
+                    "lane_changes": pdf["lanes_in"].to_numpy("int64") + lanes,
+                    "camera_events": pdf["camera_events"].to_numpy("int64"),
+                    "avg_radar_distance": np.where(n_radar > 0, pdf["sum_radar"].to_numpy("float64") / n_radar, np.nan),
+                }
+            )
+        tail = pdf.iloc[-1]
+        self.last.update((_nan(tail["last_latitude"]), _nan(tail["last_longitude"]), _nan(tail["last_steering_angle"])))
+        yield out
+
+    def close(self) -> None:
+        pass
+
+
+class ReadingCarry(StatefulProcessor):
+    """Pair every kept reading of each closed minute with the vehicle's previous kept reading.
+
+    Input rows: one per closed minute with the minute's readings as parallel
+    arrays in track order. Output rows: one per reading with
+    ``distance_km``, ``steering_diff`` and ``lane_change``.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", LAST_READING_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("window", kind="stable")
+
+        def flat(col: str, dtype=None) -> np.ndarray:
+            parts = [np.asarray(v, dtype=dtype) for v in pdf[col]]
+            return np.concatenate(parts) if parts else np.array([], dtype=dtype)
+
+        lat = flat("latitudes", "float64")
+        lon = flat("longitudes", "float64")
+        steer = flat("steering_angles", "float64")
+        speed = flat("speeds", "float64")
+        prev = _last_state(self.last)
+        p = (np.nan, np.nan, np.nan) if prev is None else prev
+        prev_lat = np.concatenate([[p[0]], lat[:-1]])
+        prev_lon = np.concatenate([[p[1]], lon[:-1]])
+        prev_steer = np.concatenate([[p[2]], steer[:-1]])
+        with np.errstate(invalid="ignore"):
+            diff = np.abs(steer - prev_steer)
+        first_ever = prev is None
+        out = pd.DataFrame(
+            {
+                "partition": flat("partitions", "int32"),
+                "offset": flat("offsets", "int64"),
+                "vehicle_id": key[0],
+                "timestamp": pd.to_datetime(flat("timestamps")),
+                "distance_km": haversine_np(prev_lat, prev_lon, lat, lon),
+                "steering_diff": diff,
+                "lane_change": lane_change_np(diff, speed),
+            }
+        )
+        out["steering_diff"] = out["steering_diff"].astype("object")
+        if first_ever and len(out):
+            out.loc[0, "steering_diff"] = None
+        self.last.update((_nan(lat[-1]), _nan(lon[-1]), _nan(steer[-1])))
+        yield out
+
+    def close(self) -> None:
+        pass
+
+
+# The processors travel to Python workers by value, so a cluster runs them
+# without this package installed on its nodes.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -86,3 +86,7 @@ def test_json_encode_under_other_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert '"timestamp":"2025-03-03T23:59:59.000001"' in value
+
+
+def test_late_readings_match_sql(spark, sf001):
+    assert_matches_sql(MJ.late_readings_table(spark, sf001), MJ.LATE_READINGS_SQL, sf001)
