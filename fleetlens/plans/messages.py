@@ -152,11 +152,29 @@ def kept_minute_rollup(messages: DataFrame) -> DataFrame:
     Kept readings are the valid ones the watermark does not drop; pairing
     runs over kept readings only, ordered by timestamp, partition, offset.
     """
-    valid = M.valid_message_readings(messages, keep=("partition", "offset", "broker_ts"))
-    marked = lateness.arrival_watermarks(valid)
-    kept = marked.where(~lateness.is_late()).drop("watermark", "broker_ts")
-    return rollup.minute_rollup(kept, order=M.MESSAGE_ORDER)
+    return rollup.minute_rollup(kept_readings(messages), order=M.MESSAGE_ORDER)
 
 
 def kept_minute_rollup_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept_minute_rollup(read_messages(spark, data_dir))
+
+
+def kept_readings(messages: DataFrame) -> DataFrame:
+    """Valid readings the two-minute watermark keeps, with arrival columns."""
+    valid = M.valid_message_readings(messages, keep=("partition", "offset", "broker_ts"))
+    return lateness.arrival_watermarks(valid).where(~lateness.is_late()).drop("watermark", "broker_ts")
+
+
+def kept_reading_pairs(messages: DataFrame) -> DataFrame:
+    """Batch form of the stream's reading pairs: kept readings enriched in (timestamp, partition, offset) order."""
+    from fleetlens.operators import pairing
+
+    enriched = pairing.enrich(kept_readings(messages), order=M.MESSAGE_ORDER)
+    return enriched.select("partition", "offset", "vehicle_id", "timestamp", "distance_km", "steering_diff", "lane_change")
+
+
+def kept_tumbling_windows(messages: DataFrame) -> DataFrame:
+    """Batch form of the stream's order-free minute measures over kept readings."""
+    m = rollup.minute_rollup(kept_readings(messages), order=M.MESSAGE_ORDER)
+    return m.select("vehicle_id", "window", "avg_speed_kmh", "avg_steering_angle", "autopilot_usage",
+                    "camera_events", "avg_radar_distance")

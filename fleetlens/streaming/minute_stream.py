@@ -23,6 +23,8 @@ before it is more than the delay past its minute's end.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -211,25 +213,32 @@ def start_streaming_etl(
     delay: str = WATERMARK_DELAY,
     available_now: bool = False,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the streaming job: minute rollups to Parquet, and rejected messages beside them.
 
     The rollup keeps the measures' column order; ``partition_by`` sets the
     folder layout (by vehicle and minute by default, which makes one folder
-    per output row; choose coarser columns for large fleets). Returns the
-    started queries; call ``awaitTermination`` on them to run until stopped.
+    per output row; choose coarser columns for large fleets).
+    ``state_partitions`` fixes the number of state-store partitions when the
+    query first starts (it is recorded in the checkpoint and kept on
+    restart); size it to the fleet, not to the session's batch setting.
+    Returns the started queries; call ``awaitTermination`` on them to run
+    until stopped.
     """
+    spark = messages.sparkSession
     rollups = minute_rollup_stream(messages, delay).select(*MINUTE_COLUMNS)
-    queries = [
-        start_parquet_sink(
-            rollups,
-            output_path,
-            f"{checkpoint_root}/rollups",
-            partition_by=partition_by,
-            available_now=available_now,
-            processing_time=processing_time,
-        )
-    ]
+    with _shuffle_partitions(spark, state_partitions):
+        queries = [
+            start_parquet_sink(
+                rollups,
+                output_path,
+                f"{checkpoint_root}/rollups",
+                partition_by=partition_by,
+                available_now=available_now,
+                processing_time=processing_time,
+            )
+        ]
     if rejects_path:
         queries.append(
             start_parquet_sink(
@@ -243,6 +252,21 @@ def start_streaming_etl(
     return queries
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n: int | None):
+    """Start queries with ``n`` shuffle (and so state) partitions, then restore the session value."""
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def read_minute_rollups(spark: SparkSession, output_path: str) -> DataFrame:
     """Read the job's output back with the rollup schema (partition values typed, not inferred)."""
     return spark.read.schema(MINUTE_SCHEMA).parquet(output_path).select(*MINUTE_COLUMNS)
