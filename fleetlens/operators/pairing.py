@@ -45,14 +45,20 @@ def _track_key(order: Sequence[str], fields: Sequence[str]) -> Column:
     return F.struct(*[F.col(c).alias(c) for c in order], *[F.col(c).alias(f"v_{c}") for c in fields])
 
 
-def block_edges(valid: DataFrame, order: Sequence[str], block: str, with_counts: bool = False) -> DataFrame:
+def block_edges(
+    valid: DataFrame,
+    order: Sequence[str],
+    block: str,
+    with_counts: bool = False,
+    carried: Sequence[str] = CARRIED,
+) -> DataFrame:
     """One row per vehicle and block: the last reading of the vehicle's previous block.
 
     Columns: ``vehicle_id``, ``_block``, ``_carry`` (struct of the previous
     block's last reading, NULL for the vehicle's first block) and, when asked,
     ``_before`` (number of the vehicle's readings in earlier blocks).
     """
-    aggs = [F.max(_track_key(order, CARRIED)).alias("_last")]
+    aggs = [F.max(_track_key(order, carried)).alias("_last")]
     if with_counts:
         aggs.append(F.count(F.lit(1)).alias("_n"))
     per_block = valid.groupBy("vehicle_id", time_bucket(F.col("timestamp"), block).alias(BLOCK)).agg(*aggs)
@@ -69,9 +75,11 @@ def with_previous(
     order: Sequence[str] = DEFAULT_ORDER,
     block: str = DEFAULT_BLOCK,
     with_position: bool = False,
+    carried: Sequence[str] = CARRIED,
 ) -> DataFrame:
-    """Add ``_prev``, a struct with the previous reading's ``v_latitude``,
-    ``v_longitude`` and ``v_steering_angle`` (NULL for a vehicle's first reading).
+    """Add ``_prev``, a struct with the previous reading's ``v_<column>`` for each
+    carried column (by default ``v_latitude``, ``v_longitude`` and
+    ``v_steering_angle``); NULL for a vehicle's first reading.
 
     With ``with_position``, also add ``track_pos``, the 1-based position of
     the reading in its vehicle's track.
@@ -79,14 +87,14 @@ def with_previous(
     order = list(order)
     blocked = valid.withColumn(BLOCK, time_bucket(F.col("timestamp"), block))
     w = Window.partitionBy("vehicle_id", BLOCK).orderBy(*order)
-    prev_in_block = F.lag(F.struct(*[F.col(c).alias(f"v_{c}") for c in CARRIED])).over(w)
+    prev_in_block = F.lag(F.struct(*[F.col(c).alias(f"v_{c}") for c in carried])).over(w)
     cols = {PREV: prev_in_block}
     if with_position:
         cols["_pos_in_block"] = F.row_number().over(w)
     paired = blocked.withColumns(cols)
-    edges = block_edges(valid, order, block, with_counts=with_position)
+    edges = block_edges(valid, order, block, with_counts=with_position, carried=carried)
     joined = paired.join(edges, ["vehicle_id", BLOCK], "left")
-    carry = F.struct(*[F.col(f"_carry.v_{c}").alias(f"v_{c}") for c in CARRIED])
+    carry = F.struct(*[F.col(f"_carry.v_{c}").alias(f"v_{c}") for c in carried])
     out = joined.withColumn(PREV, F.coalesce(F.col(PREV), F.when(F.col("_carry").isNotNull(), carry)))
     if with_position:
         out = out.withColumn("track_pos", (F.col("_before") + F.col("_pos_in_block")).cast("long"))

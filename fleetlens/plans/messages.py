@@ -178,3 +178,19 @@ def kept_tumbling_windows(messages: DataFrame) -> DataFrame:
     m = rollup.minute_rollup(kept_readings(messages), order=M.MESSAGE_ORDER)
     return m.select("vehicle_id", "window", "avg_speed_kmh", "avg_steering_angle", "autopilot_usage",
                     "camera_events", "avg_radar_distance")
+
+
+def kafka_publish_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish every reading as one JSON message and read the messages back as (seq, value).
+
+    Without a broker at hand the messages go to a Parquet folder laid out like
+    the topic (key, value, partition); :func:`fleetlens.sinks.publish.publish_readings`
+    is the same step against Kafka.
+    """
+    from fleetlens.session import scratch_path
+    from fleetlens.sinks.publish import publish_to_files
+
+    target = target or scratch_path(spark, "published")
+    sent = publish_to_files(read_readings(spark, data_dir), target)
+    print(f"Sent {sent} messages")
+    return spark.read.parquet(target).select("seq", "value")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import numbers
 import os
@@ -47,9 +48,17 @@ def _key(v):
     return (1, str(v))
 
 
+def _value(x):
+    if _missing(x):
+        return None
+    if isinstance(x, datetime.date) and not isinstance(x, datetime.datetime):
+        return pd.Timestamp(x)
+    return x
+
+
 def _rows(df: pd.DataFrame) -> list[tuple]:
     df = _normalize(df)
-    rows = [tuple(None if _missing(x) else x for x in r) for r in df.astype(object).itertuples(index=False, name=None)]
+    rows = [tuple(_value(x) for x in r) for r in df.astype(object).itertuples(index=False, name=None)]
     return sorted(rows, key=lambda r: tuple(_key(v) for v in r))
 
 

@@ -90,3 +90,33 @@ def test_json_encode_under_other_session_zone(spark):
 
 def test_late_readings_match_sql(spark, sf001):
     assert_matches_sql(MJ.late_readings_table(spark, sf001), MJ.LATE_READINGS_SQL, sf001)
+
+
+def test_published_messages_decode_back_to_the_table(spark, odd):
+    published = MJ.kafka_publish_table(spark, odd)
+    readings = read_readings(spark, odd)
+    assert published.count() == readings.count()
+    decoded = published.select("seq", *decoded_fields(parse_message(F.col("value"))))
+    nan_free = readings.select(
+        "seq", *[F.when(F.isnan(c), None).otherwise(F.col(c)).alias(c) if c in ("latitude", "longitude",
+                 "speed_kmh", "steering_angle", "radar_distance") else F.col(c) for c in READING_FIELDS]
+    )
+    assert decoded.exceptAll(nan_free).count() == 0 and nan_free.exceptAll(decoded).count() == 0
+
+
+def test_publish_keeps_seq_order_per_vehicle_within_each_partition(spark, odd):
+    from fleetlens.sinks.publish import message_frame, ordered_for_publish
+
+    frame = ordered_for_publish(message_frame(read_readings(spark, odd), topic_partitions=3))
+    # The Kafka writer sends each task's rows in order; check each task's (vehicle, partition) runs.
+    tagged = frame.withColumn("task", F.spark_partition_id()).withColumn("pos", F.monotonically_increasing_id())
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("task", "key", "partition").orderBy("pos")
+    out_of_order = tagged.withColumn("prev_seq", F.lag("seq").over(w)).where(F.col("seq") < F.col("prev_seq"))
+    assert out_of_order.count() == 0
+    lanes = tagged.groupBy("key").agg(F.countDistinct("task").alias("tasks"), F.countDistinct("partition").alias("p"))
+    # Each (vehicle, partition) is written by a single task.
+    per_group = tagged.groupBy("key", "partition").agg(F.countDistinct("task").alias("tasks"))
+    assert per_group.where(F.col("tasks") > 1).count() == 0
+    assert lanes.where(F.col("p") > 3).count() == 0
