@@ -270,3 +270,41 @@ def _shuffle_partitions(spark: SparkSession, n: int | None):
 def read_minute_rollups(spark: SparkSession, output_path: str) -> DataFrame:
     """Read the job's output back with the rollup schema (partition values typed, not inferred)."""
     return spark.read.schema(MINUTE_SCHEMA).parquet(output_path).select(*MINUTE_COLUMNS)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the streaming job against a Kafka topic until stopped."""
+    import argparse
+
+    from fleetlens.session import build_session
+    from fleetlens.sources.messages import kafka_messages
+
+    parser = argparse.ArgumentParser(description="Minute rollups of the telemetry topic")
+    parser.add_argument("--bootstrap-servers", required=True)
+    parser.add_argument("--topic", default="telemetry")
+    parser.add_argument("--output", required=True, help="Parquet folder of minute rollups")
+    parser.add_argument("--rejects", help="Parquet folder of rejected messages")
+    parser.add_argument("--checkpoint", required=True, help="checkpoint folder, outside --output")
+    parser.add_argument("--trigger", default="30 seconds", help="processing-time trigger")
+    parser.add_argument("--state-partitions", type=int, default=None)
+    parser.add_argument("--max-offsets-per-trigger", type=int, default=None)
+    args = parser.parse_args(argv)
+    spark = build_session("fleetlens-stream")
+    messages = kafka_messages(
+        spark, args.bootstrap_servers, args.topic, max_offsets_per_trigger=args.max_offsets_per_trigger
+    )
+    queries = start_streaming_etl(
+        messages,
+        args.output,
+        args.checkpoint,
+        rejects_path=args.rejects,
+        processing_time=args.trigger,
+        state_partitions=args.state_partitions,
+    )
+    spark.streams.awaitAnyTermination()
+    for q in queries:
+        q.stop()
+
+
+if __name__ == "__main__":
+    main()
