@@ -1,14 +1,21 @@
-"""Stateful processors that carry each vehicle's last reading across closed minutes.
-
-The window aggregate upstream emits each (vehicle, minute) once, after the
-watermark has passed the minute's end, with everything inside the minute
-already computed in the JVM. Closed minutes arrive in time order per vehicle,
-because a minute closes only when all earlier minutes have closed. What is
-left is the hop and lane change from the previous minute's last reading into
-this minute's first one; these processors add it and remember the last
-reading of the newest closed minute in a value state. Python therefore sees
-one row per vehicle and minute (or one minute's readings as arrays), never
-the raw stream.
+"""The stateful step of the streaming job: per vehicle, buffer open minutes and close them in order.
+
+One processor per vehicle (``transformWithStateInPandas`` in event-time
+mode) keeps
+
+* the valid readings of its open minutes (a list state), and
+* the last reading of its newest closed minute (a value state), which the
+  first reading of the next minute pairs with, across micro-batches and
+  restarts.
+
+A reading is late, and ignored, when its minute ends at or before the
+current watermark. Readings of open minutes are buffered and an event-time
+timer is set at the minute's end; when the watermark passes it, every closed
+minute is finished at once, in time order: readings sorted by (timestamp,
+partition, offset), hops and lane changes computed against the previous
+reading, and the results emitted. Python handles each vehicle's rows of a
+micro-batch as NumPy arrays; timestamps cross the boundary as epoch
+microseconds so the session time zone never shifts them.
 """
 
 from __future__ import annotations
@@ -24,8 +31,41 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from fleetlens.functions.geo import EARTH_RADIUS_KM
 from fleetlens.operators.pairing import LANE_CHANGE_SPEED_KMH, LANE_CHANGE_STEERING_DEG
 
+MINUTE_US = 60_000_000
+
+# Buffered readings of open minutes, in the processor's input column order.
+BUFFER_COLUMNS = (
+    "ts_us",
+    "partition",
+    "offset",
+    "latitude",
+    "longitude",
+    "steering_angle",
+    "speed_kmh",
+    "autopilot_mode",
+    "camera_detections",
+    "radar_distance",
+)
+BUFFER_SCHEMA = (
+    "ts_us long, partition int, offset long, latitude double, longitude double, steering_angle double, "
+    "speed_kmh double, autopilot_mode int, camera_detections int, radar_distance double"
+)
 LAST_READING_SCHEMA = "latitude double, longitude double, steering_angle double"
 
+ROLLUP_OUTPUT = (
+    "vehicle_id string, window_us long, avg_speed_kmh double, total_distance_km double, "
+    "avg_steering_angle double, autopilot_usage double, lane_changes long, camera_events long, "
+    "avg_radar_distance double"
+)
+PAIRS_OUTPUT = (
+    "partition int, offset long, vehicle_id string, ts_us long, distance_km double, "
+    "steering_diff double, lane_change int"
+)
+WINDOWS_OUTPUT = (
+    "vehicle_id string, window_us long, avg_speed_kmh double, avg_steering_angle double, "
+    "autopilot_usage double, camera_events long, avg_radar_distance double"
+)
+
 
 def haversine_np(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) -> np.ndarray:
     """Vectorised great-circle distance with the column expression's rules (0 when unknown)."""
@@ -43,117 +83,126 @@ def lane_change_np(steering_diff, speed) -> np.ndarray:
         return ((steering_diff > LANE_CHANGE_STEERING_DEG) & (speed > LANE_CHANGE_SPEED_KMH)).astype("int32")
 
 
-def _last_state(state) -> tuple[float, float, float] | None:
-    if not state.exists():
-        return None
-    row = state.get()
-    return tuple(np.nan if v is None else float(v) for v in row)
-
-
-def _nan(v) -> float:
-    return np.nan if v is None or pd.isna(v) else float(v)
-
-
-class MinuteCarry(StatefulProcessor):
-    """Finish each closed minute's rollup row with the hop across its start edge.
+# Buffer fields that the state schema declares as integers.
+_INTEGER_FIELDS = frozenset({"ts_us", "partition", "offset", "autopilot_mode", "camera_detections"})
 
-    Input rows: one per closed minute, with the additive partials, the hops
-    and lane changes inside the minute, and the first and last readings.
-    Output rows: the minute rollup.
-    """
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", LAST_READING_SCHEMA)
+def _none_for_missing(frame: pd.DataFrame) -> list[tuple]:
+    """State rows: missing values as None, integer fields as Python ints (pandas turns them into floats)."""
+    casts = [int if c in _INTEGER_FIELDS else float for c in frame.columns]
+    obj = frame.astype(object)
+    return [
+        tuple(None if pd.isna(v) else cast(v) for v, cast in zip(row, casts))
+        for row in obj.itertuples(index=False, name=None)
+    ]
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values("window", kind="stable")
-        prev = _last_state(self.last)
-        # Previous reading for each minute: the state for the first, then the minute before.
-        prev_lat = np.concatenate([[np.nan if prev is None else prev[0]], pdf["last_latitude"].to_numpy("float64")[:-1]])
-        prev_lon = np.concatenate([[np.nan if prev is None else prev[1]], pdf["last_longitude"].to_numpy("float64")[:-1]])
-        prev_steer = np.concatenate(
-            [[np.nan if prev is None else prev[2]], pdf["last_steering_angle"].to_numpy("float64")[:-1]]
-        )
-        edge = haversine_np(prev_lat, prev_lon, pdf["first_latitude"], pdf["first_longitude"])
-        with np.errstate(invalid="ignore"):
-            diff = np.abs(pdf["first_steering_angle"].to_numpy("float64") - prev_steer)
-        lanes = lane_change_np(diff, pdf["first_speed_kmh"].to_numpy("float64"))
-        n = pdf["n"].to_numpy("float64")
-        n_auto = pdf["n_autopilot"].to_numpy("float64")
-        n_radar = pdf["n_radar"].to_numpy("float64")
-        with np.errstate(invalid="ignore", divide="ignore"):
-            out = pd.DataFrame(
-                {
-                    "vehicle_id": pdf["vehicle_id"],
-                    "window": pdf["window"],
-                    "avg_speed_kmh": pdf["sum_speed"].to_numpy("float64") / n,
-                    "total_distance_km": pdf["distance_in"].to_numpy("float64") + edge,
-                    "avg_steering_angle": pdf["sum_steering"].to_numpy("float64") / n,
-                    "autopilot_usage": np.where(n_auto > 0, pdf["sum_autopilot"].to_numpy("float64") / n_auto, np.nan),
-                    "lane_changes": pdf["lanes_in"].to_numpy("int64") + lanes,
-                    "camera_events": pdf["camera_events"].to_numpy("int64"),
-                    "avg_radar_distance": np.where(n_radar > 0, pdf["sum_radar"].to_numpy("float64") / n_radar, np.nan),
-                }
-            )
-        tail = pdf.iloc[-1]
-        self.last.update((_nan(tail["last_latitude"]), _nan(tail["last_longitude"]), _nan(tail["last_steering_angle"])))
-        yield out
 
-    def close(self) -> None:
-        pass
+def _floats(values) -> np.ndarray:
+    return pd.to_numeric(pd.Series(values), errors="coerce").to_numpy("float64")
 
 
-class ReadingCarry(StatefulProcessor):
-    """Pair every kept reading of each closed minute with the vehicle's previous kept reading.
+class MinuteProcessor(StatefulProcessor):
+    """Close each vehicle's minutes in order and emit rollups, reading pairs or order-free measures.
 
-    Input rows: one per closed minute with the minute's readings as parallel
-    arrays in track order. Output rows: one per reading with
-    ``distance_km``, ``steering_diff`` and ``lane_change``.
+    ``emit`` is ``"rollup"`` (the minute rollup), ``"pairs"`` (one row per
+    kept reading with distance, steering change and lane change) or
+    ``"windows"`` (the order-free measures per minute).
     """
 
+    def __init__(self, emit: str = "rollup") -> None:
+        if emit not in ("rollup", "pairs", "windows"):
+            raise ValueError(f"unknown output {emit!r}")
+        self.emit = emit
+
     def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.open = handle.getListState("open", BUFFER_SCHEMA)
         self.last = handle.getValueState("last", LAST_READING_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values("window", kind="stable")
-
-        def flat(col: str, dtype=None) -> np.ndarray:
-            parts = [np.asarray(v, dtype=dtype) for v in pdf[col]]
-            return np.concatenate(parts) if parts else np.array([], dtype=dtype)
-
-        lat = flat("latitudes", "float64")
-        lon = flat("longitudes", "float64")
-        steer = flat("steering_angles", "float64")
-        speed = flat("speeds", "float64")
-        prev = _last_state(self.last)
-        p = (np.nan, np.nan, np.nan) if prev is None else prev
+        watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
+        batch = pd.concat(list(rows), ignore_index=True)
+        ends = (batch["ts_us"].to_numpy("int64") // MINUTE_US + 1) * MINUTE_US
+        kept = ends > watermark_us
+        if kept.any():
+            self.open.appendList(_none_for_missing(batch.loc[kept, list(BUFFER_COLUMNS)]))
+            for end in np.unique(ends[kept]):
+                self.handle.registerTimer(int(end // 1000))
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
+        buffered = pd.DataFrame(list(self.open.get()), columns=list(BUFFER_COLUMNS))
+        if buffered.empty:
+            return
+        ends = (buffered["ts_us"].to_numpy("int64") // MINUTE_US + 1) * MINUTE_US
+        closed = ends <= watermark_us
+        if not closed.any():
+            return
+        done = buffered[closed].sort_values(["ts_us", "partition", "offset"], kind="stable").reset_index(drop=True)
+        rest = buffered[~closed]
+        if rest.empty:
+            self.open.clear()
+        else:
+            self.open.put(_none_for_missing(rest))
+        yield self._finish(key[0], done)
+
+    def _finish(self, vehicle: str, done: pd.DataFrame) -> pd.DataFrame:
+        lat, lon = _floats(done["latitude"]), _floats(done["longitude"])
+        steer, speed = _floats(done["steering_angle"]), _floats(done["speed_kmh"])
+        prev = self.last.get() if self.last.exists() else None
+        p = [np.nan] * 3 if prev is None else [np.nan if v is None else float(v) for v in prev]
         prev_lat = np.concatenate([[p[0]], lat[:-1]])
         prev_lon = np.concatenate([[p[1]], lon[:-1]])
         prev_steer = np.concatenate([[p[2]], steer[:-1]])
+        distance = haversine_np(prev_lat, prev_lon, lat, lon)
         with np.errstate(invalid="ignore"):
             diff = np.abs(steer - prev_steer)
-        first_ever = prev is None
-        out = pd.DataFrame(
+        lanes = lane_change_np(diff, speed)
+        self.last.update(tuple(None if np.isnan(v) else float(v) for v in (lat[-1], lon[-1], steer[-1])))
+        if self.emit == "pairs":
+            return pd.DataFrame(
+                {
+                    "partition": done["partition"].astype("int32"),
+                    "offset": done["offset"].astype("int64"),
+                    "vehicle_id": vehicle,
+                    "ts_us": done["ts_us"].astype("int64"),
+                    "distance_km": distance,
+                    "steering_diff": diff,
+                    "lane_change": lanes,
+                }
+            )
+        minute = (done["ts_us"].to_numpy("int64") // MINUTE_US) * MINUTE_US
+        frame = pd.DataFrame(
             {
-                "partition": flat("partitions", "int32"),
-                "offset": flat("offsets", "int64"),
-                "vehicle_id": key[0],
-                "timestamp": pd.to_datetime(flat("timestamps")),
-                "distance_km": haversine_np(prev_lat, prev_lon, lat, lon),
-                "steering_diff": diff,
-                "lane_change": lane_change_np(diff, speed),
+                "minute": minute,
+                "speed": speed,
+                "steer": steer,
+                "autopilot": _floats(done["autopilot_mode"]),
+                "camera": done["camera_detections"].notna().astype("int64").to_numpy(),
+                "radar": _floats(done["radar_distance"]),
+                "distance": distance,
+                "lanes": lanes.astype("int64"),
             }
         )
-        out["steering_diff"] = out["steering_diff"].astype("object")
-        if first_ever and len(out):
-            out.loc[0, "steering_diff"] = None
-        self.last.update((_nan(lat[-1]), _nan(lon[-1]), _nan(steer[-1])))
-        yield out
+        g = frame.groupby("minute", sort=True)
+        out = pd.DataFrame({"window_us": g.size().index.to_numpy("int64")})
+        out.insert(0, "vehicle_id", vehicle)
+        out["avg_speed_kmh"] = g["speed"].mean().to_numpy()
+        if self.emit == "rollup":
+            out["total_distance_km"] = g["distance"].sum().to_numpy()
+        out["avg_steering_angle"] = g["steer"].mean().to_numpy()
+        out["autopilot_usage"] = g["autopilot"].mean().to_numpy()
+        if self.emit == "rollup":
+            out["lane_changes"] = g["lanes"].sum().to_numpy("int64")
+        out["camera_events"] = g["camera"].sum().to_numpy("int64")
+        out["avg_radar_distance"] = g["radar"].mean().to_numpy()
+        return out
 
     def close(self) -> None:
         pass
 
 
-# The processors travel to Python workers by value, so a cluster runs them
+# The processor travels to Python workers by value, so a cluster runs it
 # without this package installed on its nodes.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,127 +2,71 @@
 
 Plan, all inside one Structured Streaming query:
 
-1. decode each message and keep valid readings (the batch rules);
-2. ``withWatermark("timestamp", delay)`` and group by vehicle and a
-   one-minute event-time ``window``. A reading is dropped as late only when
-   its minute has already closed (its end is at or before the watermark);
-3. per (vehicle, minute) the JVM computes the order-free measures and, from
-   the minute's readings sorted by (timestamp, partition, offset), the hops
-   and lane changes inside the minute and its first and last readings;
-4. closed minutes go to :class:`MinuteCarry` keyed by vehicle, which adds
-   the hop from the previous closed minute's last reading and emits the
-   finished row;
-5. rows are appended to Parquet, each minute exactly once, with offsets and
+1. decode each message and keep valid readings (the batch rules, in the JVM);
+2. ``withWatermark("timestamp", delay)``: the watermark is the newest valid
+   event time seen in earlier micro-batches minus the delay;
+3. group by vehicle into :class:`~fleetlens.streaming.carry.MinuteProcessor`
+   (``transformWithStateInPandas``, event-time mode, RocksDB state). It drops
+   a reading as late when its minute ends at or before the current
+   watermark, buffers the readings of open minutes, and when the watermark
+   passes a minute's end finishes every closed minute in time order, pairing
+   each reading with the vehicle's previous kept reading, carried in state
+   across minutes, micro-batches and restarts;
+4. rows are appended to Parquet, each minute exactly once, with offsets and
    state kept in the checkpoint.
 
-The watermark advances between micro-batches. When micro-batches cover at
-most a few minutes of arrival time, as with a live topic and a short trigger,
-a reading counts as late exactly when the newest valid reading that arrived
-before it is more than the delay past its minute's end.
+Lateness is judged against the watermark current in the micro-batch (not the
+previous batch's, as Spark's own late-row filter for aggregations does), so a
+reading is late exactly when the newest valid reading that arrived in an
+earlier micro-batch is more than the delay past its minute's end.
 """
 
 from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.functions.geo import haversine_km
-from fleetlens.operators.pairing import LANE_CHANGE_SPEED_KMH, LANE_CHANGE_STEERING_DEG
 from fleetlens.schema import MINUTE_COLUMNS, MINUTE_SCHEMA
 from fleetlens.sources.messages import message_rejects, valid_message_readings
-from fleetlens.streaming.carry import MinuteCarry, ReadingCarry
+from fleetlens.streaming.carry import BUFFER_COLUMNS, PAIRS_OUTPUT, ROLLUP_OUTPUT, WINDOWS_OUTPUT, MinuteProcessor
 
 WATERMARK_DELAY = "2 minutes"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-_TRACK_FIELDS = ("timestamp", "partition", "offset", "latitude", "longitude", "steering_angle", "speed_kmh")
 
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keyed state of these jobs lives in RocksDB, which the stateful processor requires.
 
-def _order_free_measures() -> list[Column]:
-    return [
-        F.count("speed_kmh").alias("n"),
-        F.sum("speed_kmh").alias("sum_speed"),
-        F.sum("steering_angle").alias("sum_steering"),
-        F.sum("autopilot_mode").alias("sum_autopilot"),
-        F.count("autopilot_mode").alias("n_autopilot"),
-        F.count("camera_detections").alias("camera_events"),
-        F.sum("radar_distance").alias("sum_radar"),
-        F.count("radar_distance").alias("n_radar"),
-    ]
-
+    Changelog checkpointing commits only each micro-batch's changes instead of
+    uploading state snapshots every batch.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
-def closed_minutes(messages: DataFrame, delay: str = WATERMARK_DELAY, with_track: bool = True) -> DataFrame:
-    """Per vehicle and closed one-minute window: order-free partials and the sorted track.
 
-    Works on a stream (append mode emits each minute once, when it closes)
-    and on a batch DataFrame alike.
-    """
+def _processed(messages: DataFrame, emit: str, output: str, delay: str) -> DataFrame:
+    """Valid readings of the stream through the per-vehicle minute processor."""
+    use_rocksdb_state(messages.sparkSession)
     valid = valid_message_readings(messages, keep=("partition", "offset"))
     if messages.isStreaming:
         valid = valid.withWatermark("timestamp", delay)
-    aggs = _order_free_measures()
-    if with_track:
-        aggs.append(F.sort_array(F.collect_list(F.struct(*_TRACK_FIELDS))).alias("track"))
-    grouped = valid.groupBy("vehicle_id", F.window("timestamp", "1 minute")).agg(*aggs)
-    return grouped.withColumn("window", F.col("window.start"))
-
-
-def _hop(a: Column, b: Column) -> Column:
-    return F.coalesce(haversine_km(a["latitude"], a["longitude"], b["latitude"], b["longitude"]), F.lit(0.0))
-
-
-def _lane(a: Column, b: Column) -> Column:
-    diff = F.abs(b["steering_angle"] - a["steering_angle"])
-    return F.when((diff > LANE_CHANGE_STEERING_DEG) & (b["speed_kmh"] > LANE_CHANGE_SPEED_KMH), 1).otherwise(0)
-
-
-def with_inner_hops(minutes: DataFrame) -> DataFrame:
-    """Hops and lane changes between consecutive readings inside each minute, from ``track``."""
-    track = F.col("track")
-    size = F.size(track)
-    earlier = F.slice(track, 1, size - 1)
-    later = F.slice(track, 2, size - 1)
-    pairs = F.zip_with(earlier, later, lambda a, b: F.struct(_hop(a, b).alias("hop"), _lane(a, b).alias("lane")))
-    first = F.element_at(track, 1)
-    last = F.element_at(track, -1)
-    return minutes.select(
-        "vehicle_id",
-        "window",
-        "n",
-        "sum_speed",
-        "sum_steering",
-        "sum_autopilot",
-        "n_autopilot",
-        "camera_events",
-        "sum_radar",
-        "n_radar",
-        F.aggregate(pairs, F.lit(0.0), lambda acc, p: acc + p["hop"]).alias("distance_in"),
-        F.aggregate(pairs, F.lit(0).cast("long"), lambda acc, p: acc + p["lane"]).alias("lanes_in"),
-        first["latitude"].alias("first_latitude"),
-        first["longitude"].alias("first_longitude"),
-        first["steering_angle"].alias("first_steering_angle"),
-        first["speed_kmh"].alias("first_speed_kmh"),
-        last["latitude"].alias("last_latitude"),
-        last["longitude"].alias("last_longitude"),
-        last["steering_angle"].alias("last_steering_angle"),
+    # Event time goes in as epoch microseconds: the processor judges lateness
+    # itself, and a plain number crosses into Python without time-zone shifts.
+    rows = valid.select("vehicle_id", F.unix_micros("timestamp").alias("ts_us"), *BUFFER_COLUMNS[1:])
+    return rows.groupBy("vehicle_id").transformWithStateInPandas(
+        statefulProcessor=MinuteProcessor(emit), outputStructType=output, outputMode="Append", timeMode="EventTime"
     )
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keyed state of these jobs lives in RocksDB, which the stateful processors require."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-
-
 def minute_rollup_stream(messages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """A stream of finished minute rollup rows, one per vehicle and closed minute."""
-    use_rocksdb_state(messages.sparkSession)
-    partials = with_inner_hops(closed_minutes(messages, delay))
-    return partials.groupBy("vehicle_id").transformWithStateInPandas(
-        statefulProcessor=MinuteCarry(), outputStructType=MINUTE_SCHEMA, outputMode="Append", timeMode="None"
+    out = _processed(messages, "rollup", ROLLUP_OUTPUT, delay)
+    return out.select(
+        "vehicle_id", F.timestamp_micros("window_us").alias("window"), *[c for c in MINUTE_COLUMNS[2:]]
     )
 
 
@@ -141,38 +85,29 @@ READING_PAIRS_SCHEMA = T.StructType(
 
 def reading_pairs_stream(messages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """A stream with one row per kept reading, paired with the vehicle's previous kept reading."""
-    use_rocksdb_state(messages.sparkSession)
-    minutes = closed_minutes(messages, delay).select(
+    out = _processed(messages, "pairs", PAIRS_OUTPUT, delay)
+    return out.select(
+        "partition",
+        "offset",
         "vehicle_id",
-        "window",
-        F.col("track.partition").alias("partitions"),
-        F.col("track.offset").alias("offsets"),
-        F.col("track.timestamp").alias("timestamps"),
-        F.col("track.latitude").alias("latitudes"),
-        F.col("track.longitude").alias("longitudes"),
-        F.col("track.steering_angle").alias("steering_angles"),
-        F.col("track.speed_kmh").alias("speeds"),
-    )
-    return minutes.groupBy("vehicle_id").transformWithStateInPandas(
-        statefulProcessor=ReadingCarry(), outputStructType=READING_PAIRS_SCHEMA, outputMode="Append", timeMode="None"
+        F.timestamp_micros("ts_us").alias("timestamp"),
+        "distance_km",
+        "steering_diff",
+        "lane_change",
     )
 
 
 def tumbling_window_stream(messages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """The order-free measures per vehicle and closed one-minute window (no pairing)."""
-    m = closed_minutes(messages, delay, with_track=False)
-
-    def ratio(num: str, den: str) -> Column:
-        return F.when(F.col(den) > 0, F.col(num).cast("double") / F.col(den))
-
-    return m.select(
+    out = _processed(messages, "windows", WINDOWS_OUTPUT, delay)
+    return out.select(
         "vehicle_id",
-        "window",
-        ratio("sum_speed", "n").alias("avg_speed_kmh"),
-        ratio("sum_steering", "n").alias("avg_steering_angle"),
-        ratio("sum_autopilot", "n_autopilot").alias("autopilot_usage"),
-        F.col("camera_events"),
-        ratio("sum_radar", "n_radar").alias("avg_radar_distance"),
+        F.timestamp_micros("window_us").alias("window"),
+        "avg_speed_kmh",
+        "avg_steering_angle",
+        "autopilot_usage",
+        "camera_events",
+        "avg_radar_distance",
     )
 
 
@@ -227,7 +162,7 @@ def start_streaming_etl(
     until stopped.
     """
     spark = messages.sparkSession
-    rollups = minute_rollup_stream(messages, delay).select(*MINUTE_COLUMNS)
+    rollups = minute_rollup_stream(messages, delay)
     with _shuffle_partitions(spark, state_partitions):
         queries = [
             start_parquet_sink(
