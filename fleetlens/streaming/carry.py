@@ -9,9 +9,10 @@ mode) keeps
   restarts.
 
 A reading is late, and ignored, when its minute ends at or before the
-current watermark. Readings of open minutes are buffered and an event-time
-timer is set at the minute's end; when the watermark passes it, every closed
-minute is finished at once, in time order: readings sorted by (timestamp,
+current watermark. Readings of open minutes are buffered and one event-time
+timer per vehicle waits for the end of its earliest open minute; when the
+watermark passes it, every closed minute is finished at once, in time order,
+and the timer is set again for the earliest minute still open: readings sorted by (timestamp,
 partition, offset), hops and lane changes computed against the previous
 reading, and the results emitted. Python handles each vehicle's rows of a
 micro-batch as NumPy arrays; timestamps cross the boundary as epoch
@@ -118,6 +119,14 @@ class MinuteProcessor(StatefulProcessor):
         self.handle = handle
         self.open = handle.getListState("open", BUFFER_SCHEMA)
         self.last = handle.getValueState("last", LAST_READING_SCHEMA)
+        self.timer = handle.getValueState("timer", "expiry_ms long")
+
+    def _arm(self, expiry_ms: int) -> None:
+        """Make sure a timer fires no later than ``expiry_ms``."""
+        current = self.timer.get()[0] if self.timer.exists() else None
+        if current is None or expiry_ms < current:
+            self.handle.registerTimer(expiry_ms)
+            self.timer.update((expiry_ms,))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
@@ -126,26 +135,28 @@ class MinuteProcessor(StatefulProcessor):
         kept = ends > watermark_us
         if kept.any():
             self.open.appendList(_none_for_missing(batch.loc[kept, list(BUFFER_COLUMNS)]))
-            for end in np.unique(ends[kept]):
-                self.handle.registerTimer(int(end // 1000))
+            self._arm(int(ends[kept].min() // 1000))
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
+        if self.timer.exists() and self.timer.get()[0] == expiredTimerInfo.getExpiryTimeInMs():
+            self.timer.clear()
         buffered = pd.DataFrame(list(self.open.get()), columns=list(BUFFER_COLUMNS))
         if buffered.empty:
             return
         ends = (buffered["ts_us"].to_numpy("int64") // MINUTE_US + 1) * MINUTE_US
         closed = ends <= watermark_us
-        if not closed.any():
-            return
-        done = buffered[closed].sort_values(["ts_us", "partition", "offset"], kind="stable").reset_index(drop=True)
-        rest = buffered[~closed]
-        if rest.empty:
-            self.open.clear()
-        else:
-            self.open.put(_none_for_missing(rest))
-        yield self._finish(key[0], done)
+        if closed.any():
+            done = buffered[closed].sort_values(["ts_us", "partition", "offset"], kind="stable")
+            rest = buffered[~closed]
+            if rest.empty:
+                self.open.clear()
+            else:
+                self.open.put(_none_for_missing(rest))
+            yield self._finish(key[0], done.reset_index(drop=True))
+        if not closed.all():
+            self._arm(int(ends[~closed].min() // 1000))
 
     def _finish(self, vehicle: str, done: pd.DataFrame) -> pd.DataFrame:
         lat, lon = _floats(done["latitude"]), _floats(done["longitude"])
