@@ -9,14 +9,14 @@ mode) keeps
   restarts.
 
 A reading is late, and ignored, when its minute ends at or before the
-current watermark. Readings of open minutes are buffered and one event-time
-timer per vehicle waits for the end of its earliest open minute; when the
-watermark passes it, every closed minute is finished at once, in time order,
-and the timer is set again for the earliest minute still open: readings sorted by (timestamp,
-partition, offset), hops and lane changes computed against the previous
-reading, and the results emitted. Python handles each vehicle's rows of a
-micro-batch as NumPy arrays; timestamps cross the boundary as epoch
-microseconds so the session time zone never shifts them.
+current watermark. Readings of open minutes are buffered, and one event-time
+timer per vehicle waits for the end of its earliest open minute. When the
+watermark passes it, every closed minute is finished at once, in time order
+(readings sorted by timestamp, partition, offset; hops and lane changes
+computed against the previous reading), the results are emitted, and the
+timer is set again for the earliest minute still open. Python handles each
+vehicle's rows of a micro-batch as NumPy arrays; timestamps cross the
+boundary as epoch microseconds so the session time zone never shifts them.
 """
 
 from __future__ import annotations
