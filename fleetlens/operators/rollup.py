@@ -49,11 +49,17 @@ def _check_grains(bucket: str, block: str) -> None:
         raise ValueError(f"bucket {bucket!r} must be a whole number of blocks {block!r}")
 
 
-def block_partials(valid: DataFrame, order: Sequence[str] = DEFAULT_ORDER, block: str = DEFAULT_BLOCK) -> DataFrame:
+def block_partials(
+    valid: DataFrame,
+    order: Sequence[str] = DEFAULT_ORDER,
+    block: str = DEFAULT_BLOCK,
+    extra: dict[str, Column] | None = None,
+) -> DataFrame:
     """Additive partial measures per vehicle and block, with the hops inside the block.
 
     Also carries the block's first and last readings (structs sorted in track
     order) so the hop across each block edge can be added afterwards.
+    ``extra`` adds named aggregates over the block's readings.
     """
     order = list(order)
     w = Window.partitionBy("vehicle_id", BLOCK).orderBy(*order)
@@ -100,11 +106,15 @@ def block_partials(valid: DataFrame, order: Sequence[str] = DEFAULT_ORDER, block
         F.sum("_lane").alias("lanes_in"),
         F.min(first_key).alias("first"),
         F.max(last_key).alias("last"),
+        *[agg.alias(name) for name, agg in (extra or {}).items()],
     )
 
 
-def patch_block_edges(partials: DataFrame) -> DataFrame:
-    """Add the hop and lane change from each block's predecessor into its first reading."""
+def patch_block_edges(partials: DataFrame, keep_carry: bool = False) -> DataFrame:
+    """Add the hop and lane change from each block's predecessor into its first reading.
+
+    With ``keep_carry`` the predecessor's last reading stays as ``_carry``.
+    """
     w = Window.partitionBy("vehicle_id").orderBy(BLOCK)
     carry = F.lag("last").over(w)
     first = F.col("first")
@@ -114,15 +124,16 @@ def patch_block_edges(partials: DataFrame) -> DataFrame:
         haversine_km(c["v_latitude"], c["v_longitude"], first["v_latitude"], first["v_longitude"]), F.lit(0.0)
     )
     edge_lane = lane_change(F.abs(first["v_steering_angle"] - c["v_steering_angle"]), first["v_speed_kmh"])
-    return with_carry.withColumns(
+    with_carry = with_carry.withColumns(
         {
             "distance": F.col("distance_in") + edge_hop,
             "lanes": F.col("lanes_in") + edge_lane,
         }
-    ).drop("_carry")
+    )
+    return with_carry if keep_carry else with_carry.drop("_carry")
 
 
-def _measures(sums: dict[str, Column]) -> list[Column]:
+def measures(sums: dict[str, Column]) -> list[Column]:
     def ratio(num: Column, den: Column) -> Column:
         return F.when(den > 0, num.cast("double") / den)
 
@@ -137,7 +148,7 @@ def _measures(sums: dict[str, Column]) -> list[Column]:
     ]
 
 
-_ADDITIVE = (
+ADDITIVE = (
     "n",
     "sum_speed",
     "sum_steering",
@@ -170,11 +181,11 @@ def rollup(
     blocks = patch_block_edges(block_partials(valid, order, block))
     if bucket == block:
         keyed = blocks.withColumnRenamed(BLOCK, name)
-        return keyed.select("vehicle_id", name, *_measures({c: F.col(c) for c in _ADDITIVE}))
+        return keyed.select("vehicle_id", name, *measures({c: F.col(c) for c in ADDITIVE}))
     grouped = blocks.groupBy("vehicle_id", time_bucket(F.col(BLOCK), bucket).alias(name)).agg(
-        *[F.sum(c).alias(c) for c in _ADDITIVE]
+        *[F.sum(c).alias(c) for c in ADDITIVE]
     )
-    return grouped.select("vehicle_id", name, *_measures({c: F.col(c) for c in _ADDITIVE}))
+    return grouped.select("vehicle_id", name, *measures({c: F.col(c) for c in ADDITIVE}))
 
 
 def hourly_rollup(valid: DataFrame, order: Sequence[str] = DEFAULT_ORDER, block: str = DEFAULT_BLOCK) -> DataFrame:

@@ -78,3 +78,15 @@ SELECT vehicle_id, hour, avg_speed_kmh, total_distance_km, avg_steering_angle, a
 UNION ALL
 SELECT * FROM ({HOURLY_ROLLUP_SQL})
 """
+
+
+def refresh_rollup_store(store, valid: DataFrame, cutoff: int) -> DataFrame:
+    """Replace, in the rollup table, every key that readings with seq > ``cutoff`` change.
+
+    ``valid`` holds all cleaned readings; returns the rows put in place.
+    """
+    from fleetlens.sinks.rollup_store import upsert_rollup
+
+    rows = stored.refreshed_rows(valid, cutoff).select(*HOURLY_COLUMNS)
+    upsert_rollup(store, rows)
+    return rows

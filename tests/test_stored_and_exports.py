@@ -95,3 +95,14 @@ def test_append_twice_doubles_and_upsert_twice_is_stable(spark, odd):
 
 def test_missing_store_reads_empty(spark):
     assert ParquetRollupStore(scratch_path(spark, "absent")).read(spark).count() == 0
+
+
+def test_refreshing_the_store_equals_a_full_rebuild(spark, odd):
+    from fleetlens.plans.stored import refresh_rollup_store
+
+    valid = R.clean_readings_table(spark, odd)
+    cutoff = ST.default_cutoff(spark, odd)
+    store = ParquetRollupStore(scratch_path(spark, "refresh-test"))
+    store.replace(R.rollup.hourly_rollup(valid.where(F.col("seq") <= cutoff)))
+    refresh_rollup_store(store, valid, cutoff)
+    assert_same_rows(store.read(spark), R.rollup.hourly_rollup(valid).toPandas())
