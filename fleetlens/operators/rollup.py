@@ -41,7 +41,7 @@ from fleetlens.operators.pairing import (
 from fleetlens.schema import MEASURES
 
 # Name of the bucket column for each supported grain.
-BUCKET_COLUMN = {"hour": "hour", "minute": "window"}
+BUCKET_COLUMN = {"day": "day", "hour": "hour", "minute": "window"}
 
 
 def _check_grains(bucket: str, block: str) -> None:
@@ -168,12 +168,12 @@ def rollup(
     order: Sequence[str] = DEFAULT_ORDER,
     block: str = DEFAULT_BLOCK,
 ) -> DataFrame:
-    """Roll valid readings up per vehicle and ``bucket`` ("hour" or "minute").
+    """Roll valid readings up per vehicle and ``bucket`` ("day", "hour" or "minute").
 
     ``valid`` must already be cleaned (see ``clean_readings``). ``order``
     names the columns that order a vehicle's readings; ``block`` is the time
     span each window task sorts at most (a divisor of the bucket).
-    Output columns: ``vehicle_id``, ``hour`` or ``window``, then the seven
+    Output columns: ``vehicle_id``, ``day``, ``hour`` or ``window``, then the seven
     measures. Results are not rounded and empty buckets have no row.
     """
     name = BUCKET_COLUMN[bucket]

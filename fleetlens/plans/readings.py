@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.time import time_bucket
 from fleetlens.operators import clean, pairing, rollup
+from fleetlens.operators.quality import ASCII_CHARACTERS, FULL_WIDTH_CHARACTERS, vehicle_id_variants
 from fleetlens.schema import HOURLY_COLUMNS, READING_COLUMNS
 from fleetlens.sources.readings import read_readings
 
@@ -101,6 +102,16 @@ def hourly_rollup_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.hourly_rollup(clean_readings_table(spark, data_dir))
 
 
+def daily_rollup_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven measures per vehicle and UTC day, built on the same per-minute blocks."""
+    return rollup.rollup(clean_readings_table(spark, data_dir), "day")
+
+
+def vehicle_id_variants_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle ids spelled several ways (case, blanks, full-width characters) with reading counts."""
+    return vehicle_id_variants(read_readings(spark, data_dir))
+
+
 def minute_rollup_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.minute_rollup(clean_readings_table(spark, data_dir))
 
@@ -247,6 +258,7 @@ GROUP BY 1, 2
 
 
 HOURLY_ROLLUP_SQL = _rollup_sql("hour", "hour")
+DAILY_ROLLUP_SQL = _rollup_sql("day", "day")
 MINUTE_ROLLUP_SQL = _rollup_sql("minute", "window")
 
 HOURLY_FROM_MINUTES_SQL = f"""
@@ -271,6 +283,15 @@ LANE_CHANGES_SQL = _measure_sql("lane_changes")
 CAMERA_EVENTS_SQL = _measure_sql("camera_events")
 AVG_RADAR_DISTANCE_SQL = _measure_sql("avg_radar_distance")
 
+VEHICLE_ID_VARIANTS_SQL = """
+WITH s AS (
+  SELECT vehicle_id, count(*) AS readings,
+         upper(trim(translate(vehicle_id, '{full}', '{ascii}'))) AS canonical_id
+  FROM readings WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id
+), c AS (SELECT *, count(*) OVER (PARTITION BY canonical_id) AS spellings FROM s)
+SELECT canonical_id, vehicle_id, readings, spellings FROM c WHERE spellings > 1
+""".format(full=FULL_WIDTH_CHARACTERS, ascii=ASCII_CHARACTERS)
+
 PREVIEW_SQL = f"""
 SELECT {", ".join(HOURLY_COLUMNS)} FROM ({HOURLY_ROLLUP_SQL})
 ORDER BY vehicle_id, hour LIMIT 5

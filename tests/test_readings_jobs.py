@@ -46,3 +46,24 @@ def test_job_matches_sql_on_odd_data(spark, odd, job, sql):
 )
 def test_job_matches_sql_at_sf001(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sql, sf001)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [(R.daily_rollup_table, R.DAILY_ROLLUP_SQL), (R.vehicle_id_variants_table, R.VEHICLE_ID_VARIANTS_SQL)],
+    ids=["daily_rollup", "vehicle_id_variants"],
+)
+def test_added_jobs_match_sql(spark, odd, job, sql):
+    assert_matches_sql(job(spark, odd), sql, odd)
+
+
+def test_variants_fold_width_case_and_blanks(spark):
+    # Made-up vehicle ids for the test: one vehicle spelled four ways, and one other vehicle.
+    rows = [("AV0000001",), ("av0000001",), (" AV0000001",), ("AV００００００１",),
+            ("AV0000002",), (None,)]
+    df = spark.createDataFrame(rows, "vehicle_id string")
+    from fleetlens.operators.quality import vehicle_id_variants
+
+    out = vehicle_id_variants(df).collect()
+    assert {r["canonical_id"] for r in out} == {"AV0000001"}
+    assert len(out) == 4 and all(r["spellings"] == 4 for r in out)
