@@ -10,6 +10,9 @@ and split in the JVM:
   lines in the file's earlier splits plus its position in its own split;
 * line 1 of each file is its header, joined back by file (one small row per
   file);
+* both joins broadcast their small side (one row per file split, one row per
+  file) when the file listing proves it small, so the lines themselves are
+  never shuffled; above that bound they fall back to shuffle joins;
 * a field that is empty, ``NA``, ``N/A``, ``NaN``, ``nan`` or ``null`` is
   missing; surrounding double quotes are removed; an integer column may read
   ``3.0``;
@@ -33,6 +36,14 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null")
 # Order of a vehicle's CSV readings that share a timestamp: file, then line.
 CSV_ORDER = ("timestamp", "file_name", "line_no")
 
+# Most rows a join side may have to be broadcast to every task.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def _small_side(df: DataFrame, row_bound: int) -> DataFrame:
+    """Broadcast ``df`` when its proven row bound is small enough, else leave the join to a shuffle."""
+    return F.broadcast(df) if row_bound <= MAX_BROADCAST_ROWS else df
+
 
 def _relative(path: Column, root: str) -> Column:
     marker = root.split("://", 1)[-1].removeprefix("file:").rstrip("/") + "/"
@@ -46,11 +57,12 @@ def _sql_text(s: str) -> str:
 
 def read_export_lines(spark: SparkSession, root: str, file_glob: str = "*.csv") -> DataFrame:
     """All lines of the export files under ``root``: ``file_name`` (relative path), ``line_no``, ``text``."""
+    source = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", file_glob).text(root)
+    # Known from the listing alone: a file split is one file within one scan partition.
+    files = len(source.inputFiles())
+    split_bound = files + source.rdd.getNumPartitions()
     raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", file_glob)
-        .text(root)
-        .select(
+        source.select(
             F.col("value").alias("text"),
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),
@@ -62,7 +74,7 @@ def read_export_lines(spark: SparkSession, root: str, file_glob: str = "*.csv")
     splits = splits.select(
         "_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    numbered = raw.join(splits, ["_path", "_block"])
+    numbered = raw.join(_small_side(splits, split_bound), ["_path", "_block"])
     return numbered.select(
         _relative(F.col("_path"), root).alias("file_name"),
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_no"),
@@ -90,13 +102,16 @@ def _typed(name: str, text: Column) -> Column:
     return text
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
+def parse_export_lines(lines: DataFrame, files: int | None = None) -> DataFrame:
     """Typed readings from export lines: one row per data line (line_no > 1), repeats kept.
 
     Columns: ``file_name``, ``line_no`` and the nine reading fields, NULL
-    where missing. Nothing is checked for range here.
+    where missing. Nothing is checked for range here. ``files``, the number
+    of files the lines come from, bounds the header table for broadcasting.
     """
     headers = lines.where(F.col("line_no") == 1).select("file_name", F.split("text", ",").alias("_names"))
+    if files is not None:
+        headers = _small_side(headers, files)
     data = lines.where(F.col("line_no") > 1).join(headers, "file_name", "left")
     fields = F.split(F.col("text"), ",", -1)
     names = F.col("_names")
@@ -107,6 +122,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_csv_exports(spark: SparkSession, root: str) -> DataFrame:
+def read_csv_exports(spark: SparkSession, root: str, file_glob: str = "*.csv") -> DataFrame:
     """Read every export file under ``root`` into typed readings (see :func:`parse_export_lines`)."""
-    return parse_export_lines(read_export_lines(spark, root))
+    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", file_glob).text(root)
+    return parse_export_lines(read_export_lines(spark, root, file_glob), len(files.inputFiles()))
