@@ -6,8 +6,6 @@ import pytest
 
 from fleetlens.sources.csv_exports import read_csv_exports
 
-
-
 def test_unparsable_timestamp_fails_the_run(spark, tmp_path):
     # A made-up export file with one bad timestamp.
     folder = tmp_path / "exports"
