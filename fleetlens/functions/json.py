@@ -27,11 +27,6 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-# The schema producers declare for the wire format (timestamp as text).
-WIRE_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType() if f == "timestamp" else READING_TYPES[f]) for f in READING_FIELDS]
-)
-
 _OBJECT_PROBE = T.MapType(T.StringType(), T.StringType())
 
 

@@ -27,7 +27,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.schema import MINUTE_COLUMNS, MINUTE_SCHEMA
@@ -70,19 +69,6 @@ def minute_rollup_stream(messages: DataFrame, delay: str = WATERMARK_DELAY) -> D
     )
 
 
-READING_PAIRS_SCHEMA = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("vehicle_id", T.StringType()),
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("distance_km", T.DoubleType()),
-        T.StructField("steering_diff", T.DoubleType()),
-        T.StructField("lane_change", T.IntegerType()),
-    ]
-)
-
-
 def reading_pairs_stream(messages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """A stream with one row per kept reading, paired with the vehicle's previous kept reading."""
     out = _processed(messages, "pairs", PAIRS_OUTPUT, delay)

@@ -120,3 +120,17 @@ def test_publish_keeps_seq_order_per_vehicle_within_each_partition(spark, odd):
     per_group = tagged.groupBy("key", "partition").agg(F.countDistinct("task").alias("tasks"))
     assert per_group.where(F.col("tasks") > 1).count() == 0
     assert lanes.where(F.col("p") > 3).count() == 0
+
+
+def test_kafka_records_map_to_message_columns(spark):
+    from fleetlens.sources.messages import MESSAGE_COLUMNS, from_kafka_records
+
+    # A made-up record in the layout Spark's Kafka source produces.
+    records = spark.sql(
+        "SELECT CAST(NULL AS BINARY) AS key, CAST('{\"vehicle_id\": \"A\"}' AS BINARY) AS value, 'telemetry' AS topic, "
+        "2 AS partition, 41L AS offset, TIMESTAMP '2025-03-03 01:00:00' AS timestamp, 0 AS timestampType"
+    )
+    row = from_kafka_records(records).first()
+    assert tuple(row.asDict()) == MESSAGE_COLUMNS
+    assert (row.partition, row.offset, row.topic, row.value) == (2, 41, "telemetry", '{"vehicle_id": "A"}')
+    assert M.decode_messages(from_kafka_records(records)).first().vehicle_id == "A"
