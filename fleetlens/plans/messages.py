@@ -194,3 +194,61 @@ def kafka_publish_table(spark: SparkSession, data_dir: str, target: str | None =
     sent = publish_to_files(read_readings(spark, data_dir), target)
     print(f"Sent {sent} messages")
     return spark.read.parquet(target).select("seq", "value")
+
+
+def _kept_readings_sql() -> str:
+    return f"""
+WITH valid AS (
+  SELECT d.*, m.broker_ts
+  FROM ({MESSAGE_DECODE_SQL}) d JOIN messages m USING (partition, "offset")
+  WHERE d.vehicle_id IS NOT NULL AND d."timestamp" IS NOT NULL
+    AND d.speed_kmh BETWEEN 0 AND 200 AND d.steering_angle BETWEEN -45 AND 45
+), marked AS (
+  SELECT *, max("timestamp") OVER (ORDER BY broker_ts
+            RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) - INTERVAL 2 MINUTE AS watermark
+  FROM valid
+)
+SELECT * FROM marked
+WHERE NOT coalesce(date_trunc('minute', "timestamp" AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' + INTERVAL 1 MINUTE
+                   <= watermark, false)
+"""
+
+
+KEPT_READINGS_SQL = _kept_readings_sql()
+
+_KEPT_PAIRS_SQL = f"""
+WITH paired AS (
+  SELECT *, lag(latitude) OVER w AS lat0, lag(longitude) OVER w AS lon0,
+         abs(steering_angle - lag(steering_angle) OVER w) AS steering_diff
+  FROM ({KEPT_READINGS_SQL}) WINDOW w AS (PARTITION BY vehicle_id ORDER BY "timestamp", partition, "offset")
+), hops AS (
+  SELECT *, pow(sin(radians(latitude - lat0) / 2), 2)
+            + cos(radians(lat0)) * cos(radians(latitude)) * pow(sin(radians(longitude - lon0) / 2), 2) AS h
+  FROM paired
+)
+SELECT *, CASE WHEN h BETWEEN 0 AND 1 THEN 2 * 6371 * atan2(sqrt(h), sqrt(1 - h)) ELSE 0 END AS distance_km,
+       CASE WHEN steering_diff > 10 AND speed_kmh > 20 THEN 1 ELSE 0 END AS lane_change
+FROM hops
+"""
+
+KEPT_READING_PAIRS_SQL = f"""
+SELECT partition, "offset", vehicle_id, "timestamp", distance_km, steering_diff, lane_change FROM ({_KEPT_PAIRS_SQL})
+"""
+
+KEPT_MINUTE_ROLLUP_SQL = f"""
+SELECT vehicle_id,
+       date_trunc('minute', "timestamp" AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS "window",
+       avg(speed_kmh) AS avg_speed_kmh,
+       sum(distance_km) AS total_distance_km,
+       avg(steering_angle) AS avg_steering_angle,
+       avg(autopilot_mode) AS autopilot_usage,
+       CAST(sum(lane_change) AS BIGINT) AS lane_changes,
+       count(camera_detections) AS camera_events,
+       avg(radar_distance) AS avg_radar_distance
+FROM ({_KEPT_PAIRS_SQL}) GROUP BY 1, 2
+"""
+
+KEPT_TUMBLING_WINDOWS_SQL = f"""
+SELECT vehicle_id, "window", avg_speed_kmh, avg_steering_angle, autopilot_usage, camera_events, avg_radar_distance
+FROM ({KEPT_MINUTE_ROLLUP_SQL})
+"""

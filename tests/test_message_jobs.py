@@ -134,3 +134,12 @@ def test_kafka_records_map_to_message_columns(spark):
     assert tuple(row.asDict()) == MESSAGE_COLUMNS
     assert (row.partition, row.offset, row.topic, row.value) == (2, 41, "telemetry", '{"vehicle_id": "A"}')
     assert M.decode_messages(from_kafka_records(records)).first().vehicle_id == "A"
+
+
+@pytest.mark.parametrize(
+    "build,sql",
+    [("kept_minute_rollup", MJ.KEPT_MINUTE_ROLLUP_SQL), ("kept_tumbling_windows", MJ.KEPT_TUMBLING_WINDOWS_SQL),
+     ("kept_reading_pairs", MJ.KEPT_READING_PAIRS_SQL)],
+)
+def test_kept_reading_jobs_match_sql(spark, sf001, build, sql):
+    assert_matches_sql(getattr(MJ, build)(MJ.read_messages(spark, sf001)), sql, sf001)
