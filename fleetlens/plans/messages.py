@@ -46,7 +46,7 @@ def json_encode_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_readings(spark, data_dir).select("seq", encode_reading().alias("value"))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- The same results stated in SQL (DuckDB), used by the tests ---
 
 _FIXED_VALUE = r"""regexp_replace(value, '(:\s*)NaN(\s*[,}])', '\1null\2', 'g')"""
 _IS_OBJECT = f"""coalesce(CASE WHEN json_valid({_FIXED_VALUE}) THEN json_type({_FIXED_VALUE}) = 'OBJECT' END, false)"""

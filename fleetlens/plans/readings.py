@@ -153,7 +153,7 @@ def preview_table(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return hourly_rollup_table(spark, data_dir).orderBy("vehicle_id", "hour").limit(n)
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- The same results stated in SQL (DuckDB), used by the tests ---
 
 _NAN_AS_NULL = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
 

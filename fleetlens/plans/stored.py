@@ -38,7 +38,7 @@ def late_data_refresh_table(spark: SparkSession, data_dir: str, cutoff: int | No
     return stored.refreshed_rows(clean_readings_table(spark, data_dir), cutoff).select(*HOURLY_COLUMNS)
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- The same results stated in SQL (DuckDB), used by the tests ---
 
 RERUN_DUPLICATES_SQL = """
 WITH d AS (

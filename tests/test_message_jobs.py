@@ -1,4 +1,4 @@
-"""Message decoding, rejects and the backfill rollup against reference SQL; JSON round trips."""
+"""Message decoding, rejects and the backfill rollup against their SQL statements; JSON round trips."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job over the readings table equals its reference SQL, on clean and on odd data."""
+"""Each job over the readings table equals its SQL statement, on clean tables and on tables with odd rows."""
 
 from __future__ import annotations
 
