@@ -100,7 +100,7 @@ def stage_counts(spark: SparkSession, run: BatchRun) -> DataFrame:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Daily telemetry batch rollup")
     parser.add_argument("--exports", required=True, help="folder holding the CSV export files")
-    parser.add_argument("--table-path", help="Parquet location of the rollup table")
+    parser.add_argument("--table-path", help="Parquet location of the rollup table (partitioned by event date)")
     parser.add_argument("--jdbc-url", help="JDBC URL of the database holding the rollup table")
     parser.add_argument("--jdbc-user")
     parser.add_argument("--jdbc-password")
@@ -117,7 +117,7 @@ def main(argv: list[str] | None = None) -> None:
         props = {"user": args.jdbc_user or "", "password": args.jdbc_password or "", "driver": args.jdbc_driver}
         store: RollupStore = JdbcRollupStore(args.jdbc_url, properties=props)
     elif args.table_path:
-        store = ParquetRollupStore(args.table_path)
+        store = ParquetRollupStore(args.table_path, by_event_date=True)
     else:
         parser.error("give --table-path or --jdbc-url")
     run_with_retry(

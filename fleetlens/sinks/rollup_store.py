@@ -83,23 +83,56 @@ class JdbcRollupStore(RollupStore):
 
 @dataclass(frozen=True)
 class ParquetRollupStore(RollupStore):
-    """The rollup table as a Parquet dataset on any Hadoop file system."""
+    """The rollup table as a Parquet dataset on any Hadoop file system.
+
+    With ``by_event_date`` the table is partitioned by the UTC date of
+    ``hour``; a merge then reads only the dates its rollup touches and
+    rewrites only those partitions, so its cost follows the run, not the
+    table's history. Replacing files on a file system is not atomic: a write
+    that fails half way leaves the affected folders incomplete, so keep
+    ``by_event_date`` on (a failed run then touches only its own dates) or
+    use a table format with atomic commits for stronger guarantees.
+    """
 
     path: str
+    by_event_date: bool = False
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def _schema(self):
+        from fleetlens.sinks.exports import EVENT_DATE_SCHEMA
+
+        return EVENT_DATE_SCHEMA if self.by_event_date else HOURLY_SCHEMA
+
+    def read_partitioned(self, spark: SparkSession) -> DataFrame:
+        """The stored rows, with ``event_date`` when the table is partitioned by it."""
         try:
-            return spark.read.schema(HOURLY_SCHEMA).parquet(self.path)
+            return spark.read.schema(self._schema()).parquet(self.path)
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and not _missing_path(self.path):
                 raise
-            return spark.createDataFrame([], HOURLY_SCHEMA)
+            return spark.createDataFrame([], self._schema())
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.read_partitioned(spark).select(*HOURLY_COLUMNS)
+
+    def _writer(self, rows: DataFrame, mode: str):
+        if not self.by_event_date:
+            return rows.select(*HOURLY_COLUMNS).write.mode(mode)
+        from fleetlens.sinks.exports import utc_date
+
+        dated = rows.select(*HOURLY_COLUMNS).withColumn("event_date", utc_date(F.col("hour")))
+        return dated.hint("rebalance", "event_date").write.mode(mode).partitionBy("event_date")
 
     def append(self, rows: DataFrame) -> None:
-        rows.select(*HOURLY_COLUMNS).write.mode("append").parquet(self.path)
+        self._writer(rows, "append").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        rows.select(*HOURLY_COLUMNS).write.mode("overwrite").parquet(self.path)
+        self._writer(rows, "overwrite").parquet(self.path)
+
+    def replace_dates(self, rows: DataFrame) -> None:
+        """Replace exactly the event dates present in ``rows``; other dates stay."""
+        if not self.by_event_date:
+            raise ValueError("replacing single dates needs a table partitioned by event date")
+        self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
 
 def _missing_path(path: str) -> bool:
@@ -124,7 +157,7 @@ def merge_rollup(stored: DataFrame, rollup: DataFrame) -> DataFrame:
 
 
 def upsert_rollup(store: RollupStore, rollup: DataFrame) -> DataFrame:
-    """Merge ``rollup`` into ``store`` by key and return the merged rows.
+    """Merge ``rollup`` into ``store`` by key and return the rewritten rows.
 
     The merged table is checkpointed (written under ``spark.checkpoint.dir``)
     before the store is rewritten, because a table cannot be overwritten
@@ -134,6 +167,15 @@ def upsert_rollup(store: RollupStore, rollup: DataFrame) -> DataFrame:
     from fleetlens.session import checkpoint_root
 
     checkpoint_root(spark)
+    if isinstance(store, ParquetRollupStore) and store.by_event_date:
+        from fleetlens.sinks.exports import utc_date
+
+        dates = rollup.select(utc_date(F.col("hour")).alias("event_date")).distinct()
+        # Only the touched dates are read (the semi join prunes partitions) and rewritten.
+        touched = store.read_partitioned(spark).join(dates, "event_date", "left_semi").select(*HOURLY_COLUMNS)
+        merged = merge_rollup(touched, rollup).checkpoint(eager=True)
+        store.replace_dates(merged)
+        return merged
     merged = merge_rollup(store.read(spark), rollup).checkpoint(eager=True)
     store.replace(merged)
     return merged

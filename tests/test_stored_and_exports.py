@@ -106,3 +106,16 @@ def test_refreshing_the_store_equals_a_full_rebuild(spark, odd):
     store.replace(R.rollup.hourly_rollup(valid.where(F.col("seq") <= cutoff)))
     refresh_rollup_store(store, valid, cutoff)
     assert_same_rows(store.read(spark), R.rollup.hourly_rollup(valid).toPandas())
+
+
+def test_date_partitioned_store_merges_only_touched_dates(spark, odd):
+    store = ParquetRollupStore(scratch_path(spark, "dated-store"), by_event_date=True)
+    stored_rows = ST.read_stored_rollups(spark, odd)
+    store.replace(stored_rows)
+    rollup = R.hourly_rollup_table(spark, odd)
+    upsert_rollup(store, rollup)
+    assert_matches_sql(store.read(spark), ST.ROLLUP_UPSERT_SQL, odd)
+    upsert_rollup(store, rollup)
+    assert_matches_sql(store.read(spark), ST.ROLLUP_UPSERT_SQL, odd)
+    append_rollup(store, rollup.limit(3))
+    assert store.read(spark).count() == duckdb_frame(ST.ROLLUP_UPSERT_SQL, odd).shape[0] + 3
