@@ -35,3 +35,27 @@ def test_header_only_file_and_missing_spellings(spark, tmp_path):
     r = rows[0]
     assert (r.file_name, r.line_no, r.vehicle_id, r.speed_kmh) == ("odd.csv", 2, "AV1", 50.0)
     assert r.latitude is None and r.radar_distance is None and r.camera_detections == 3 and r.autopilot_mode == 1
+
+
+def test_batch_command_line_appends_each_run(spark, tmp_path):
+    from fleetlens.plans.batch_job import main
+    from fleetlens.sinks.rollup_store import ParquetRollupStore
+
+    # A made-up export file for one vehicle over two hours.
+    folder = tmp_path / "exports" / "depot-1"
+    folder.mkdir(parents=True)
+    (folder / "telemetry_20250308.csv").write_text(
+        "timestamp,vehicle_id,latitude,longitude,speed_kmh,steering_angle,camera_detections,radar_distance,autopilot_mode\n"
+        "2025-03-08 09:59:59,AV1,0,0,30,0,1,10,1\n"
+        "2025-03-08 10:00:01,AV1,0,1,30,15,,20,0\n"
+    )
+    table = tmp_path / "table"
+    args = ["--exports", str(tmp_path / "exports"), "--table-path", str(table), "--parquet-root", str(tmp_path),
+            "--run-date", "2025-03-08"]
+    main(args)
+    main(args)
+    rows = ParquetRollupStore(str(table), by_event_date=True).read(spark).collect()
+    assert len(rows) == 4  # two hours, appended twice
+    ten = [r for r in rows if r.hour.hour == 10][0]
+    assert ten.lane_changes == 1 and round(ten.total_distance_km, 6) == 111.194927 and ten.camera_events == 0
+    assert (tmp_path / "telemetry" / "2025-03-08" / "processed.parquet").is_dir()
