@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators.clean import clean_readings
+from fleetlens.operators.clean import clean_readings, invalid_readings
 from fleetlens.operators.rollup import hourly_rollup
 from fleetlens.schema import HOURLY_COLUMNS
 from fleetlens.session import checkpoint_root
@@ -52,13 +52,16 @@ def run_batch_etl(
     store: RollupStore,
     run_date: dt.date | None = None,
     parquet_root: str | None = None,
+    rejects_root: str | None = None,
 ) -> BatchRun:
     """Run the job once: read, clean, roll up, append to ``store`` and optionally export.
 
     ``parquet_root`` set: the rollup is also written under
     ``<parquet_root>/telemetry/<run_date>/processed.parquet``, replacing only
-    that date's export.
+    that date's export. ``rejects_root`` set: the rejected lines, with the
+    first rule each breaks, go to ``<rejects_root>/<run_date>/rejected.parquet``.
     """
+    run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
     checkpoint_root(spark)
     extracted_obs, valid_obs, loaded_obs = Observation("extracted"), Observation("valid"), Observation("loaded")
     extracted = read_csv_exports(spark, exports_root).observe(extracted_obs, F.count(F.lit(1)).alias("rows"))
@@ -73,8 +76,15 @@ def run_batch_etl(
     rows_loaded = loaded_obs.get["rows"]
     log.info("Loaded %d rows into the rollup table", rows_loaded)
     if parquet_root:
-        target = export_for_run_date(rollup, parquet_root, run_date or dt.datetime.now(dt.timezone.utc).date())
+        target = export_for_run_date(rollup, parquet_root, run_date)
         log.info("Exported the rollup to %s", target)
+    if rejects_root:
+        target = f"{rejects_root.rstrip('/')}/{run_date.isoformat()}/rejected.parquet"
+        rejected = invalid_readings(read_csv_exports(spark, exports_root))
+        rejected.select(
+            "file_name", "line_no", "timestamp", "vehicle_id", "speed_kmh", "steering_angle", "reason"
+        ).write.mode("overwrite").parquet(target)
+        log.info("Wrote rejected lines to %s", target)
     return BatchRun(rollup, rows_extracted, rows_valid, rows_aggregated, rows_loaded)
 
 
@@ -106,6 +116,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--jdbc-password")
     parser.add_argument("--jdbc-driver", default="org.postgresql.Driver")
     parser.add_argument("--parquet-root", help="also export under <root>/telemetry/<run date>/")
+    parser.add_argument("--rejects-root", help="write rejected lines under <root>/<run date>/")
     parser.add_argument("--run-date", type=dt.date.fromisoformat, help="scheduled date of the run (UTC today)")
     parser.add_argument("--retries", type=int, default=1)
     args = parser.parse_args(argv)
@@ -121,7 +132,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         parser.error("give --table-path or --jdbc-url")
     run_with_retry(
-        lambda: run_batch_etl(spark, args.exports, store, args.run_date, args.parquet_root), args.retries
+        lambda: run_batch_etl(spark, args.exports, store, args.run_date, args.parquet_root, args.rejects_root),
+        args.retries,
     )
 
 

@@ -191,8 +191,7 @@ def kafka_publish_table(spark: SparkSession, data_dir: str, target: str | None =
     from fleetlens.sinks.publish import publish_to_files
 
     target = target or scratch_path(spark, "published")
-    sent = publish_to_files(read_readings(spark, data_dir), target)
-    print(f"Sent {sent} messages")
+    publish_to_files(read_readings(spark, data_dir), target)
     return spark.read.parquet(target).select("seq", "value")
 
 

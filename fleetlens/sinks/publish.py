@@ -12,11 +12,15 @@ partition.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetlens.functions.json import encode_reading
 
+log = logging.getLogger("fleetlens.publish")
+
 
 def message_frame(readings: DataFrame, topic_partitions: int, lanes: int | None = None) -> DataFrame:
     """Kafka record columns (key, value, partition, headers) for every reading, nothing filtered."""
@@ -70,7 +74,7 @@ def publish_readings(
         writer = writer.option(k, v)
     writer.save()
     sent = counted.get["messages"]
-    print(f"Sent {sent} messages to topic {topic}")
+    log.info("Sent %d messages to topic %s", sent, topic)
     return sent
 
 
@@ -80,4 +84,6 @@ def publish_to_files(readings: DataFrame, path: str, topic_partitions: int = 3)
     messages = ordered_for_publish(message_frame(readings, topic_partitions))
     messages = messages.observe(counted, F.count(F.lit(1)).alias("messages"))
     messages.select("seq", "key", "value", "partition").write.mode("overwrite").parquet(path)
-    return counted.get["messages"]
+    sent = counted.get["messages"]
+    log.info("Wrote %d messages to %s", sent, path)
+    return sent

@@ -48,10 +48,11 @@ def test_batch_command_line_appends_each_run(spark, tmp_path):
         "timestamp,vehicle_id,latitude,longitude,speed_kmh,steering_angle,camera_detections,radar_distance,autopilot_mode\n"
         "2025-03-08 09:59:59,AV1,0,0,30,0,1,10,1\n"
         "2025-03-08 10:00:01,AV1,0,1,30,15,,20,0\n"
+        "2025-03-08 10:00:02,AV1,0,1,300,15,,20,0\n"
     )
     table = tmp_path / "table"
     args = ["--exports", str(tmp_path / "exports"), "--table-path", str(table), "--parquet-root", str(tmp_path),
-            "--run-date", "2025-03-08"]
+            "--rejects-root", str(tmp_path / "rejects"), "--run-date", "2025-03-08"]
     main(args)
     main(args)
     rows = ParquetRollupStore(str(table), by_event_date=True).read(spark).collect()
@@ -59,3 +60,5 @@ def test_batch_command_line_appends_each_run(spark, tmp_path):
     ten = [r for r in rows if r.hour.hour == 10][0]
     assert ten.lane_changes == 1 and round(ten.total_distance_km, 6) == 111.194927 and ten.camera_events == 0
     assert (tmp_path / "telemetry" / "2025-03-08" / "processed.parquet").is_dir()
+    rejected = spark.read.parquet(str(tmp_path / "rejects" / "2025-03-08" / "rejected.parquet")).collect()
+    assert [(r.line_no, r.reason) for r in rejected] == [(4, "speed_out_of_range")]
