@@ -1,6 +1,6 @@
 """Per-vehicle time-bucket rollups of valid readings.
 
-Seven measures per vehicle and bucket (hour or minute):
+Seven measures per vehicle and bucket (day, hour or minute):
 
 * ``avg_speed_kmh`` – unweighted mean speed;
 * ``total_distance_km`` – sum of the hops that end in the bucket; a hop
@@ -134,6 +134,8 @@ def patch_block_edges(partials: DataFrame, keep_carry: bool = False) -> DataFram
 
 
 def measures(sums: dict[str, Column]) -> list[Column]:
+    """The seven output measures from the additive sums (means are NULL when nothing was counted)."""
+
     def ratio(num: Column, den: Column) -> Column:
         return F.when(den > 0, num.cast("double") / den)
 
