@@ -1,10 +1,12 @@
-"""Data-quality reports on readings."""
+"""Data-quality reports on readings: vehicle id spellings and impossible GPS hops."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.pairing import CARRIED, DEFAULT_BLOCK, DEFAULT_ORDER, PREV, hop_km, with_previous
+
 # Full-width forms of ASCII digits and letters (U+FF10.., U+FF21.., U+FF41..) and their ASCII twins.
 FULL_WIDTH_CHARACTERS = "".join(chr(0xFF10 + i) for i in range(10)) + "".join(chr(0xFF21 + i) for i in range(26)) + "".join(
     chr(0xFF41 + i) for i in range(26)
@@ -33,3 +35,39 @@ def vehicle_id_variants(readings: DataFrame) -> DataFrame:
     spellings = F.count(F.lit(1)).over(Window.partitionBy("canonical_id"))
     with_counts = keyed.withColumn("spellings", spellings)
     return with_counts.where(F.col("spellings") > 1).select("canonical_id", "vehicle_id", "readings", "spellings")
+
+
+# A hop faster than this cannot be driven: one of its two position fixes is wrong.
+JUMP_SPEED_KMH = 400.0
+
+
+def gps_jumps(
+    valid: DataFrame,
+    order=DEFAULT_ORDER,
+    block: str = DEFAULT_BLOCK,
+    limit_kmh: float = JUMP_SPEED_KMH,
+) -> DataFrame:
+    """Valid readings whose hop from the vehicle's previous reading implies an impossible speed.
+
+    The implied speed is the hop distance over the time since the previous
+    reading; a hop of any length at the same timestamp counts too. Such hops
+    (GPS fixes at (0, 0), for example) inflate ``total_distance_km``; the
+    report shows where. Pairing is the rollups' own, split per (vehicle,
+    block), so no vehicle's history is sorted in one task.
+    """
+    paired = with_previous(valid, order, block, carried=tuple(CARRIED) + ("timestamp",))
+    prev = F.col(PREV)
+    distance = hop_km(prev, F.col("latitude"), F.col("longitude"))
+    seconds = (F.unix_micros("timestamp") - F.unix_micros(prev["v_timestamp"])) / 1_000_000
+    implied = F.when(seconds > 0, distance / (seconds / 3600.0))
+    flagged = (implied > limit_kmh) | ((seconds == 0) & (distance > 0))
+    out = paired.select(
+        "seq",
+        "vehicle_id",
+        "timestamp",
+        distance.alias("distance_km"),
+        seconds.alias("seconds_since_previous"),
+        implied.alias("implied_speed_kmh"),
+        flagged.alias("_jump"),
+    )
+    return out.where(F.col("_jump")).drop("_jump")

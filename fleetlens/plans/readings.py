@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.time import time_bucket
 from fleetlens.operators import clean, pairing, rollup
-from fleetlens.operators.quality import ASCII_CHARACTERS, FULL_WIDTH_CHARACTERS, vehicle_id_variants
+from fleetlens.operators.quality import (
+    ASCII_CHARACTERS,
+    FULL_WIDTH_CHARACTERS,
+    JUMP_SPEED_KMH,
+    gps_jumps,
+    vehicle_id_variants,
+)
 from fleetlens.schema import HOURLY_COLUMNS, READING_COLUMNS
 from fleetlens.sources.readings import read_readings
 
@@ -112,6 +118,11 @@ def vehicle_id_variants_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicle_id_variants(read_readings(spark, data_dir))
 
 
+def gps_jumps_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid readings reached from the previous one at an impossible speed (bad position fixes)."""
+    return gps_jumps(clean_readings_table(spark, data_dir))
+
+
 def minute_rollup_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.minute_rollup(clean_readings_table(spark, data_dir))
 
@@ -292,6 +303,21 @@ WITH s AS (
 SELECT canonical_id, vehicle_id, readings, spellings FROM c WHERE spellings > 1
 """.format(full=FULL_WIDTH_CHARACTERS, ascii=ASCII_CHARACTERS)
 
+GPS_JUMPS_SQL = f"""
+WITH e AS (
+  SELECT *, lag("timestamp") OVER (PARTITION BY vehicle_id ORDER BY "timestamp", seq) AS prev_ts
+  FROM ({ENRICHED_READINGS_SQL})
+), s AS (
+  SELECT *, (epoch_us("timestamp") - epoch_us(prev_ts)) / 1e6 AS seconds_since_previous FROM e
+)
+SELECT seq, vehicle_id, "timestamp", distance_km, seconds_since_previous,
+       CASE WHEN seconds_since_previous > 0 THEN distance_km / (seconds_since_previous / 3600.0) END
+         AS implied_speed_kmh
+FROM s
+WHERE (seconds_since_previous > 0 AND distance_km / (seconds_since_previous / 3600.0) > {JUMP_SPEED_KMH})
+   OR (seconds_since_previous = 0 AND distance_km > 0)
+"""
+
 PREVIEW_SQL = f"""
 SELECT {", ".join(HOURLY_COLUMNS)} FROM ({HOURLY_ROLLUP_SQL})
 ORDER BY vehicle_id, hour LIMIT 5
