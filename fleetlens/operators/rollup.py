@@ -221,3 +221,42 @@ def measure(rolled: DataFrame, name: str) -> DataFrame:
         raise ValueError(f"unknown measure {name!r}")
     bucket = "hour" if "hour" in rolled.columns else "window"
     return rolled.select("vehicle_id", bucket, name)
+
+
+def daily_efficiency(valid: DataFrame, order: Sequence[str] = DEFAULT_ORDER, block: str = DEFAULT_BLOCK) -> DataFrame:
+    """Per vehicle and UTC day: how the vehicle drove, for fleet comparisons.
+
+    Columns: ``total_distance_km`` and ``lane_changes`` (as in the rollups),
+    ``lane_changes_per_100km`` (NULL when no distance was driven),
+    ``moving_share`` (share of readings faster than 0 km/h) and
+    ``autopilot_while_moving`` (mean autopilot code over moving readings that
+    have one). Built on the rollups' per-minute blocks, so the readings are
+    shuffled once.
+    """
+    moving = F.col("speed_kmh") > 0
+    partials = block_partials(
+        valid,
+        order,
+        block,
+        extra={
+            "_n_moving": F.count(F.when(moving, F.lit(1))),
+            "_sum_autopilot_moving": F.sum(F.when(moving, F.col("autopilot_mode"))),
+            "_n_autopilot_moving": F.count(F.when(moving, F.col("autopilot_mode"))),
+        },
+    )
+    blocks = patch_block_edges(partials)
+    sums = ("n", "distance", "lanes", "_n_moving", "_sum_autopilot_moving", "_n_autopilot_moving")
+    days = blocks.groupBy("vehicle_id", time_bucket(F.col(BLOCK), "day").alias("day")).agg(
+        *[F.sum(c).alias(c) for c in sums]
+    )
+    return days.select(
+        "vehicle_id",
+        "day",
+        F.col("distance").alias("total_distance_km"),
+        F.col("lanes").cast("long").alias("lane_changes"),
+        F.when(F.col("distance") > 0, F.col("lanes") / F.col("distance") * 100.0).alias("lane_changes_per_100km"),
+        (F.col("_n_moving") / F.col("n")).alias("moving_share"),
+        F.when(
+            F.col("_n_autopilot_moving") > 0, F.col("_sum_autopilot_moving") / F.col("_n_autopilot_moving")
+        ).alias("autopilot_while_moving"),
+    )

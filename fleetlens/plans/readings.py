@@ -113,6 +113,11 @@ def daily_rollup_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.rollup(clean_readings_table(spark, data_dir), "day")
 
 
+def fleet_efficiency_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle and UTC day: distance, lane changes per 100 km, moving share, autopilot while moving."""
+    return rollup.daily_efficiency(clean_readings_table(spark, data_dir))
+
+
 def vehicle_id_variants_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle ids spelled several ways (case, blanks, full-width characters) with reading counts."""
     return vehicle_id_variants(read_readings(spark, data_dir))
@@ -303,6 +308,20 @@ WITH s AS (
 SELECT canonical_id, vehicle_id, readings, spellings FROM c WHERE spellings > 1
 """.format(full=FULL_WIDTH_CHARACTERS, ascii=ASCII_CHARACTERS)
 
+FLEET_EFFICIENCY_SQL = f"""
+WITH d AS (
+  SELECT vehicle_id, date_trunc('day', "timestamp" AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS day,
+         count(*) AS n, sum(distance_km) AS total_distance_km, CAST(sum(lane_change) AS BIGINT) AS lane_changes,
+         count(*) FILTER (WHERE speed_kmh > 0) AS n_moving,
+         avg(autopilot_mode) FILTER (WHERE speed_kmh > 0) AS autopilot_while_moving
+  FROM ({ENRICHED_READINGS_SQL}) GROUP BY 1, 2
+)
+SELECT vehicle_id, day, total_distance_km, lane_changes,
+       CASE WHEN total_distance_km > 0 THEN lane_changes / total_distance_km * 100 END AS lane_changes_per_100km,
+       n_moving / n AS moving_share, autopilot_while_moving
+FROM d
+"""
+
 GPS_JUMPS_SQL = f"""
 WITH e AS (
   SELECT *, lag("timestamp") OVER (PARTITION BY vehicle_id ORDER BY "timestamp", seq) AS prev_ts

@@ -51,8 +51,8 @@ def test_job_matches_sql_at_sf001(spark, sf001, job, sql):
 @pytest.mark.parametrize(
     "job,sql",
     [(R.daily_rollup_table, R.DAILY_ROLLUP_SQL), (R.vehicle_id_variants_table, R.VEHICLE_ID_VARIANTS_SQL),
-     (R.gps_jumps_table, R.GPS_JUMPS_SQL)],
-    ids=["daily_rollup", "vehicle_id_variants", "gps_jumps"],
+     (R.gps_jumps_table, R.GPS_JUMPS_SQL), (R.fleet_efficiency_table, R.FLEET_EFFICIENCY_SQL)],
+    ids=["daily_rollup", "vehicle_id_variants", "gps_jumps", "fleet_efficiency"],
 )
 def test_added_jobs_match_sql(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), sql, odd)
