@@ -31,8 +31,10 @@ VALUES, ORDERS, DEPTH = 96, 16, 12
 #: Values that neighbours must share at least.
 LEAST_DEPTH = 3
 
-#: Neighbours before each document that are candidates at once, and those that are if they are still in another group.
-NEAR, NEIGHBOURS = 2, 12
+#: Neighbours before each document that are candidates. They are compared in steps outwards, up to each of these
+#: distances; a pair that nearer neighbours have already connected needs no comparison.
+STEPS = (2, 6, 12)
+NEIGHBOURS = STEPS[-1]
 
 #: Candidates whose signatures agree in so much less than the wanted share are dropped: over four standard errors.
 DOUBT = 0.16
@@ -179,18 +181,17 @@ def near_duplicates(documents: DataFrame, percent: int = 80, text: str = "text")
     sets = sets.checkpoint()
 
     pairs = candidate_pairs(sets.select("doc_id", "signature")).checkpoint()
-    roots = connected_components(_linked(pairs.filter(F.col("gap") <= NEAR), sets, rows, percent)).checkpoint()
-    # Farther neighbours matter only where the nearest ones have not connected the two already.
-    root_a, root_b = (roots.select(F.col("node").alias(i), F.col("component").alias("root_" + i)) for i in "ab")
-    apart = (
-        pairs.filter(F.col("gap") > NEAR)
-        .join(root_a, "a", "left")
-        .join(root_b, "b", "left")
-        .filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
-        .select("a", "b")
-    )
-    stars = roots.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    roots = connected_components(stars.union(_linked(apart, sets, rows, percent))).withColumnRenamed("node", "first")
+    roots = None
+    for nearer, step in zip((0, *STEPS), STEPS):
+        ring = pairs.filter((F.col("gap") > nearer) & (F.col("gap") <= step)).select("a", "b")
+        if roots is None:
+            links = _linked(ring, sets, rows, percent)
+        else:
+            root_a, root_b = (roots.select(F.col("node").alias(i), F.col("component").alias("root_" + i)) for i in "ab")
+            apart = ring.join(root_a, "a", "left").join(root_b, "b", "left").filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
+            links = roots.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_linked(apart.select("a", "b"), sets, rows, percent))
+        roots = connected_components(links).checkpoint()
+    roots = roots.withColumnRenamed("node", "first")
     classes = sets.select("digest", F.col("doc_id").alias("first")).join(roots, "first", "left")
     classes = classes.select("digest", F.coalesce("component", "first").alias("component"))
     grouped = filled.join(classes, "digest").select("doc_id", "n_shingles", F.col("component").alias("component_id"))
