@@ -26,8 +26,8 @@ from fleetlens.sources.readings import read_table
 SECRET = 0.5
 MASK = "[secret]"
 
-_RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+")
-_ASSIGNED = re.compile(r"""[:=]\s?["']?([^\s"'<>,;]{8,})""")
+_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}")
+_ASSIGNED = re.compile(r"""(?:[:=]|[Bb]earer)\s?["']?([^\s"'<>,;]{8,})""")
 _SPEAKING = re.compile(r"pass(?:word|wd|phrase)|pwd|secret|token|key|auth|bearer|credential", re.IGNORECASE)
 _HARMLESS = re.compile(
     r"commit|sha-?\d|md5|checksum|hash|digest|uuid|guid|\bid\b|_id\b|version|revision|etag|integrity|build|cache|trace|image|order", re.IGNORECASE
