@@ -44,6 +44,29 @@ def _letter_bytes() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
+def pieces(chunk: str) -> list[str]:
+    """The pieces of a chunk of text; most chunks are one word, which needs no pattern."""
+    return [chunk] if (chunk[1:] if chunk[0] == " " else chunk).isalpha() else PIECES.findall(chunk)
+
+
+class Remembered(dict):
+    """A bounded memory: when it is full, what was not used since the last time is forgotten."""
+
+    def __init__(self, limit: int):
+        super().__init__()
+        self._limit, self._older = limit // 2, {}
+
+    def __missing__(self, key):
+        value = self._older.get(key)
+        if value is None:
+            value = self.find(key)
+        if len(self) >= self._limit:
+            self._older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class Vocabulary:
     """Tokens, merge ranks and special tokens of one byte-level vocabulary.
 
@@ -84,6 +107,10 @@ class Vocabulary:
         """The text cut at special tokens: ordinary text at even positions, special tokens at odd ones."""
         return self._special.split(text) if self._special else [text]
 
+    def decode(self, packed: bytes) -> str:
+        """The text of packed token ids, special tokens included; bytes that are no valid text become U+FFFD."""
+        return b"".join(map(self.tokens.__getitem__, memoryview(packed).cast("I"))).decode("utf-8", "replace")
+
     def merge(self, piece: bytes) -> list[int]:
         """The token ids of one piece: neighbours are merged lowest rank first, leftmost first among equals."""
         ids = [self.bytes[b] for b in piece]

@@ -11,15 +11,15 @@ integers.
 from __future__ import annotations
 
 import uuid
+from array import array
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.bpe import CHUNKS, PIECES, Vocabulary
+from fleetlens.llm.bpe import CHUNKS, Remembered, Vocabulary, pieces
 from fleetlens.llm.lexicon import Lexicon, compile_lexicon
 from fleetlens.session import scratch_path
 from fleetlens.sources.readings import read_table
@@ -27,29 +27,32 @@ from fleetlens.sources.readings import read_table
 #: Words in the lexicon, at most; it bounds the file (a few MB) and what the driver compiles.
 LEXICON_WORDS = 50_000
 
-#: Chunks of text remembered per Python worker; about 100 MB.
-REMEMBERED = 500_000
+#: Chunks of text, and words in them, remembered per Python worker; about 150 MB.
+REMEMBERED = 400_000
 
 
-class Encoder(dict):
-    """Maps chunks of text to packed token ids, remembering those seen last."""
+class _Pieces(Remembered):
+    """Packed token ids of pieces: from the lexicon, or merged if it lacks them."""
+
+    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None):
+        super().__init__(REMEMBERED)
+        self._merge, self._lexicon = vocabulary.merge, lexicon
+
+    def find(self, piece: str) -> bytes:
+        word = piece.encode()
+        known = self._lexicon.get(word) if self._lexicon else None
+        return array("I", self._merge(word) if known is None else known).tobytes()
+
+
+class Encoder(Remembered):
+    """Maps chunks of text to packed token ids."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None):
-        super().__init__()
-        self._vocabulary, self._lexicon = vocabulary, lexicon
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids: list[int] = []
-        for piece in PIECES.findall(chunk):
-            word = piece.encode()
-            known = self._lexicon.get(word) if self._lexicon else None
-            ids += self._vocabulary.merge(word) if known is None else known
-        packed = np.array(ids, "<u4").tobytes()
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(chunk) <= 64:
-            self[chunk] = packed
-        return packed
+        super().__init__(REMEMBERED)
+        self._vocabulary, self._pieces = vocabulary, _Pieces(vocabulary, lexicon)
+
+    def find(self, chunk: str) -> bytes:
+        return b"".join(map(self._pieces.__getitem__, pieces(chunk)))
 
     def encode(self, text: str) -> bytes:
         parts = self._vocabulary.parts(text)
@@ -61,9 +64,10 @@ class Encoder(dict):
 
 
 def frequent_words(documents: DataFrame, text: str = "text", limit: int = LEXICON_WORDS) -> DataFrame:
-    """The ``limit`` words, with their leading blank, that occur most often in all texts, and their counts."""
-    words = documents.select(F.explode(F.regexp_extract_all(F.col(text).cast("string"), F.lit(r" ?\p{L}+"), F.lit(0))).alias("word"))
-    return words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit)
+    """The ``limit`` words between blanks, with the blank before them, that occur most often in all texts, and their counts."""
+    words = documents.select(F.explode(F.split(F.col(text).cast("string"), " ")).alias("word")).groupBy("word").count()
+    words = words.filter(F.col("word").rlike(r"^\p{L}+$")).orderBy(F.desc("count"), "word").limit(limit)
+    return words.select(F.concat(F.lit(" "), "word").alias("word"), "count")
 
 
 def share_lexicon(spark: SparkSession, words: list[str], vocabulary: Vocabulary) -> str:
@@ -108,25 +112,25 @@ class Tokenizer:
         self._shared = spark.sparkContext.broadcast(_Workshop(vocabulary, name))
 
     def encode(self, text: Column) -> Column:
-        """Packed token ids of a text; none for null or empty texts."""
+        """Packed ``token_ids`` of a text, none for null and empty ones, and the text ``decoded`` from them."""
         shared = self._shared
 
-        @F.pandas_udf("binary")
-        def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.pandas_udf("token_ids binary, decoded string")
+        def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             for texts in batches:
-                yield texts.map(shared.value.encoder.encode)
+                ids = texts.map(shared.value.encoder.encode)
+                yield pd.DataFrame({"token_ids": ids, "decoded": ids.map(shared.value.vocabulary.decode)})
 
         return encoded(F.coalesce(text.cast("string"), F.lit("")))
 
     def decode(self, token_ids: Column) -> Column:
-        """The text of packed token ids, special tokens included; bytes that are no valid text become U+FFFD."""
+        """The text of packed token ids; empty for null."""
         shared = self._shared
 
         @F.pandas_udf("string")
         def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            token = shared.value.vocabulary.tokens.__getitem__
             for packed in batches:
-                yield packed.map(lambda ids: b"".join(map(token, memoryview(ids).cast("I"))).decode("utf-8", "replace"))
+                yield packed.map(shared.value.vocabulary.decode)
 
         return decoded(F.coalesce(token_ids, F.lit(b"")))
 
@@ -135,8 +139,7 @@ def encode_documents(documents: DataFrame, vocabulary_path: str | None = None, l
     """``doc_id``, the packed ``token_ids`` of the whole text and the text ``decoded`` from them, one row per document."""
     words = [row.word for row in frequent_words(documents, limit=lexicon_words).collect()]
     tokenizer = Tokenizer(documents.sparkSession, words, vocabulary_path)
-    encoded = documents.select("doc_id", tokenizer.encode(F.col("text")).alias("token_ids"))
-    return encoded.withColumn("decoded", tokenizer.decode(F.col("token_ids")))
+    return documents.select("doc_id", tokenizer.encode(F.col("text")).alias("encoded")).select("doc_id", "encoded.*")
 
 
 def encoded_digests(encoded: DataFrame) -> DataFrame:

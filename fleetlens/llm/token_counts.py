@@ -16,11 +16,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.bpe import CHUNKS, PIECES, Vocabulary
+from fleetlens.llm.bpe import CHUNKS, Remembered, Vocabulary, pieces
 from fleetlens.sources.readings import read_table
 
-#: Chunks of text remembered per Python worker; about 100 MB.
-REMEMBERED = 500_000
+#: Chunks of text, and pieces of them, remembered per Python worker; about 200 MB.
+REMEMBERED = 800_000
 
 
 class PrefixCounter:
@@ -86,20 +86,26 @@ class PrefixCounter:
         return PrefixTable(self, text)
 
 
-class _ChunkTotals(dict):
-    """Token counts of chunks of text, remembering those seen last."""
+class _PieceTotals(Remembered):
+    """Token counts of pieces."""
 
     def __init__(self, counter: PrefixCounter):
-        super().__init__()
+        super().__init__(REMEMBERED)
         self._counter = counter
 
-    def __missing__(self, chunk: str) -> int:
-        total = sum(self._counter.piece_prefixes(piece.encode())[-1] for piece in PIECES.findall(chunk))
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(chunk) <= 64:
-            self[chunk] = total
-        return total
+    def find(self, piece: str) -> int:
+        return self._counter.piece_prefixes(piece.encode())[-1]
+
+
+class _ChunkTotals(Remembered):
+    """Token counts of chunks of text."""
+
+    def __init__(self, counter: PrefixCounter):
+        super().__init__(REMEMBERED)
+        self._counter, self._pieces = counter, _PieceTotals(counter)
+
+    def find(self, chunk: str) -> int:
+        return sum(map(self._pieces.__getitem__, pieces(chunk)))
 
     def __reduce__(self):
         return _ChunkTotals, (self._counter,)
