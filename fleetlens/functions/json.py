@@ -29,16 +29,27 @@ MESSAGE_SCHEMA = T.StructType(
 
 _OBJECT_PROBE = T.MapType(T.StringType(), T.StringType())
 
+_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+
+
+def _only_object(value: Column, schema: T.DataType) -> Column:
+    """The value parsed as exactly one JSON object, else NULL.
+
+    The parser stops after the first complete value. Read as the elements of
+    an array, anything that follows an object is seen as well.
+    """
+    elements = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema), _OPTIONS)
+    return F.when((F.size(elements) == 1) & value.rlike(r"(?s)^\s*\{.*\}\s*$"), elements[0])
+
 
 def parse_message(value: Column) -> Column:
     """Parse a JSON value into a struct; fields of the wrong JSON type come out NULL."""
-    return F.from_json(value, MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    return _only_object(value, MESSAGE_SCHEMA)
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the value is a JSON object (NaN tokens allowed), else false."""
-    probe = F.from_json(value, _OBJECT_PROBE, {"allowNonNumericNumbers": "true"})
-    return F.coalesce(probe.isNotNull(), F.lit(False))
+    """True when the value is one JSON object (NaN tokens allowed) and nothing else, else false."""
+    return _only_object(value, _OBJECT_PROBE).isNotNull()
 
 
 def _text_field(v: Column) -> Column:
@@ -53,7 +64,7 @@ def timestamp_text(parsed: Column) -> Column:
 def decoded_fields(parsed: Column) -> list[Column]:
     """The nine typed reading columns from a :func:`parse_message` struct.
 
-    NaN never appears in the result; timestamps are read as UTC.
+    NaN and infinity never appear in the result; timestamps are read as UTC.
     """
     out = []
     for f in READING_FIELDS:
@@ -62,7 +73,7 @@ def decoded_fields(parsed: Column) -> list[Column]:
         elif f in _TEXT_FIELDS:
             c = _text_field(parsed[f])
         elif f in DOUBLE_FIELDS:
-            c = nan_to_null(parsed[f])
+            c = F.when(F.abs(parsed[f]) < float("inf"), nan_to_null(parsed[f]))
         else:
             c = parsed[f]
         out.append(c.alias(f))

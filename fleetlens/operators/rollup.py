@@ -215,6 +215,30 @@ def hourly_from_minutes(minutes: DataFrame) -> DataFrame:
     )
 
 
+def order_free_rollup(valid: DataFrame) -> DataFrame:
+    """Per vehicle and UTC hour, the measures that do not depend on the readings' order.
+
+    Summed straight to the hour: one exchange of one row per vehicle and hour
+    from each task, instead of pairing the readings first.
+    """
+    sums = {
+        "n": F.count("speed_kmh"),
+        "sum_speed": F.sum("speed_kmh"),
+        "sum_steering": F.sum("steering_angle"),
+        "sum_autopilot": F.sum("autopilot_mode"),
+        "n_autopilot": F.count("autopilot_mode"),
+        "camera_events": F.count("camera_detections"),
+        "sum_radar": F.sum("radar_distance"),
+        "n_radar": F.count("radar_distance"),
+    }
+    hours = valid.groupBy("vehicle_id", time_bucket(F.col("timestamp"), "hour").alias("hour")).agg(
+        *[total.alias(name) for name, total in sums.items()]
+    )
+    unused = {"distance": F.lit(None), "lanes": F.lit(None)}
+    rolled = hours.select("vehicle_id", "hour", *measures({name: F.col(name) for name in sums} | unused))
+    return rolled.drop("total_distance_km", "lane_changes")
+
+
 def measure(rolled: DataFrame, name: str) -> DataFrame:
     """One measure of a rollup with its keys."""
     if name not in MEASURES:

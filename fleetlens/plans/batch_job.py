@@ -72,9 +72,6 @@ def run_batch_etl(
     log.info("Extracted %d rows", rows_extracted)
     rows_aggregated = rollup.count()
     log.info("Transformed to %d aggregated rows", rows_aggregated)
-    append_rollup(store, rollup.observe(loaded_obs, F.count(F.lit(1)).alias("rows")))
-    rows_loaded = loaded_obs.get["rows"]
-    log.info("Loaded %d rows into the rollup table", rows_loaded)
     if parquet_root:
         target = export_for_run_date(rollup, parquet_root, run_date)
         log.info("Exported the rollup to %s", target)
@@ -85,6 +82,10 @@ def run_batch_etl(
             "file_name", "line_no", "timestamp", "vehicle_id", "speed_kmh", "steering_angle", "reason"
         ).write.mode("overwrite").parquet(target)
         log.info("Wrote rejected lines to %s", target)
+    # Appending comes last: the writes above replace what a failed run left, an append would repeat it.
+    append_rollup(store, rollup.observe(loaded_obs, F.count(F.lit(1)).alias("rows")))
+    rows_loaded = loaded_obs.get["rows"]
+    log.info("Loaded %d rows into the rollup table", rows_loaded)
     return BatchRun(rollup, rows_extracted, rows_valid, rows_aggregated, rows_loaded)
 
 

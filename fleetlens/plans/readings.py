@@ -137,7 +137,7 @@ def hourly_from_minutes_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_speed_kmh_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollup.measure(hourly_rollup_table(spark, data_dir), "avg_speed_kmh")
+    return rollup.measure(rollup.order_free_rollup(clean_readings_table(spark, data_dir)), "avg_speed_kmh")
 
 
 def total_distance_km_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,11 +145,11 @@ def total_distance_km_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_steering_angle_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollup.measure(hourly_rollup_table(spark, data_dir), "avg_steering_angle")
+    return rollup.measure(rollup.order_free_rollup(clean_readings_table(spark, data_dir)), "avg_steering_angle")
 
 
 def autopilot_usage_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollup.measure(hourly_rollup_table(spark, data_dir), "autopilot_usage")
+    return rollup.measure(rollup.order_free_rollup(clean_readings_table(spark, data_dir)), "autopilot_usage")
 
 
 def lane_changes_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,11 +157,11 @@ def lane_changes_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def camera_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollup.measure(hourly_rollup_table(spark, data_dir), "camera_events")
+    return rollup.measure(rollup.order_free_rollup(clean_readings_table(spark, data_dir)), "camera_events")
 
 
 def avg_radar_distance_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollup.measure(hourly_rollup_table(spark, data_dir), "avg_radar_distance")
+    return rollup.measure(rollup.order_free_rollup(clean_readings_table(spark, data_dir)), "avg_radar_distance")
 
 
 def preview_table(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

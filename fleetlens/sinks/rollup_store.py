@@ -57,7 +57,9 @@ class JdbcRollupStore(RollupStore):
     create_column_types: str = "vehicle_id VARCHAR(255)"
 
     def _writer(self, rows: DataFrame, mode: str):
-        out = rows.select(*HOURLY_COLUMNS).withColumn("hour", F.col("hour").cast("timestamp_ntz"))
+        # Counted from the epoch, so the session's time zone does not matter.
+        utc = F.expr("timestamp_ntz'1970-01-01' + make_dt_interval(0, 0, 0, cast(unix_micros(hour) / 1000000 AS decimal(18, 6)))")
+        out = rows.select(*HOURLY_COLUMNS).withColumn("hour", utc)
         out = out.coalesce(self.num_partitions)
         return (
             out.write.format("jdbc")
@@ -167,6 +169,7 @@ def upsert_rollup(store: RollupStore, rollup: DataFrame) -> DataFrame:
     from fleetlens.session import checkpoint_root
 
     checkpoint_root(spark)
+    rollup = rollup.select(*HOURLY_COLUMNS).checkpoint()  # read several times below
     if isinstance(store, ParquetRollupStore) and store.by_event_date:
         from fleetlens.sinks.exports import utc_date
 

@@ -8,22 +8,24 @@ and split in the JVM:
 * each line gets its 1-based number in its file from the scan itself: the
   rows of one file split arrive in order, so a line's number is the number of
   lines in the file's earlier splits plus its position in its own split;
-* line 1 of each file is its header, joined back by file (one small row per
-  file);
-* both joins broadcast their small side (one row per file split, one row per
-  file) when the file listing proves it small, so the lines themselves are
-  never shuffled; above that bound they fall back to shuffle joins;
+* line 1 of each file is its header; it is found in the same small table, one
+  row per file split, that counts the lines, so one join gives every line its
+  number and its column names. How to join is left to Spark's measured sizes;
+* commas and doubled quotes inside quoted fields and headers are part of them;
+* a file whose first line does not name a timestamp and a vehicle fails the job;
 * a field that is empty, ``NA``, ``N/A``, ``NaN``, ``nan`` or ``null`` is
   missing; surrounding double quotes are removed; an integer column may read
   ``3.0``;
 * a timestamp must read ``YYYY-MM-DD HH:MM:SS`` with a blank or ``T`` and an
   optional fraction, in UTC. Any other non-missing text fails the job.
 
-No field may contain a comma.
+A line break always ends a line, also inside quotes.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,56 +38,77 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null")
 # Order of a vehicle's CSV readings that share a timestamp: file, then line.
 CSV_ORDER = ("timestamp", "file_name", "line_no")
 
-# Most rows a join side may have to be broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
+# Columns without which a first line is not a header.
+HEADER_COLUMNS = ("timestamp", "vehicle_id")
 
 
-def _small_side(df: DataFrame, row_bound: int) -> DataFrame:
-    """Broadcast ``df`` when its proven row bound is small enough, else leave the join to a shuffle."""
-    return F.broadcast(df) if row_bound <= MAX_BROADCAST_ROWS else df
+def _file_name(path: Column, root: str) -> Column:
+    """The path below ``root``, or below its first folder without a wildcard; the bare name of a single file."""
+    fixed = re.split(r"/[^/]*[*?\[{]", root.split("://", 1)[-1].removeprefix("file:"))[0]
+    marker = "/" + fixed.strip("/") + "/"
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    start = F.instr(plain, F.lit(marker))
+    below = F.substring(plain, start + F.lit(len(marker)), F.length(plain))
+    return F.when(start > 0, below).otherwise(F.element_at(F.split(plain, "/"), -1))
 
 
-def _relative(path: Column, root: str) -> Column:
-    marker = root.split("://", 1)[-1].removeprefix("file:").rstrip("/") + "/"
-    start = F.instr(path, F.lit(marker))
-    return F.when(start > 0, F.expr(f"substring(_path, instr(_path, '{_sql_text(marker)}') + {len(marker)})"))
+def _split_fields(line: Column) -> Column:
+    """The fields of a line; commas inside double quotes do not separate."""
+    quoted = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    return F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(line, ",", -1))
 
 
-def _sql_text(s: str) -> str:
-    return s.replace("\\", "\\\\").replace("'", "\\'")
+def _unquoted(field: Column) -> Column:
+    inner = F.regexp_extract(field, r'^\s*"(.*)"\s*$', 1)
+    return F.when(F.rtrim(F.ltrim(field)).rlike(r'^".*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def read_export_lines(spark: SparkSession, root: str, file_glob: str = "*.csv") -> DataFrame:
-    """All lines of the export files under ``root``: ``file_name`` (relative path), ``line_no``, ``text``."""
-    source = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", file_glob).text(root)
-    # Known from the listing alone: a file split is one file within one scan partition.
-    files = len(source.inputFiles())
-    split_bound = files + source.rdd.getNumPartitions()
+    """All lines of the export files under ``root``: ``file_name`` (relative path), ``line_no``, ``text``, ``names``.
+
+    ``root`` is a folder, a single file or a path with wildcards; ``names``
+    are the column names in the file's header.
+    """
     raw = (
-        source.select(
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", file_glob)
+        .text(root)
+        .select(
             F.col("value").alias("text"),
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_id"),
         )
     )
-    splits = raw.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = raw.groupBy("_path", "_block").agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"), F.min_by("text", "_id").alias("_text")
+    )
+    in_file = Window.partitionBy("_path").orderBy("_block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    header = F.first("_text").over(in_file.rowsBetween(Window.unboundedPreceding, 0))
+    names = F.transform(_split_fields(header), _unquoted)
+    unnamed = F.size(F.array_except(F.array(*map(F.lit, HEADER_COLUMNS)), names)) > 0
+    message = F.concat(F.lit("no header in CSV export "), F.col("_path"))
     splits = splits.select(
-        "_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+        "_path",
+        "_block",
+        "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.when(unnamed, F.raise_error(message)).otherwise(names).alias("names"),
     )
-    numbered = raw.join(_small_side(splits, split_bound), ["_path", "_block"])
+    numbered = raw.join(splits, ["_path", "_block"])
     return numbered.select(
-        _relative(F.col("_path"), root).alias("file_name"),
+        _file_name(F.col("_path"), root).alias("file_name"),
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_no"),
         "text",
+        "names",
     )
 
 
 def _field(fields: Column, names: Column, name: str) -> Column:
     pos = F.array_position(names, F.lit(name)).cast("int")
     raw = F.when(pos > 0, F.try_element_at(fields, pos))
-    unquoted = F.regexp_replace(raw, r'^"(.*)"$', "$1")
+    unquoted = _unquoted(raw)
     return F.when(~unquoted.isin(*MISSING_TOKENS), unquoted)
 
 
@@ -102,27 +125,17 @@ def _typed(name: str, text: Column) -> Column:
     return text
 
 
-def parse_export_lines(lines: DataFrame, files: int | None = None) -> DataFrame:
+def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Typed readings from export lines: one row per data line (line_no > 1), repeats kept.
 
     Columns: ``file_name``, ``line_no`` and the nine reading fields, NULL
-    where missing. Nothing is checked for range here. ``files``, the number
-    of files the lines come from, bounds the header table for broadcasting.
+    where missing. Nothing is checked for range here.
     """
-    headers = lines.where(F.col("line_no") == 1).select("file_name", F.split("text", ",").alias("_names"))
-    if files is not None:
-        headers = _small_side(headers, files)
-    data = lines.where(F.col("line_no") > 1).join(headers, "file_name", "left")
-    fields = F.split(F.col("text"), ",", -1)
-    names = F.col("_names")
-    return data.select(
-        "file_name",
-        "line_no",
-        *[_typed(f, _field(fields, names, f)).alias(f) for f in READING_FIELDS],
-    )
+    data = lines.where(F.col("line_no") > 1)
+    fields, names = _split_fields(F.col("text")), F.col("names")
+    return data.select("file_name", "line_no", *[_typed(f, _field(fields, names, f)).alias(f) for f in READING_FIELDS])
 
 
 def read_csv_exports(spark: SparkSession, root: str, file_glob: str = "*.csv") -> DataFrame:
     """Read every export file under ``root`` into typed readings (see :func:`parse_export_lines`)."""
-    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", file_glob).text(root)
-    return parse_export_lines(read_export_lines(spark, root, file_glob), len(files.inputFiles()))
+    return parse_export_lines(read_export_lines(spark, root, file_glob))

@@ -189,8 +189,12 @@ def _shuffle_partitions(spark: SparkSession, n: int | None):
 
 
 def read_minute_rollups(spark: SparkSession, output_path: str) -> DataFrame:
-    """Read the job's output back with the rollup schema (partition values typed, not inferred)."""
-    return spark.read.schema(MINUTE_SCHEMA).parquet(output_path).select(*MINUTE_COLUMNS)
+    """Read the job's output back with the rollup schema (partition values typed, not inferred).
+
+    An empty vehicle id is stored as the null partition; valid readings never lack one, so it is read back as empty.
+    """
+    rows = spark.read.schema(MINUTE_SCHEMA).parquet(output_path).select(*MINUTE_COLUMNS)
+    return rows.fillna("", subset=["vehicle_id"])
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -62,3 +62,46 @@ def test_batch_command_line_appends_each_run(spark, tmp_path):
     assert (tmp_path / "telemetry" / "2025-03-08" / "processed.parquet").is_dir()
     rejected = spark.read.parquet(str(tmp_path / "rejects" / "2025-03-08" / "rejected.parquet")).collect()
     assert [(r.line_no, r.reason) for r in rejected] == [(4, "speed_out_of_range")]
+
+
+HEADER = "timestamp,vehicle_id,latitude,longitude,speed_kmh,steering_angle,camera_detections,radar_distance,autopilot_mode"
+
+
+@pytest.mark.parametrize("path", ["my exports", "my exports/depot 1+2.csv", "my exports/*.csv"])
+def test_paths_with_blanks_single_files_and_wildcards(spark, tmp_path, path):
+    # A made-up export file with a quoted header, a quoted comma and a doubled quote.
+    folder = tmp_path / "my exports"
+    folder.mkdir()
+    header = ",".join(f'"{name}"' for name in HEADER.split(","))
+    (folder / "depot 1+2.csv").write_text(header + '\n2025-03-08 02:10:06,"AV,1 ""x""",1,2,50,4,5,6,1\n')
+    row = read_csv_exports(spark, str(tmp_path / path)).collect()[0]
+    assert (row.file_name, row.line_no, row.vehicle_id) == ("depot 1+2.csv", 2, 'AV,1 "x"')
+    assert (row.latitude, row.speed_kmh, row.autopilot_mode) == (1.0, 50.0, 1)
+
+
+def test_file_without_header_fails(spark, tmp_path):
+    # A made-up export file that starts with data.
+    (tmp_path / "bare.csv").write_text("2025-03-08 02:10:06,AV1,1,2,3,4,5,6,1\n2025-03-08 02:10:07,AV1,1,2,3,4,5,6,1\n")
+    with pytest.raises(Exception, match="no header"):
+        read_csv_exports(spark, str(tmp_path)).collect()
+
+
+def test_retried_run_appends_once(spark, tmp_path, monkeypatch):
+    from fleetlens.plans import batch_job
+    from fleetlens.sinks.rollup_store import ParquetRollupStore
+
+    # A made-up export file; the first attempt to export fails.
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "a.csv").write_text(HEADER + "\n2025-03-08 02:10:06,AV1,1,2,3,4,5,6,1\n")
+    store, real, calls = ParquetRollupStore(str(tmp_path / "table")), batch_job.export_for_run_date, []
+
+    def unreliable(*args):
+        calls.append(args)
+        if len(calls) == 1:
+            raise OSError("made-up failure")
+        return real(*args)
+
+    monkeypatch.setattr(batch_job, "export_for_run_date", unreliable)
+    batch_job.run_with_retry(lambda: batch_job.run_batch_etl(spark, str(tmp_path / "exports"), store, parquet_root=str(tmp_path)))
+    assert len(calls) == 2
+    assert store.read(spark).count() == 1

@@ -143,3 +143,27 @@ def test_kafka_records_map_to_message_columns(spark):
 )
 def test_kept_reading_jobs_match_sql(spark, sf001, build, sql):
     assert_matches_sql(getattr(MJ, build)(MJ.read_messages(spark, sf001)), sql, sf001)
+
+
+def test_only_strict_json_objects_are_decoded(spark):
+    from fleetlens.functions.json import is_json_object
+
+    # Made-up message values: text after the object, other quotes, infinity as text and bare, a NaN token.
+    good = '{"vehicle_id": "A", "latitude": 1.5, "radar_distance": %s}'
+    cases = {
+        good % "2": (True, "A", 2.0),
+        good % "NaN": (True, "A", None),
+        good % '"Infinity"': (True, "A", None),
+        good % '"-INF"': (True, "A", None),
+        good % "Infinity": (True, "A", None),
+        (good % "2") + " trailing": (False, None, None),
+        (good % "2") + (good % "2"): (False, None, None),
+        (good % "2") + "," + (good % "2"): (False, None, None),
+        "{'vehicle_id': 'A'}": (False, None, None),
+        "[1]": (False, None, None),
+        "": (False, None, None),
+    }
+    values = spark.createDataFrame([(v,) for v in cases], "value string")
+    parsed = parse_message(F.col("value"))
+    for row in values.select("value", is_json_object(F.col("value")).alias("object"), *decoded_fields(parsed)).collect():
+        assert (row.object, row.vehicle_id, row.radar_distance) == cases[row.value], row.value

@@ -23,3 +23,10 @@ def test_measure_query_prunes_columns(spark, sf0001):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     for unused in ("radar_distance", "camera_detections", "autopilot_mode"):
         assert unused not in scan
+
+
+def test_order_free_measures_need_one_exchange(spark, sf0001):
+    tables = (R.avg_speed_kmh_table, R.avg_steering_angle_table, R.autopilot_usage_table, R.camera_events_table, R.avg_radar_distance_table)
+    for table in tables:
+        plan = _plan(table(spark, sf0001))
+        assert plan.count("Exchange hashpartitioning") == 1 and "Window" not in plan
