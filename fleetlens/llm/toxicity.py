@@ -10,7 +10,7 @@ of weights for the word and its beginnings, so inflected forms share evidence.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fleetlens.sources.readings import read_table
 
 #: Labelled documents of each class that the model is fitted on, at most.
-TRAINING_DOCUMENTS = 3_000
+TRAINING_DOCUMENTS = 1_500
 
 #: Longer labelled documents are not used for fitting, which bounds what the driver holds.
 TRAINING_CHARS = 20_000
@@ -79,34 +79,35 @@ def fit_sentences(texts: list[str], toxic: list[int], rounds: int = 300, penalty
     three documents are ignored. Without toxic texts all scores are zero.
     """
     words: dict[str, int] = {}
-    sentence_of, word_of, document_of = [], [], []
+    sentence_of, word_of, document_of = array("i"), array("i"), array("i")
     for document, text in enumerate(texts):
         for sentence in _SENTENCE.findall(text or ""):
             found = _WORD.findall(sentence)
             if found:
-                sentence_of += [len(document_of)] * len(found)
-                word_of += [words.setdefault(w, len(words)) for w in found]
+                sentence_of.extend([len(document_of)] * len(found))
+                word_of.extend([words.setdefault(w, len(words)) for w in found])
                 document_of.append(document)
     y = np.asarray(toxic, float)
     if not y.sum() or not words:
         return SentenceModel({})
-    sentence_of, word_of, document_of = (np.asarray(x, "i8") for x in (sentence_of, word_of, document_of))
+    sentence_of, word_of, document_of = (np.frombuffer(x, "i4") for x in (sentence_of, word_of, document_of))
 
-    # Document frequencies by feature choose the features worth a weight.
+    # Document frequencies choose the features worth a weight.
+    document, word = np.divmod(np.unique(document_of[sentence_of] * np.int64(len(words)) + word_of), len(words))
     features: dict[str, int] = {}
-    pairs = [(w, features.setdefault(f, len(features))) for word, w in words.items() for f in word_features(word)]
-    from_word, to_feature = np.array(pairs, "i8").T
-    by_document = np.unique(document_of[sentence_of] * len(words) + word_of)
-    documents_of_word: dict[int, list[int]] = defaultdict(list)
-    for document, word in zip(*divmod(by_document, len(words))):
-        documents_of_word[word].append(document)
-    seen: list[set[int]] = [set() for _ in features]
-    for word, feature in pairs:
-        seen[feature].update(documents_of_word[word])
-    prior = y.mean()
-    useful = np.array([len(s) >= 3 and y[list(s)].mean() > min(0.9, 2 * prior) for s in seen])
-    keep = useful[to_feature]
-    from_word, to_feature = from_word[keep], to_feature[keep]
+    links = []
+    for position in range(1 + len(_BEGINNINGS)):
+        feature = np.full(len(words), -1)
+        for text, i in words.items():
+            if position < len(own := word_features(text)):
+                feature[i] = features.setdefault(own[position], len(features))
+        pairs = np.unique(feature[word] * len(y) + document)
+        pairs = pairs[pairs >= 0]
+        seen = np.bincount(pairs // len(y), minlength=len(features))
+        share = np.bincount(pairs // len(y), y[pairs % len(y)], len(features)) / np.maximum(seen, 1)
+        useful = np.flatnonzero((feature >= 0) & (seen[feature] >= 3) & (share[feature] > min(0.9, 2 * y.mean())))
+        links.append(np.stack([useful, feature[useful]]))
+    from_word, to_feature = np.concatenate(links, axis=1)
 
     weight = np.zeros(len(features))
     ahead, momentum = weight.copy(), 1.0
