@@ -27,8 +27,11 @@ from fleetlens.sources.readings import read_table
 #: Words in the lexicon, at most; it bounds the file (a few MB) and what the driver compiles.
 LEXICON_WORDS = 50_000
 
-#: Chunks of text, and words in them, remembered per Python worker; about 150 MB.
-REMEMBERED = 400_000
+#: Chunks of text, and words in them, remembered per Python worker; about 100 MB.
+REMEMBERED = 300_000
+
+#: Documents whose results a worker returns at once.
+PART_ROWS = 500
 
 
 class _Pieces(Remembered):
@@ -101,7 +104,7 @@ class _Workshop:
 
 
 class Tokenizer:
-    """Column functions that encode and decode with one vocabulary.
+    """Encodes and decodes with one vocabulary.
 
     ``words`` go to the lexicon; without them every word is merged anew.
     """
@@ -111,17 +114,23 @@ class Tokenizer:
         name = share_lexicon(spark, list(words), vocabulary) if words else None
         self._shared = spark.sparkContext.broadcast(_Workshop(vocabulary, name))
 
-    def encode(self, text: Column) -> Column:
-        """Packed ``token_ids`` of a text, none for null and empty ones, and the text ``decoded`` from them."""
+    def encode(self, documents: DataFrame, text: str = "text") -> DataFrame:
+        """``doc_id``, packed ``token_ids`` and the text ``decoded`` from them, one row per document.
+
+        Null and empty texts have no ids. Results leave in small parts, so a
+        worker never holds those of a whole batch.
+        """
         shared = self._shared
 
-        @F.pandas_udf("token_ids binary, decoded string")
-        def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            for texts in batches:
-                ids = texts.map(shared.value.encoder.encode)
-                yield pd.DataFrame({"token_ids": ids, "decoded": ids.map(shared.value.vocabulary.decode)})
+        def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for at in range(0, len(batch), PART_ROWS):
+                    part = batch.iloc[at : at + PART_ROWS]
+                    ids = part["text"].map(shared.value.encoder.encode)
+                    yield pd.DataFrame({"doc_id": part["doc_id"], "token_ids": ids, "decoded": ids.map(shared.value.vocabulary.decode)})
 
-        return encoded(F.coalesce(text.cast("string"), F.lit("")))
+        rows = documents.select("doc_id", F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+        return rows.mapInPandas(encoded, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, token_ids binary, decoded string")
 
     def decode(self, token_ids: Column) -> Column:
         """The text of packed token ids; empty for null."""
@@ -139,7 +148,7 @@ def encode_documents(documents: DataFrame, vocabulary_path: str | None = None, l
     """``doc_id``, the packed ``token_ids`` of the whole text and the text ``decoded`` from them, one row per document."""
     words = [row.word for row in frequent_words(documents, limit=lexicon_words).collect()]
     tokenizer = Tokenizer(documents.sparkSession, words, vocabulary_path)
-    return documents.select("doc_id", tokenizer.encode(F.col("text")).alias("encoded")).select("doc_id", "encoded.*")
+    return tokenizer.encode(documents)
 
 
 def encoded_digests(encoded: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-#: Words remembered per Python worker; about 80 MB.
-REMEMBERED = 500_000
+#: Words remembered per Python worker; about 30 MB.
+REMEMBERED = 200_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 

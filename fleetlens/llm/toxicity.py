@@ -35,7 +35,7 @@ BASE = -12.0
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W\d_]+")
 _BEGINNINGS = range(3, 8)
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def word_features(word: str) -> list[str]:
