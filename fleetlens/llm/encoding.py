@@ -16,19 +16,19 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.bpe import CHUNKS, Remembered, Vocabulary, pieces
 from fleetlens.llm.lexicon import Lexicon, compile_lexicon
-from fleetlens.session import scratch_path
+from fleetlens.session import checkpoint_root, scratch_path
 from fleetlens.sources.readings import read_table
 
 #: Words in the lexicon, at most; it bounds the file (a few MB) and what the driver compiles.
 LEXICON_WORDS = 50_000
 
-#: Chunks of text, and words in them, remembered per Python worker; about 100 MB.
-REMEMBERED = 300_000
+#: Chunks of text, and words in them, remembered per Python worker; about 250 MB.
+REMEMBERED = 900_000
 
 #: Documents whose results a worker returns at once.
 PART_ROWS = 500
@@ -67,10 +67,19 @@ class Encoder(Remembered):
 
 
 def frequent_words(documents: DataFrame, text: str = "text", limit: int = LEXICON_WORDS) -> DataFrame:
-    """The ``limit`` words between blanks, with the blank before them, that occur most often in all texts, and their counts."""
+    """The words between blanks, with the blank before them, that occur most often in all texts, and their counts.
+
+    At most ``limit`` words: all whose count is above the first that would exceed it.
+    """
+    checkpoint_root(documents.sparkSession)
     words = documents.select(F.explode(F.split(F.col(text).cast("string"), " ")).alias("word")).groupBy("word").count()
-    words = words.filter(F.col("word").rlike(r"^\p{L}+$")).orderBy(F.desc("count"), "word").limit(limit)
-    return words.select(F.concat(F.lit(" "), "word").alias("word"), "count")
+    words = words.filter((F.col("count") > 1) & F.col("word").rlike(r"^\p{L}+$")).checkpoint()
+    # How many words have each count: a small table, as high counts are rare and low ones few.
+    sizes = words.groupBy("count").agg(F.count("*").alias("words"))
+    at_least = sizes.withColumn("total", F.sum("words").over(Window.orderBy(F.desc("count"))))
+    least = at_least.filter(F.col("total") <= limit).agg(F.min("count")).first()[0]
+    chosen = words.filter(F.col("count") >= least) if least else words.limit(0)
+    return chosen.select(F.concat(F.lit(" "), "word").alias("word"), "count")
 
 
 def share_lexicon(spark: SparkSession, words: list[str], vocabulary: Vocabulary) -> str:
