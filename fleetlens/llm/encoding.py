@@ -37,8 +37,8 @@ PART_ROWS = 500
 class _Pieces(Remembered):
     """Packed token ids of pieces: from the lexicon, or merged if it lacks them."""
 
-    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None):
-        super().__init__(REMEMBERED)
+    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None, remembered: int):
+        super().__init__(remembered)
         self._merge, self._lexicon = vocabulary.merge, lexicon
 
     def find(self, piece: str) -> bytes:
@@ -50,9 +50,9 @@ class _Pieces(Remembered):
 class Encoder(Remembered):
     """Maps chunks of text to packed token ids."""
 
-    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None):
-        super().__init__(REMEMBERED)
-        self._vocabulary, self._pieces = vocabulary, _Pieces(vocabulary, lexicon)
+    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None, remembered: int = REMEMBERED):
+        super().__init__(remembered)
+        self._vocabulary, self._pieces = vocabulary, _Pieces(vocabulary, lexicon, remembered)
 
     def find(self, chunk: str) -> bytes:
         return b"".join(map(self._pieces.__getitem__, pieces(chunk)))
@@ -101,14 +101,14 @@ def share_lexicon(spark: SparkSession, words: list[str], vocabulary: Vocabulary)
 class _Workshop:
     """What one Python worker keeps between tasks: the vocabulary and, once used, its encoder."""
 
-    def __init__(self, vocabulary: Vocabulary, lexicon_name: str | None):
-        self.vocabulary, self._lexicon_name, self._encoder = vocabulary, lexicon_name, None
+    def __init__(self, vocabulary: Vocabulary, lexicon_name: str | None, remembered: int):
+        self.vocabulary, self._lexicon_name, self._remembered, self._encoder = vocabulary, lexicon_name, remembered, None
 
     @property
     def encoder(self) -> Encoder:
         if self._encoder is None:
             lexicon = Lexicon(SparkFiles.get(self._lexicon_name)) if self._lexicon_name else None
-            self._encoder = Encoder(self.vocabulary, lexicon)
+            self._encoder = Encoder(self.vocabulary, lexicon, self._remembered)
         return self._encoder
 
 
@@ -118,10 +118,10 @@ class Tokenizer:
     ``words`` go to the lexicon; without them every word is merged anew.
     """
 
-    def __init__(self, spark: SparkSession, words: list[str] = (), vocabulary_path: str | None = None):
+    def __init__(self, spark: SparkSession, words: list[str] = (), vocabulary_path: str | None = None, remembered: int = REMEMBERED):
         vocabulary = Vocabulary.load(vocabulary_path)
         name = share_lexicon(spark, list(words), vocabulary) if words else None
-        self._shared = spark.sparkContext.broadcast(_Workshop(vocabulary, name))
+        self._shared = spark.sparkContext.broadcast(_Workshop(vocabulary, name, remembered))
 
     def encode(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """``doc_id``, packed ``token_ids`` and the text ``decoded`` from them, one row per document.
@@ -153,11 +153,15 @@ class Tokenizer:
         return decoded(F.coalesce(token_ids, F.lit(b"")))
 
 
-def encode_documents(documents: DataFrame, vocabulary_path: str | None = None, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
-    """``doc_id``, the packed ``token_ids`` of the whole text and the text ``decoded`` from them, one row per document."""
+def encode_documents(
+    documents: DataFrame, vocabulary_path: str | None = None, lexicon_words: int = LEXICON_WORDS, remembered: int = REMEMBERED
+) -> DataFrame:
+    """``doc_id``, the packed ``token_ids`` of the whole text and the text ``decoded`` from them, one row per document.
+
+    ``remembered`` trades a worker's memory for time; it doesn't change the result.
+    """
     words = [row.word for row in frequent_words(documents, limit=lexicon_words).collect()]
-    tokenizer = Tokenizer(documents.sparkSession, words, vocabulary_path)
-    return tokenizer.encode(documents)
+    return Tokenizer(documents.sparkSession, words, vocabulary_path, remembered).encode(documents)
 
 
 def encoded_digests(encoded: DataFrame) -> DataFrame:
