@@ -40,7 +40,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
-    return encode_documents(docs)
+    return encode_documents(docs, remembered=250_000)  # earlier stages have left less memory
 
 
 STAGES = [
