@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.hashing import WordHashes
-from fleetlens.session import checkpoint_root
+from fleetlens.session import scratch_path
 from fleetlens.sources.readings import read_table
 
 #: Labelled documents of each domain that the classifier is fitted on, at most.
@@ -57,10 +57,20 @@ class DomainModel:
 
 
 def fit_domains(documents: DataFrame, domains: list[str], domain: str = "lang", text: str = "text") -> DomainModel:
-    """A classifier fitted on a bounded sample of the rows whose ``domain`` column names one of the domains."""
-    rows = documents.select(F.col(domain).alias("domain"), F.col(text).alias("text")).filter(F.length("text") <= TRAINING_CHARS)
-    samples = [rows.filter(F.col("domain") == d).orderBy(F.xxhash64("text"), "text").limit(TRAINING_DOCUMENTS).toPandas() for d in domains]
-    sample = pd.concat(samples, ignore_index=True)
+    """A classifier fitted on a bounded sample of the distinct texts whose ``domain`` column names one of the domains.
+
+    A text is drawn by its hash. How many distinct texts a domain has sets the
+    share to draw, so that hardly more than the sample leaves the executors.
+    """
+    rows = documents.select(F.col(domain).alias("domain"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
+    rows = rows.filter(F.col("domain").isin(domains) & (F.length("text") <= TRAINING_CHARS))
+    sizes = rows.groupBy("domain").agg(F.approx_count_distinct("hash").alias("n")).collect()
+    drawn = F.lit(False)
+    for size in sizes:
+        highest = int(2**64 * min(1.0, TRAINING_DOCUMENTS / max(size["n"], 1))) - 2**63
+        drawn |= (F.col("domain") == size["domain"]) & (F.col("hash") <= min(highest, 2**63 - 1))
+    sample = rows.filter(drawn).dropDuplicates(["domain", "hash"]).toPandas().sort_values(["domain", "hash"])
+    sample = sample.groupby("domain").head(TRAINING_DOCUMENTS)
     return DomainModel(domains, sample["text"].tolist(), sample["domain"].tolist())
 
 
@@ -132,9 +142,14 @@ def mixed(
     text: str = "text",
     lowest: float = 0.0,
     highest: float = 8.0,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Add ``domains``, ``tokens``, ``share``, ``rate`` and ``copies`` to every row.
 
+    ``keep`` names the columns of the documents to return, by default all.
+    Each text is classified once: the result is written to the shared
+    checkpoint folder, and fitting the rates reads only its numbers.
+
     ``share`` holds the probabilities of ``domains``; ``copies`` rounds the rate
     up or down by a hash of the text and id, so that it is right on average and
     the same in every run. Null and empty texts have no tokens; they keep a
@@ -143,27 +158,28 @@ def mixed(
     """
     weights = weights or LANGUAGE_WEIGHTS
     spark = documents.sparkSession
-    checkpoint_root(spark)
     model = fit_domains(documents, list(weights), domain, text)
-    column = memberships(spark, model, F.col(text))
-    members = documents.select(column.alias("m")).select("m.tokens", "m.share").checkpoint()
-    steps = fit_rates(members, weights, lowest=lowest, highest=highest)
-    rows = documents.withColumn("_members", column)
-    rows = rows.withColumns({"domains": F.array(*map(F.lit, weights)), "tokens": F.col("_members.tokens"), "share": F.col("_members.share")})
-    rows = rows.withColumn("rate", _rate(steps, 1.0, lowest, highest, F.col("share"))).drop("_members")
     keys = [c for c in ("doc_id", text) if c in documents.columns]
+    added = ("domains", "tokens", "share", "rate", "copies")
+    kept = [c for c in (documents.columns if keep is None else keep) if c not in added]
     chance = F.pmod(F.xxhash64(F.lit("copies"), *keys), F.lit(1 << 30)) / float(1 << 30)
-    return rows.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    path = scratch_path(spark, "memberships")
+    documents.select(*kept, memberships(spark, model, F.col(text)).alias("_members"), chance.alias("_chance")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    steps = fit_rates(rows.select("_members.tokens", "_members.share"), weights, lowest=lowest, highest=highest)
+    rate = _rate(steps, 1.0, lowest, highest, F.col("_members.share"))
+    rows = rows.select(*kept, F.array(*map(F.lit, weights)).alias("domains"), "_members.*", rate.alias("rate"), "_chance")
+    return rows.withColumn("copies", F.floor(F.col("rate") + F.col("_chance")).cast("int")).drop("_chance")
 
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often every document is to appear for the languages to reach their weights."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    return mixed(documents).select("doc_id", "tokens", "domains", "share", "rate", "copies")
+    return mixed(documents, keep=["doc_id"]).select("doc_id", "tokens", "domains", "share", "rate", "copies")
 
 
 def repeated_to_weights(documents: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """The documents repeated until the languages reach their weights; every document appears at least once."""
     columns = documents.columns
-    rates = mixed(documents.select(F.struct("*").alias("_row"), "doc_id", "text", "lang"), weights, lowest=1.0)
+    rates = mixed(documents.select(F.struct("*").alias("_row"), "doc_id", "text", "lang"), weights, lowest=1.0, keep=["_row"])
     return rates.select("_row", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1))))).select(*[F.col("_row")[c].alias(c) for c in columns])
