@@ -1,191 +1,192 @@
 """The streaming job: broker messages to per-vehicle minute rollups.
 
-Plan, all inside one Structured Streaming query:
-
-1. decode each message and keep valid readings (the batch rules, in the JVM);
-2. ``withWatermark("timestamp", delay)``: the watermark is the newest valid
-   event time seen in earlier micro-batches minus the delay;
-3. group by vehicle into :class:`~fleetlens.streaming.carry.MinuteProcessor`
-   (``transformWithStateInPandas``, event-time mode, RocksDB state). It drops
-   a reading as late when its minute ends at or before the current
-   watermark, buffers the readings of open minutes, and when the watermark
-   passes a minute's end finishes every closed minute in time order, pairing
-   each reading with the vehicle's previous kept reading, carried in state
-   across minutes, micro-batches and restarts;
-4. rows are appended to Parquet, each minute exactly once, with offsets and
-   state kept in the checkpoint.
-
-Lateness is judged against the watermark current in the micro-batch (not the
-previous batch's, as Spark's own late-row filter for aggregations does), so a
-reading is late exactly when the newest valid reading that arrived in an
-earlier micro-batch is more than the delay past its minute's end.
+Every micro-batch runs the batch operators on the readings that it completes:
+
+1. decode the messages and keep valid readings;
+2. judge each reading by the watermark it met on arrival: the newest event time
+   among valid readings with an earlier ``broker_ts``, minus the delay. That is
+   known once every topic partition has been read past the reading's arrival
+   time; until then the reading waits;
+3. close the minutes that end at or before the newest watermark. Later readings
+   of them can only be late, so they are rolled up and written, once;
+4. keep the rest in a table beside the checkpoint, with each vehicle's last
+   reading of a closed minute, which its next reading is paired with.
+
+The result therefore does not depend on how messages are divided into
+micro-batches, nor on stops and restarts. A partition without new messages
+keeps the latest minutes open; :meth:`MinuteStream.finish` closes them when the
+topic has ended.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlens.functions.time import bucket_micros, time_bucket
+from fleetlens.operators import pairing, rollup
 from fleetlens.schema import MINUTE_COLUMNS, MINUTE_SCHEMA
-from fleetlens.sources.messages import message_rejects, valid_message_readings
-from fleetlens.streaming.carry import BUFFER_COLUMNS, PAIRS_OUTPUT, ROLLUP_OUTPUT, WINDOWS_OUTPUT, MinuteProcessor
+from fleetlens.sources.messages import MESSAGE_ORDER, message_rejects, valid_message_readings
+from fleetlens.streaming.lateness import DEFAULT_DELAY_MICROS, arrival_watermarks, is_late
 
-WATERMARK_DELAY = "2 minutes"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ROLLUP_LAYOUT = ("vehicle_id", "window")
 
+_MARKS = "batch long, table string, partition int, arrival long, newest long, closed long"
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keyed state of these jobs lives in RocksDB, which the stateful processor requires.
 
-    Changelog checkpointing commits only each micro-batch's changes instead of
-    uploading state snapshots every batch.
-    """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-
-
-def _processed(messages: DataFrame, emit: str, output: str, delay: str) -> DataFrame:
-    """Valid readings of the stream through the per-vehicle minute processor."""
-    use_rocksdb_state(messages.sparkSession)
-    valid = valid_message_readings(messages, keep=("partition", "offset"))
-    if messages.isStreaming:
-        valid = valid.withWatermark("timestamp", delay)
-    # Event time goes in as epoch microseconds: the processor judges lateness
-    # itself, and a plain number crosses into Python without time-zone shifts.
-    rows = valid.select("vehicle_id", F.unix_micros("timestamp").alias("ts_us"), *BUFFER_COLUMNS[1:])
-    return rows.groupBy("vehicle_id").transformWithStateInPandas(
-        statefulProcessor=MinuteProcessor(emit), outputStructType=output, outputMode="Append", timeMode="EventTime"
-    )
+def minute_rollups(readings: DataFrame) -> DataFrame:
+    """The seven measures per vehicle and minute."""
+    return rollup.minute_rollup(readings, order=MESSAGE_ORDER)
 
 
-def minute_rollup_stream(messages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """A stream of finished minute rollup rows, one per vehicle and closed minute."""
-    out = _processed(messages, "rollup", ROLLUP_OUTPUT, delay)
-    return out.select(
-        "vehicle_id", F.timestamp_micros("window_us").alias("window"), *[c for c in MINUTE_COLUMNS[2:]]
-    )
+def minute_windows(readings: DataFrame) -> DataFrame:
+    """The measures that need no previous reading, per vehicle and minute."""
+    return minute_rollups(readings).drop("total_distance_km", "lane_changes")
 
 
-def reading_pairs_stream(messages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """A stream with one row per kept reading, paired with the vehicle's previous kept reading."""
-    out = _processed(messages, "pairs", PAIRS_OUTPUT, delay)
-    return out.select(
-        "partition",
-        "offset",
-        "vehicle_id",
-        F.timestamp_micros("ts_us").alias("timestamp"),
-        "distance_km",
-        "steering_diff",
-        "lane_change",
-    )
+def reading_pairs(readings: DataFrame) -> DataFrame:
+    """One row per reading, compared with the vehicle's previous one."""
+    enriched = pairing.enrich(readings, order=MESSAGE_ORDER)
+    return enriched.select(*MESSAGE_ORDER[1:], "vehicle_id", "timestamp", "distance_km", "steering_diff", "lane_change")
 
 
-def tumbling_window_stream(messages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """The order-free measures per vehicle and closed one-minute window (no pairing)."""
-    out = _processed(messages, "windows", WINDOWS_OUTPUT, delay)
-    return out.select(
-        "vehicle_id",
-        F.timestamp_micros("window_us").alias("window"),
-        "avg_speed_kmh",
-        "avg_steering_angle",
-        "autopilot_usage",
-        "camera_events",
-        "avg_radar_distance",
-    )
+def _minute_end(time: str) -> Column:
+    return F.unix_micros(time_bucket(F.col(time), "minute")) + bucket_micros("minute")
 
 
-def start_parquet_sink(
-    rows: DataFrame,
-    output_path: str,
-    checkpoint_path: str,
-    partition_by: tuple[str, ...] = (),
-    available_now: bool = False,
-    processing_time: str | None = None,
-    query_name: str | None = None,
+class MinuteStream:
+    """Turns the messages of each micro-batch into results for the minutes that it closes.
+
+    ``results`` computes rows with a ``window`` or ``timestamp`` from kept
+    readings. They go to Parquet under ``output_path``, in folders by
+    ``partition_by``; a repeated micro-batch replaces its own rows. Layouts
+    other than by vehicle and minute get an outer ``batch`` folder for that.
+    ``topic_partitions`` is how many partitions must have been seen before any
+    reading is judged; by default those that have had messages.
+    """
+
+    def __init__(
+        self,
+        output_path: str,
+        state_path: str,
+        results: Callable[[DataFrame], DataFrame] = minute_rollups,
+        partition_by: tuple[str, ...] = ROLLUP_LAYOUT,
+        delay_micros: int = DEFAULT_DELAY_MICROS,
+        topic_partitions: int = 1,
+    ) -> None:
+        self.output_path, self.state_path, self.results = output_path, state_path, results
+        self.layout = partition_by if set(ROLLUP_LAYOUT) <= set(partition_by) else ("batch", *partition_by)
+        self.delay, self.topic_partitions = delay_micros, topic_partitions
+        self._written: list[tuple[int, str]] = []
+
+    def __call__(self, messages: DataFrame, batch: int) -> None:
+        """Process one micro-batch; for ``foreachBatch``."""
+        conf = messages.sparkSession.conf
+        adaptive = conf.get("spark.sql.adaptive.enabled")
+        conf.set("spark.sql.adaptive.enabled", "true")  # streams turn it off, but this is batch work
+        try:
+            self._process(messages, batch)
+        finally:
+            conf.set("spark.sql.adaptive.enabled", adaptive)
+
+    def _process(self, messages: DataFrame, batch: int) -> None:
+        spark = messages.sparkSession
+        arrived, newest, closed, carried = self._before(spark, batch - 1) if batch else ({}, None, None, None)
+        for row in messages.groupBy("partition").agg(F.max(F.unix_micros("broker_ts")).alias("t")).collect():
+            arrived[row["partition"]] = max(row["t"], arrived.get(row["partition"], row["t"]))
+        complete = min(arrived.values()) if arrived and len(arrived) >= self.topic_partitions else None
+        fresh = valid_message_readings(messages, keep=("partition", "offset", "broker_ts")).withColumn("kept", F.lit(False))
+        readings = fresh if carried is None else carried.unionByName(fresh)
+
+        attempt = uuid.uuid4().hex[:12]
+        table = self._new_folder(batch, f"readings-{batch}-{attempt}")
+        self._judged(readings, newest, complete).write.parquet(table)
+        judged = spark.read.parquet(table)
+        newest = judged.filter("kept").agg(F.max(F.unix_micros("timestamp"))).first()[0]
+        closing = None if newest is None else newest - self.delay
+        if closing is not None:
+            self._write(judged.filter(F.col("kept") & (_minute_end("timestamp") <= closing)), closed, batch)
+        marks = [(batch, table, partition, t, newest, closing) for partition, t in arrived.items()]
+        marks = spark.createDataFrame(marks or [(batch, table, None, None, newest, closing)], _MARKS)
+        marks.coalesce(1).write.parquet(self._new_folder(batch, f"marks-{batch}-{attempt}"))
+        self._forget(spark, batch - 2)
+
+    def finish(self, spark: SparkSession) -> None:
+        """Write the minutes still open after the last micro-batch, once the topic has ended."""
+        last = spark.read.schema(_MARKS).parquet(f"{self.state_path}/marks-*").agg(F.max("batch")).first()[0]
+        _, newest, closed, carried = self._before(spark, last)
+        self._write(self._judged(carried, newest, 2**62).filter("kept"), closed, last + 1)
+
+    def _before(self, spark: SparkSession, batch: int):
+        """What a micro-batch left: newest arrival by partition, newest event, end of closed minutes, readings."""
+        marks = spark.read.schema(_MARKS).parquet(f"{self.state_path}/marks-{batch}-*").collect()
+        marks = [m for m in marks if m["table"] == marks[0]["table"]]  # a repeated micro-batch left equal ones
+        newest, closed = marks[0]["newest"], marks[0]["closed"]
+        readings = spark.read.parquet(marks[0]["table"])
+        if closed is not None:
+            done = F.col("kept") & (_minute_end("timestamp") <= closed)
+            latest = F.max_by(F.struct(*readings.columns), F.struct(*MESSAGE_ORDER)).alias("r")
+            last = readings.filter(done).groupBy("vehicle_id").agg(latest).select("r.*")
+            readings = readings.filter(~done).unionByName(last)
+        return {m["partition"]: m["arrival"] for m in marks if m["arrival"] is not None}, newest, closed, readings
+
+    def _judged(self, readings: DataFrame, newest: int | None, complete: int | None) -> DataFrame:
+        """Readings without the late ones; those that arrived from ``complete`` on still wait to be judged."""
+        ready = ~F.col("kept") & (F.unix_micros("broker_ts") < F.lit(complete).cast("long"))
+        ready = F.coalesce(ready, F.lit(False))
+        met = arrival_watermarks(readings.filter(ready), self.delay, newest).filter(~is_late()).drop("watermark")
+        return readings.filter(~ready).unionByName(met.withColumn("kept", F.lit(True)))
+
+    def _write(self, readings: DataFrame, closed: int | None, batch: int) -> None:
+        """Results of the readings in minutes that were not closed before; the others only serve as previous readings."""
+        rows = self.results(readings.drop("kept", "broker_ts"))
+        if closed is not None:
+            rows = rows.filter(_minute_end("window" if "window" in rows.columns else "timestamp") > closed)
+        if "batch" in self.layout:
+            rows = rows.withColumn("batch", F.lit(batch))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.layout).parquet(self.output_path)
+
+    def _new_folder(self, batch: int, name: str) -> str:
+        self._written.append((batch, f"{self.state_path}/{name}"))
+        return self._written[-1][1]
+
+    def _forget(self, spark: SparkSession, batch: int) -> None:
+        """Delete the tables that this object wrote up to a micro-batch that can no longer be repeated."""
+        for _, folder in [w for w in self._written if w[0] <= batch]:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self._written = [w for w in self._written if w[0] > batch]
+
+
+def _triggered(writer, available_now: bool, processing_time: str | None):
+    if available_now:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=processing_time) if processing_time else writer
+
+
+def start_minutes(
+    messages: DataFrame, minutes: MinuteStream, checkpoint_path: str, available_now: bool = False, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Append a stream to Parquet with exactly-once commits through the file sink's log.
+    """Start closing minutes from a stream of messages.
 
     ``available_now`` processes what is available, then stops; otherwise the
     query runs until stopped (on ``processing_time`` triggers if given).
-    Keep ``checkpoint_path`` outside ``output_path`` so readers of the output
-    see only data.
-    """
-    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if query_name:
-        writer = writer.queryName(query_name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start(output_path)
-
-
-def start_streaming_etl(
-    messages: DataFrame,
-    output_path: str,
-    checkpoint_root: str,
-    rejects_path: str | None = None,
-    partition_by: tuple[str, ...] = ("vehicle_id", "window"),
-    delay: str = WATERMARK_DELAY,
-    available_now: bool = False,
-    processing_time: str | None = None,
-    state_partitions: int | None = None,
-) -> list[StreamingQuery]:
-    """Start the streaming job: minute rollups to Parquet, and rejected messages beside them.
-
-    The rollup keeps the measures' column order; ``partition_by`` sets the
-    folder layout (by vehicle and minute by default, which makes one folder
-    per output row; choose coarser columns for large fleets).
-    ``state_partitions`` fixes the number of state-store partitions when the
-    query first starts (it is recorded in the checkpoint and kept on
-    restart); size it to the fleet, not to the session's batch setting.
-    Returns the started queries; call ``awaitTermination`` on them to run
-    until stopped.
     """
-    spark = messages.sparkSession
-    rollups = minute_rollup_stream(messages, delay)
-    with _shuffle_partitions(spark, state_partitions):
-        queries = [
-            start_parquet_sink(
-                rollups,
-                output_path,
-                f"{checkpoint_root}/rollups",
-                partition_by=partition_by,
-                available_now=available_now,
-                processing_time=processing_time,
-            )
-        ]
-    if rejects_path:
-        queries.append(
-            start_parquet_sink(
-                message_rejects(messages),
-                rejects_path,
-                f"{checkpoint_root}/rejects",
-                available_now=available_now,
-                processing_time=processing_time,
-            )
-        )
-    return queries
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, n: int | None):
-    """Start queries with ``n`` shuffle (and so state) partitions, then restore the session value."""
-    if not n:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    writer = messages.writeStream.foreachBatch(minutes).option("checkpointLocation", checkpoint_path)
+    return _triggered(writer, available_now, processing_time).start()
+
+
+def start_rejects(
+    messages: DataFrame, path: str, checkpoint_path: str, available_now: bool = False, processing_time: str | None = None
+) -> StreamingQuery:
+    """Start appending messages without a valid reading to Parquet, with the reason."""
+    writer = message_rejects(messages).writeStream.format("parquet").option("checkpointLocation", checkpoint_path)
+    return _triggered(writer, available_now, processing_time).start(path)
 
 
 def read_minute_rollups(spark: SparkSession, output_path: str) -> DataFrame:
@@ -198,7 +199,7 @@ def read_minute_rollups(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Run the streaming job against a Kafka topic until stopped."""
+    """Run the streaming job against a Kafka topic until stopped, or until all available messages are processed."""
     import argparse
 
     from fleetlens.session import build_session
@@ -207,28 +208,35 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Minute rollups of the telemetry topic")
     parser.add_argument("--bootstrap-servers", required=True)
     parser.add_argument("--topic", default="telemetry")
+    parser.add_argument("--topic-partitions", type=int, default=1, help="partitions to wait for before judging lateness")
     parser.add_argument("--output", required=True, help="Parquet folder of minute rollups")
     parser.add_argument("--rejects", help="Parquet folder of rejected messages")
-    parser.add_argument("--checkpoint", required=True, help="checkpoint folder, outside --output")
+    parser.add_argument("--checkpoint", required=True, help="shared checkpoint folder, outside --output")
     parser.add_argument("--trigger", default="30 seconds", help="processing-time trigger")
-    parser.add_argument("--state-partitions", type=int, default=None)
     parser.add_argument("--max-offsets-per-trigger", type=int, default=None)
+    parser.add_argument("--to-end", action="store_true", help="process what is available, close the last minutes and stop")
     args = parser.parse_args(argv)
     spark = build_session("fleetlens-stream")
     messages = kafka_messages(
-        spark, args.bootstrap_servers, args.topic, max_offsets_per_trigger=args.max_offsets_per_trigger
-    )
-    queries = start_streaming_etl(
-        messages,
-        args.output,
-        args.checkpoint,
-        rejects_path=args.rejects,
-        processing_time=args.trigger,
-        state_partitions=args.state_partitions,
+        spark,
+        args.bootstrap_servers,
+        args.topic,
+        starting_offsets="earliest" if args.to_end else None,
+        max_offsets_per_trigger=args.max_offsets_per_trigger,
     )
+    minutes = MinuteStream(args.output, f"{args.checkpoint}/minutes", topic_partitions=args.topic_partitions)
+    how = {"available_now": args.to_end, "processing_time": args.trigger}
+    queries = [start_minutes(messages, minutes, f"{args.checkpoint}/rollups", **how)]
+    if args.rejects:
+        queries.append(start_rejects(messages, args.rejects, f"{args.checkpoint}/rejects", **how))
+    if args.to_end:
+        for query in queries:
+            query.awaitTermination()
+        minutes.finish(spark)
+        return
     spark.streams.awaitAnyTermination()
-    for q in queries:
-        q.stop()
+    for query in queries:
+        query.stop()
 
 
 if __name__ == "__main__":
