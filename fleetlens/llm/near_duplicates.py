@@ -6,6 +6,12 @@ every order, a document's neighbours are those with the longest common prefix:
 in crowded regions that prefix is long, in sparse ones short, so the depth
 adapts by itself. Neighbours become candidates, and a candidate pair is linked
 only if the full shingle sets are similar enough.
+
+Many separately edited copies of one text can each be similar to that text but
+not to each other, and then they seldom stand next to it. Where more documents
+share a prefix than neighbours reach, those still apart are therefore compared
+with the text most typical of them, and what even that leaves apart is compared
+pair by pair.
 """
 
 from __future__ import annotations
@@ -36,6 +42,9 @@ LEAST_DEPTH = 3
 STEPS = (2, 6, 12)
 NEIGHBOURS = STEPS[-1]
 
+#: Documents of a crowded region that are compared with as many others in one step.
+BLOCK = 1_000
+
 #: Candidates whose signatures agree in so much less than the wanted share are dropped: over four standard errors.
 DOUBT = 0.16
 
@@ -161,6 +170,83 @@ def _linked(pairs: DataFrame, sets: DataFrame, rows: DataFrame, percent: int) ->
     )
 
 
+def _crowded(sketches: DataFrame) -> DataFrame:
+    """``region``, ``doc_id`` and ``typical`` for documents sharing a prefix with more others than neighbours reach.
+
+    An original's edited copies keep most of its values, so whole keys equal to
+    its own are the most common: ``typical`` adds up how many documents share
+    each of a document's keys, and is largest for the original.
+    """
+    keys = sketches.select("doc_id", F.posexplode(_sorted_orders("signature")).alias("order", "key"))
+    keys = keys.select("doc_id", F.xxhash64("order", F.substring("key", 1, 2 * LEAST_DEPTH)).alias("region"), F.xxhash64("order", "key").alias("whole"))
+    full = keys.groupBy("region").count().filter(F.col("count") > NEIGHBOURS + 1).select("region")
+    members = keys.join(full, "region").checkpoint()
+    shared = members.groupBy("whole").agg(F.count("*").alias("n"))
+    typical = members.join(shared, "whole").groupBy("doc_id").agg(F.sum("n").alias("typical"))
+    return members.select("region", "doc_id").join(typical, "doc_id").checkpoint()
+
+
+def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members, with their ``component``, of regions that hold several components."""
+    known = roots.select(F.col("node").alias("doc_id"), F.col("component").alias("root"))
+    members = members.drop("component").join(known, "doc_id", "left").withColumn("component", F.coalesce("root", "doc_id")).drop("root")
+    split = members.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return members.join(split.select("region"), "region", "left_semi").checkpoint()
+
+
+def _pairs_apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs within a region that are in different components and whose signatures agree enough.
+
+    A region is cut into blocks, and every two blocks are compared in a step of their own.
+    """
+    blocks = members.groupBy("region").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    rows = members.join(blocks, "region").join(sets.select("doc_id", "signature"), "doc_id")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
+
+    def compared(group: pd.DataFrame) -> pd.DataFrame:
+        left, right = (group[group["block"] == group[side].iloc[0]] for side in "ij")
+        if not len(left) or not len(right):
+            return pd.DataFrame({"a": [], "b": []}, dtype="i8")
+        a, b = (np.frombuffer(b"".join(side["signature"]), "<u2").reshape(-1, VALUES) for side in (left, right))
+        agreed = np.zeros((len(a), len(b)), "u1")
+        for value in range(VALUES):
+            agreed += a[:, value, None] == b[None, :, value]
+        near = agreed >= VALUES * (percent / 100 - DOUBT)
+        near &= left["component"].to_numpy()[:, None] != right["component"].to_numpy()
+        at, to = np.nonzero(near)
+        return pd.DataFrame({"a": left["doc_id"].to_numpy()[at], "b": right["doc_id"].to_numpy()[to]})
+
+    pairs = rows.select("region", "i", "j", "block", "doc_id", "component", "signature").groupBy("region", "i", "j").applyInPandas(compared, "a long, b long")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _join_crowded(roots: DataFrame, sets: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """The components after linking whatever is similar enough in crowded regions."""
+
+    def grown(pairs: DataFrame) -> tuple[DataFrame, bool]:
+        links = _linked(pairs, sets, rows, percent).checkpoint()
+        if links.isEmpty():
+            return roots, False
+        return connected_components(roots.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)).checkpoint(), True
+
+    members = _crowded(sets)
+    waiting, more = _apart(members, roots), True
+    while more and not waiting.isEmpty():
+        hubs = waiting.groupBy("region").agg(F.max(F.struct("typical", "doc_id", "component")).alias("hub"))
+        met = waiting.join(hubs, "region").filter("component != hub.component")
+        met = met.select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct()
+        roots, more = grown(met)
+        # What has joined the hub is done; the next hub is typical of the others.
+        joined = roots.select(F.col("node").alias("hub_id"), F.col("component").alias("done"))
+        hubs = hubs.select("region", F.col("hub.doc_id").alias("hub_id")).join(joined, "hub_id", "left")
+        hubs = hubs.select("region", F.coalesce("done", "hub_id").alias("done"))
+        waiting = _apart(_apart(waiting, roots).join(hubs, "region").filter("component != done").drop("done"), roots)
+    left = _apart(members, roots)
+    return roots if left.isEmpty() else grown(_pairs_apart(left, sets, percent))[0]
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80, text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
 
@@ -191,6 +277,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, text: str = "text")
             apart = ring.join(root_a, "a", "left").join(root_b, "b", "left").filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
             links = roots.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_linked(apart.select("a", "b"), sets, rows, percent))
         roots = connected_components(links).checkpoint()
+    roots = _join_crowded(roots, sets, rows, percent)
     roots = roots.withColumnRenamed("node", "first")
     classes = sets.select("digest", F.col("doc_id").alias("first")).join(roots, "first", "left")
     classes = classes.select("digest", F.coalesce("component", "first").alias("component"))
