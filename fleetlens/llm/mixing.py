@@ -17,7 +17,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.bpe import Vocabulary
 from fleetlens.llm.hashing import WordHashes
+from fleetlens.llm.token_counts import PrefixCounter
 from fleetlens.session import scratch_path
 from fleetlens.sources.readings import read_table
 
@@ -46,14 +48,14 @@ class DomainModel:
     def _buckets(self, text: str) -> np.ndarray:
         return (self.hashes.words(text) >> np.uint64(48)).astype("i8")
 
-    def posterior(self, text: str) -> tuple[int, list[float]]:
-        """The number of words of a text and its probability for each domain; equal ones without words."""
+    def posterior(self, text: str) -> list[float]:
+        """A text's probability for each domain; equal ones without words."""
         buckets = self._buckets(text)
         if not len(buckets):
-            return 0, [1 / len(self.domains)] * len(self.domains)
+            return [1 / len(self.domains)] * len(self.domains)
         score = self.weights[buckets].sum(0) / math.sqrt(len(buckets))
         share = np.exp(score - score.max())
-        return len(buckets), (share / share.sum()).tolist()
+        return (share / share.sum()).tolist()
 
 
 def fit_domains(documents: DataFrame, domains: list[str], domain: str = "lang", text: str = "text") -> DomainModel:
@@ -74,14 +76,15 @@ def fit_domains(documents: DataFrame, domains: list[str], domain: str = "lang",
     return DomainModel(domains, sample["text"].tolist(), sample["domain"].tolist())
 
 
-def memberships(spark: SparkSession, model: DomainModel, text: Column) -> Column:
-    """Words of a text and its probabilities by domain, in the model's order."""
-    shared = spark.sparkContext.broadcast(model)
+def memberships(spark: SparkSession, model: DomainModel, text: Column, vocabulary_path: str | None = None) -> Column:
+    """Tokens of a text under a vocabulary and its probabilities by domain, in the model's order."""
+    shared = spark.sparkContext.broadcast((model, PrefixCounter(Vocabulary.load(vocabulary_path))))
 
     @F.pandas_udf("tokens long, share array<double>")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        fitted, counter = shared.value
         for texts in batches:
-            yield pd.DataFrame([shared.value.posterior(t) for t in texts], columns=["tokens", "share"])
+            yield pd.DataFrame([(counter.count(t), fitted.posterior(t)) for t in texts], columns=["tokens", "share"])
 
     return predicted(F.coalesce(text.cast("string"), F.lit("")))
 
@@ -143,6 +146,7 @@ def mixed(
     lowest: float = 0.0,
     highest: float = 8.0,
     keep: list[str] | None = None,
+    vocabulary_path: str | None = None,
 ) -> DataFrame:
     """Add ``domains``, ``tokens``, ``share``, ``rate`` and ``copies`` to every row.
 
@@ -164,7 +168,7 @@ def mixed(
     kept = [c for c in (documents.columns if keep is None else keep) if c not in added]
     chance = F.pmod(F.xxhash64(F.lit("copies"), *keys), F.lit(1 << 30)) / float(1 << 30)
     path = scratch_path(spark, "memberships")
-    documents.select(*kept, memberships(spark, model, F.col(text)).alias("_members"), chance.alias("_chance")).write.parquet(path)
+    documents.select(*kept, memberships(spark, model, F.col(text), vocabulary_path).alias("_members"), chance.alias("_chance")).write.parquet(path)
     rows = spark.read.parquet(path)
     steps = fit_rates(rows.select("_members.tokens", "_members.share"), weights, lowest=lowest, highest=highest)
     rate = _rate(steps, 1.0, lowest, highest, F.col("_members.share"))
