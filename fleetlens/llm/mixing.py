@@ -3,7 +3,7 @@
 A document need not belong to one domain: a classifier fitted on labelled rows
 gives its probability for each. Every document then gets a rate, the number of
 times it is to appear, such that the expected tokens per domain meet their
-targets. The rates solve a bounded least-squares problem by projected gradient
+targets. The rates solve a least-squares problem with a lower bound by projected gradient
 steps, each of which is one aggregation over all documents.
 """
 
@@ -89,8 +89,8 @@ def memberships(spark: SparkSession, model: DomainModel, text: Column, vocabular
     return predicted(F.coalesce(text.cast("string"), F.lit("")))
 
 
-def _rate(steps: list[np.ndarray], start: float, lowest: float, highest: float, share: Column) -> Column:
-    """A document's rate after the given gradient steps, kept within its bounds after each."""
+def _rate(steps: list[np.ndarray], start: float, lowest: float, share: Column) -> Column:
+    """A document's rate after the given gradient steps, kept from falling below ``lowest`` after each."""
     rate = F.lit(float(start))
     if not steps:
         return rate
@@ -98,23 +98,22 @@ def _rate(steps: list[np.ndarray], start: float, lowest: float, highest: float,
     return F.aggregate(
         along,
         rate,
-        lambda r, step: F.least(
-            F.greatest(
-                r - F.aggregate(F.zip_with(step, share, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b), F.lit(float(lowest))
-            ),
-            F.lit(float(highest)),
+        lambda r, step: F.greatest(
+            r - F.aggregate(F.zip_with(step, share, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b), F.lit(float(lowest))
         ),
     )
 
 
 def fit_rates(
-    members: DataFrame, weights: dict[str, float], total: float | None = None, lowest: float = 0.0, highest: float = 8.0, rounds: int = 25
-) -> list[np.ndarray]:
-    """The gradient steps after which the expected tokens per domain match ``weights``.
+    members: DataFrame, weights: dict[str, float], total: float | None = None, lowest: float = 0.0, rounds: int = 100
+) -> tuple[list[np.ndarray], list[float]]:
+    """The gradient steps after which the expected tokens per domain match ``weights``, and the shares they reach.
 
     ``members`` has tokens and share. ``total`` is the wanted number of tokens;
     by default the smallest that reaches the weights without leaving any
-    domain below its present size. Domains are weighted by the inverse of
+    domain below its present size, or more where ``lowest`` keeps a domain
+    above its part of that. Weights are out of reach only for domains that no
+    document belongs to; the reached shares then tell. Domains are weighted by the inverse of
     their overlap matrix, so that a few steps suffice.
     """
     k = len(weights)
@@ -125,17 +124,20 @@ def fit_rates(
     goal = np.array(list(weights.values()), float)
     goal = goal / goal.sum()
     if not have.sum():
-        return []
+        return [], [0.0] * k
     wanted = goal * (total or max(h / g for h, g in zip(have, goal) if g > 0))
     inverse = np.linalg.pinv(overlap + np.eye(k) * 1e-9 * overlap.trace())
     steps: list[np.ndarray] = []
-    for _ in range(rounds):
-        rate = _rate(steps, 1.0, lowest, highest, F.col("share"))
+    missed = math.inf
+    while True:
+        rate = _rate(steps, 1.0, lowest, F.col("share"))
         reached = np.array(members.agg(*[F.sum(rate * F.col("tokens") * s) for s in share]).first(), float)
-        if np.abs(reached - wanted).max() <= 1e-3 * wanted.sum():
-            break
+        before, missed = missed, np.abs(reached - wanted).max() / wanted.sum()
+        if missed <= 1e-3 or len(steps) == rounds:
+            return steps, (reached / reached.sum()).tolist()
+        if total is None and missed > 0.9 * before:
+            wanted = goal * max(r / g for r, g in zip(reached, goal) if g > 0)
         steps.append(inverse @ (reached - wanted))
-    return steps
 
 
 def mixed(
@@ -144,16 +146,18 @@ def mixed(
     domain: str = "lang",
     text: str = "text",
     lowest: float = 0.0,
-    highest: float = 8.0,
     keep: list[str] | None = None,
     vocabulary_path: str | None = None,
 ) -> DataFrame:
-    """Add ``domains``, ``tokens``, ``share``, ``rate`` and ``copies`` to every row.
+    """Add ``domains``, ``wanted``, ``reached``, ``tokens``, ``share``, ``rate`` and ``copies`` to every row.
 
     ``keep`` names the columns of the documents to return, by default all.
     Each text is classified once: the result is written to the shared
     checkpoint folder, and fitting the rates reads only its numbers.
 
+    ``wanted`` and ``reached`` are the domains' shares of all tokens, as asked
+    for and after repeating every document at its rate.
+
     ``share`` holds the probabilities of ``domains``; ``copies`` rounds the rate
     up or down by a hash of the text and id, so that it is right on average and
     the same in every run. Null and empty texts have no tokens; they keep a
@@ -164,22 +168,24 @@ def mixed(
     spark = documents.sparkSession
     model = fit_domains(documents, list(weights), domain, text)
     keys = [c for c in ("doc_id", text) if c in documents.columns]
-    added = ("domains", "tokens", "share", "rate", "copies")
+    added = ("domains", "wanted", "reached", "tokens", "share", "rate", "copies")
     kept = [c for c in (documents.columns if keep is None else keep) if c not in added]
     chance = F.pmod(F.xxhash64(F.lit("copies"), *keys), F.lit(1 << 30)) / float(1 << 30)
     path = scratch_path(spark, "memberships")
     documents.select(*kept, memberships(spark, model, F.col(text), vocabulary_path).alias("_members"), chance.alias("_chance")).write.parquet(path)
     rows = spark.read.parquet(path)
-    steps = fit_rates(rows.select("_members.tokens", "_members.share"), weights, lowest=lowest, highest=highest)
-    rate = _rate(steps, 1.0, lowest, highest, F.col("_members.share"))
-    rows = rows.select(*kept, F.array(*map(F.lit, weights)).alias("domains"), "_members.*", rate.alias("rate"), "_chance")
+    steps, reached = fit_rates(rows.select("_members.tokens", "_members.share"), weights, lowest=lowest)
+    rate = _rate(steps, 1.0, lowest, F.col("_members.share"))
+    wanted = [w / sum(weights.values()) for w in weights.values()]
+    told = [F.array(*map(F.lit, values)).alias(name) for name, values in (("domains", weights), ("wanted", wanted), ("reached", reached))]
+    rows = rows.select(*kept, *told, "_members.*", rate.alias("rate"), "_chance")
     return rows.withColumn("copies", F.floor(F.col("rate") + F.col("_chance")).cast("int")).drop("_chance")
 
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often every document is to appear for the languages to reach their weights."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    return mixed(documents, keep=["doc_id"]).select("doc_id", "tokens", "domains", "share", "rate", "copies")
+    return mixed(documents, keep=["doc_id"]).select("doc_id", "tokens", "domains", "wanted", "reached", "share", "rate", "copies")
 
 
 def repeated_to_weights(documents: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
