@@ -27,7 +27,8 @@ SECRET = 0.5
 MASK = "[secret]"
 
 _RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}")
-_ASSIGNED = re.compile(r"""(?:[:=]|[Bb]earer)\s?["']?([^\s"'<>,;]{8,})""")
+_ASSIGNS = re.compile(r"""(?:[:=]|[Bb]earer)\s?["']?""")
+_VALUE = re.compile(r"""[^\s"'<>,;&]*""")
 _SPEAKING = re.compile(r"pass(?:word|wd|phrase)|pwd|secret|token|key|auth|bearer|credential", re.IGNORECASE)
 _HARMLESS = re.compile(
     r"commit|sha-?\d|md5|checksum|hash|digest|uuid|guid|\bid\b|_id\b|version|revision|etag|integrity|build|cache|trace|image|order", re.IGNORECASE
@@ -42,16 +43,18 @@ _KINDS = str.maketrans(
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Start and end of everything that looks like a credential, in order, without overlaps."""
+    """Start and end of everything that looks like a credential, in order. One may hold another, as a URL does its parameters."""
     spans = [m.span() for m in _RUN.finditer(text) if any(map(str.isdigit, m[0]))]
-    for match in _ASSIGNED.finditer(text):
-        if _SPEAKING.search(text, max(0, match.start() - 24), match.start()):
-            spans.append(match.span(1))
-    kept: list[tuple[int, int]] = []
-    for start, end in sorted(spans, key=lambda s: (s[0], -s[1])):
-        if not kept or start >= kept[-1][1]:
-            kept.append((start, end))
-    return kept
+    end = 0
+    for match in _ASSIGNS.finditer(text):
+        start = match.end()
+        if start > end:  # else it is inside the value before, and ends with it
+            end = _VALUE.match(text, start).end()
+        near = max(0, match.start() - 24)
+        near = max(near, text.rfind("&", near, match.start()) + 1)
+        if end - start >= 8 and _SPEAKING.search(text, near, match.start()):
+            spans.append((start, end))
+    return sorted(set(spans), key=lambda s: (s[0], -s[1]))
 
 
 def _transitions(value: str) -> list[str]:
@@ -103,13 +106,13 @@ class SecretFilter:
         ]
 
     def judge(self, texts: list[str], paths: list[str]) -> list[list[tuple[int, int, float]]]:
-        """For every text, the start, end and probability of its candidates that are secrets."""
+        """For every text, the start, end and probability of its candidates that are secrets, without overlaps."""
         spans = [(i, *span) for i, text in enumerate(texts) for span in candidates(text)]
         found: list[list[tuple[int, int, float]]] = [[] for _ in texts]
         if spans:
             rows = np.array([self.features(texts[i], start, end, paths[i]) for i, start, end in spans])
             for (i, start, end), probability in zip(spans, self._forest.predict(rows)):
-                if probability >= SECRET:
+                if probability >= SECRET and (not found[i] or start >= found[i][-1][1]):
                     found[i].append((start, end, float(probability)))
         return found
 
