@@ -23,7 +23,12 @@ from fleetlens.sources.readings import read_table
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|title|textarea|select|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    # Without an end of their own, only the tags of these are left out.
+    r"|<svg\b[^>]*(?<!/)>(?:(?!<(?:p|div|h[1-6]|ul|ol|table|section|article)\b).)*?</svg\s*>"
+    r"|<select\b[^>]*>(?:(?!<select\b).)*?</select\s*>"
+    r"|<noscript\b[^>]*>(?:(?!<noscript\b).)*?</noscript\s*>"
+    r"|<template\b[^>]*>(?:(?!<template\b).)*?</template\s*>"
     r"""|<(/?)([a-z][a-z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
     r"|</?[a-z][^>]*>|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
