@@ -292,6 +292,12 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, that with the smallest id, with its columns unchanged."""
+    """One document of each near-duplicate group, that with the smallest id, with its columns unchanged.
+
+    Of rows that repeat both the doc_id and the text, one stays.
+    """
     groups = near_duplicates(documents.select("doc_id", "text"))
-    return documents.join(groups.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+    left = documents.join(groups.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+    repeated = groups.filter("kept").groupBy("doc_id").count().filter("count > 1").select("doc_id").checkpoint()
+    again = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, "doc_id", "left_anti").select(*documents.columns).union(again.select(*documents.columns))
