@@ -27,29 +27,24 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-_OBJECT_PROBE = T.MapType(T.StringType(), T.StringType())
-
 _OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
-def _only_object(value: Column, schema: T.DataType) -> Column:
-    """The value parsed as exactly one JSON object, else NULL.
+def parse_message(value: Column) -> Column:
+    """The value parsed as exactly one JSON object, else NULL; fields of the wrong JSON type come out NULL.
 
     The parser stops after the first complete value. Read as the elements of
     an array, anything that follows an object is seen as well.
     """
-    elements = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema), _OPTIONS)
-    return F.when((F.size(elements) == 1) & value.rlike(r"(?s)^\s*\{.*\}\s*$"), elements[0])
-
-
-def parse_message(value: Column) -> Column:
-    """Parse a JSON value into a struct; fields of the wrong JSON type come out NULL."""
-    return _only_object(value, MESSAGE_SCHEMA)
+    elements = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(MESSAGE_SCHEMA), _OPTIONS)
+    # The condition picks the element instead of guarding the parse: Spark shares a parse between columns only
+    # where every row needs it.
+    return F.get(elements, F.when((F.size(elements) == 1) & value.rlike(r"(?s)^\s*\{.*\}\s*$"), 0))
 
 
 def is_json_object(value: Column) -> Column:
     """True when the value is one JSON object (NaN tokens allowed) and nothing else, else false."""
-    return _only_object(value, _OBJECT_PROBE).isNotNull()
+    return parse_message(value).isNotNull()
 
 
 def _text_field(v: Column) -> Column:

@@ -86,6 +86,18 @@ def file_messages(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.load(path)
 
 
+_PARSED = "_parsed"
+
+
+def _parsed(messages: DataFrame, *keep: str) -> DataFrame:
+    """The kept message columns and each value parsed once, NULL where it is not one JSON object.
+
+    Filters on a generated column stay above it. On a plain column they would
+    be moved to the scan, each with its own copy of the parse.
+    """
+    return messages.select(*keep, F.explode(F.array(J.parse_message(F.col("value")))).alias(_PARSED))
+
+
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Decode each message's JSON value into the nine typed reading fields.
 
@@ -93,14 +105,13 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     carry along. A field of the wrong JSON type is NULL on its own; a value
     that is not a JSON object is NULL in all nine fields.
     """
-    parsed = J.parse_message(F.col("value"))
-    return messages.select(*keep, *J.decoded_fields(parsed))
+    return _parsed(messages, *keep).select(*keep, *J.decoded_fields(F.col(_PARSED)))
 
 
 def message_timestamps(messages: DataFrame) -> DataFrame:
     """For messages whose value is an object with a text ``timestamp``: that text and its parse."""
-    parsed = J.parse_message(F.col("value"))
-    with_text = messages.select("partition", "offset", J.timestamp_text(parsed).alias("ts_text"))
+    parsed = _parsed(messages, "partition", "offset")
+    with_text = parsed.select("partition", "offset", J.timestamp_text(F.col(_PARSED)).alias("ts_text"))
     with_text = with_text.where(F.col("ts_text").isNotNull())
     return with_text.select(
         "partition", "offset", "ts_text", J.parse_timestamp_text(F.col("ts_text")).alias("timestamp")
@@ -120,9 +131,9 @@ def reject_reason_of_decoded(is_object) -> F.Column:
 
 def message_rejects(messages: DataFrame) -> DataFrame:
     """Messages that yield no valid reading, with the first reason that applies."""
-    parsed = J.parse_message(F.col("value"))
-    decoded = messages.select("partition", "offset", "value", *J.decoded_fields(parsed))
-    flagged = decoded.withColumn("reason", reject_reason_of_decoded(J.is_json_object(F.col("value"))))
+    parsed = _parsed(messages, "partition", "offset", "value")
+    decoded = parsed.select("*", *J.decoded_fields(F.col(_PARSED)))
+    flagged = decoded.withColumn("reason", reject_reason_of_decoded(F.col(_PARSED).isNotNull()))
     return flagged.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
 
 
