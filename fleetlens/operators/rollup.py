@@ -23,9 +23,9 @@ shuffle. No task ever holds one vehicle's whole history.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import haversine_km
@@ -54,18 +54,22 @@ def block_partials(
     order: Sequence[str] = DEFAULT_ORDER,
     block: str = DEFAULT_BLOCK,
     extra: dict[str, Column] | None = None,
+    ordered: dict[str, Callable[[WindowSpec], Column]] | None = None,
 ) -> DataFrame:
     """Additive partial measures per vehicle and block, with the hops inside the block.
 
     Also carries the block's first and last readings (structs sorted in track
     order) so the hop across each block edge can be added afterwards.
-    ``extra`` adds named aggregates over the block's readings.
+    ``extra`` adds named aggregates over the block's readings. It may use the
+    columns that ``ordered`` computes for each reading from the block's
+    readings in track order.
     """
     order = list(order)
     w = Window.partitionBy("vehicle_id", BLOCK).orderBy(*order)
     lagged = F.lag(F.struct(*[F.col(c).alias(f"v_{c}") for c in ("latitude", "longitude", "steering_angle")])).over(w)
     prev = F.col("_prev")
     blocked = valid.withColumn(BLOCK, time_bucket(F.col("timestamp"), block)).withColumn("_prev", lagged)
+    blocked = blocked.withColumns({name: column(w) for name, column in (ordered or {}).items()})
     rows = blocked.select(
         "vehicle_id",
         BLOCK,
@@ -79,6 +83,7 @@ def block_partials(
         "radar_distance",
         hop_km(prev, F.col("latitude"), F.col("longitude")).alias("_hop"),
         lane_change(steering_change(prev, F.col("steering_angle")), F.col("speed_kmh")).alias("_lane"),
+        *(ordered or {}),
     )
     first_key = F.struct(
         *[F.col(c) for c in order],
@@ -113,7 +118,8 @@ def block_partials(
 def patch_block_edges(partials: DataFrame, keep_carry: bool = False) -> DataFrame:
     """Add the hop and lane change from each block's predecessor into its first reading.
 
-    With ``keep_carry`` the predecessor's last reading stays as ``_carry``.
+    With ``keep_carry`` the predecessor's last reading stays as ``_carry``,
+    and what it adds as ``_edge_km`` and ``_edge_lane``.
     """
     w = Window.partitionBy("vehicle_id").orderBy(BLOCK)
     carry = F.lag("last").over(w)
@@ -128,9 +134,11 @@ def patch_block_edges(partials: DataFrame, keep_carry: bool = False) -> DataFram
         {
             "distance": F.col("distance_in") + edge_hop,
             "lanes": F.col("lanes_in") + edge_lane,
+            "_edge_km": edge_hop,
+            "_edge_lane": edge_lane,
         }
     )
-    return with_carry if keep_carry else with_carry.drop("_carry")
+    return with_carry if keep_carry else with_carry.drop("_carry", "_edge_km", "_edge_lane")
 
 
 def measures(sums: dict[str, Column]) -> list[Column]:

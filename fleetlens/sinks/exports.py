@@ -14,10 +14,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlens.functions.time import utc_date
 from fleetlens.schema import HOURLY_COLUMNS, HOURLY_SCHEMA
 
 EXPORT_NAME = "processed.parquet"
@@ -47,13 +48,6 @@ def read_run_date_exports(spark: SparkSession, root: str) -> DataFrame:
     return df.select(F.to_date(folder).alias("run_date"), *HOURLY_COLUMNS)
 
 
-def utc_date(ts: Column) -> Column:
-    """Calendar date of a timestamp in UTC, whatever the session zone."""
-    micros = F.unix_micros(ts)
-    day = F.lit(86_400_000_000)
-    return F.date_from_unix_date(((micros - F.pmod(micros, day)) / day).cast("int"))
-
-
 EVENT_DATE_SCHEMA = T.StructType(HOURLY_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
 
 

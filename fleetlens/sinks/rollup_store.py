@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.time import utc_date
 from fleetlens.schema import HOURLY_COLUMNS, HOURLY_SCHEMA, ROLLUP_TABLE
 
 ROLLUP_KEY = ("vehicle_id", "hour")
@@ -119,8 +120,6 @@ class ParquetRollupStore(RollupStore):
     def _writer(self, rows: DataFrame, mode: str):
         if not self.by_event_date:
             return rows.select(*HOURLY_COLUMNS).write.mode(mode)
-        from fleetlens.sinks.exports import utc_date
-
         dated = rows.select(*HOURLY_COLUMNS).withColumn("event_date", utc_date(F.col("hour")))
         return dated.hint("rebalance", "event_date").write.mode(mode).partitionBy("event_date")
 
@@ -171,8 +170,6 @@ def upsert_rollup(store: RollupStore, rollup: DataFrame) -> DataFrame:
     checkpoint_root(spark)
     rollup = rollup.select(*HOURLY_COLUMNS).checkpoint()  # read several times below
     if isinstance(store, ParquetRollupStore) and store.by_event_date:
-        from fleetlens.sinks.exports import utc_date
-
         dates = rollup.select(utc_date(F.col("hour")).alias("event_date")).distinct()
         # Only the touched dates are read (the semi join prunes partitions) and rewritten.
         touched = store.read_partitioned(spark).join(dates, "event_date", "left_semi").select(*HOURLY_COLUMNS)
