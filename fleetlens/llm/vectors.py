@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 SAMPLE = 20_000
 
 
+def finite(vector: Column) -> Column:
+    """Whether a vector is not null and has only finite components."""
+    v = vector.cast("array<double>")
+    return F.coalesce(F.forall(v, lambda x: F.coalesce((F.abs(x) < float("inf")) & ~F.isnan(x), F.lit(False))), F.lit(False))
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector can be compared: not null or zero, and all components finite."""
-    v = vector.cast("array<double>")
-    finite = F.forall(v, lambda x: F.coalesce((F.abs(x) < float("inf")) & ~F.isnan(x), F.lit(False)))
-    return F.coalesce(finite & F.exists(v, lambda x: x != 0), F.lit(False))
+    return finite(vector) & F.coalesce(F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
 def sample_of(vectors: DataFrame, key: str, limit: int = SAMPLE) -> pd.DataFrame:
