@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.time import time_bucket
-from fleetlens.operators.pairing import BLOCK, DEFAULT_BLOCK, DEFAULT_ORDER
-from fleetlens.operators.rollup import ADDITIVE, block_partials, measures, patch_block_edges
+from fleetlens.operators.pairing import DEFAULT_BLOCK, DEFAULT_ORDER
+from fleetlens.operators.refresh import altered_rollup
 from fleetlens.schema import HOURLY_COLUMNS
 
 
@@ -34,24 +33,7 @@ def refreshed_rows(
 ) -> DataFrame:
     """Hourly rollup rows (over all readings) of every key that readings with seq > ``cutoff`` change.
 
-    A new reading changes its own hour and the hour of the reading right
-    after it in the vehicle's order, whose hop and lane change now start from
-    it. That next reading is in the same block unless the new reading is its
-    block's last, in which case it opens the vehicle's next block. So a block
-    is touched when it holds a new reading or its predecessor's last reading
-    is new, and both facts come from the rollup's own block table: the job
-    shuffles the readings once, as the rollup does. Putting these rows in
-    place of their keys in a rollup built from readings with seq <= cutoff
-    gives the rollup of all readings.
+    Putting these rows in place of their keys in a rollup built from readings
+    with seq <= cutoff gives the rollup of all readings.
     """
-    if "seq" not in order:
-        raise ValueError("the refresh cutoff is a seq value, so seq must be among the order columns")
-    partials = block_partials(valid, order, block, extra={"_max_seq": F.max("seq")})
-    blocks = patch_block_edges(partials, keep_carry=True)
-    touched = (F.col("_max_seq") > cutoff) | F.coalesce(F.col("_carry")["seq"] > cutoff, F.lit(False))
-    blocks = blocks.withColumn("_touched", touched.cast("int"))
-    hours = blocks.groupBy("vehicle_id", time_bucket(F.col(BLOCK), "hour").alias("hour")).agg(
-        *[F.sum(c).alias(c) for c in ADDITIVE], F.max("_touched").alias("_touched")
-    )
-    hours = hours.where(F.col("_touched") == 1)
-    return hours.select("vehicle_id", "hour", *measures({c: F.col(c) for c in ADDITIVE}))
+    return altered_rollup(valid, F.col("seq") > cutoff, "hour", order, block)

@@ -251,3 +251,27 @@ KEPT_TUMBLING_WINDOWS_SQL = f"""
 SELECT vehicle_id, "window", avg_speed_kmh, avg_steering_angle, autopilot_usage, camera_events, avg_radar_distance
 FROM ({KEPT_MINUTE_ROLLUP_SQL})
 """
+
+# Late readings and the one right after each of them change the minutes that they are in.
+STREAM_REPAIR_SQL = f"""
+WITH valid AS (
+  SELECT * FROM ({MESSAGE_DECODE_SQL})
+  WHERE vehicle_id IS NOT NULL AND "timestamp" IS NOT NULL
+    AND speed_kmh BETWEEN 0 AND 200 AND steering_angle BETWEEN -45 AND 45
+), marked AS (
+  SELECT v.vehicle_id, date_trunc('minute', v."timestamp" AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS "window",
+         l."offset" IS NOT NULL AS late,
+         lag(l."offset" IS NOT NULL) OVER (PARTITION BY v.vehicle_id ORDER BY v."timestamp", v.partition, v."offset") AS after_late
+  FROM valid v LEFT JOIN ({LATE_READINGS_SQL}) l ON l.partition = v.partition AND l."offset" = v."offset"
+), keys AS (SELECT DISTINCT vehicle_id, "window" FROM marked WHERE late OR after_late)
+SELECT r.* FROM ({MESSAGE_BACKFILL_ROLLUP_SQL}) r JOIN keys USING (vehicle_id, "window")
+"""
+
+FLEET_LIVE_STATUS_SQL = f"""
+SELECT d.vehicle_id, d."timestamp", latitude, longitude, speed_kmh, steering_angle, camera_detections, radar_distance,
+       autopilot_mode, m.broker_ts
+FROM ({MESSAGE_DECODE_SQL}) d JOIN messages m USING (partition, "offset")
+WHERE d.vehicle_id IS NOT NULL AND d."timestamp" IS NOT NULL
+  AND speed_kmh BETWEEN 0 AND 200 AND steering_angle BETWEEN -45 AND 45
+QUALIFY row_number() OVER (PARTITION BY d.vehicle_id ORDER BY d."timestamp" DESC, partition DESC, "offset" DESC) = 1
+"""

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.time import parse_timestamp_text
+from fleetlens.operators.clean import REJECT_REASONS, reject_reason
 from fleetlens.schema import DOUBLE_FIELDS, INTEGER_FIELDS, READING_FIELDS
 
 # Spellings of a missing value in the exports.
@@ -63,11 +64,12 @@ def _unquoted(field: Column) -> Column:
     return F.when(F.rtrim(F.ltrim(field)).rlike(r'^".*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def read_export_lines(spark: SparkSession, root: str, file_glob: str = "*.csv") -> DataFrame:
+def read_export_lines(spark: SparkSession, root: str, file_glob: str = "*.csv", strict: bool = True) -> DataFrame:
     """All lines of the export files under ``root``: ``file_name`` (relative path), ``line_no``, ``text``, ``names``.
 
     ``root`` is a folder, a single file or a path with wildcards; ``names``
-    are the column names in the file's header.
+    are the column names in the file's header. Unless ``strict``, a file
+    without a proper header is read too, with what its first line names.
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
@@ -94,7 +96,7 @@ def read_export_lines(spark: SparkSession, root: str, file_glob: str = "*.csv")
         "_block",
         "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-        F.when(unnamed, F.raise_error(message)).otherwise(names).alias("names"),
+        (F.when(unnamed, F.raise_error(message)).otherwise(names) if strict else names).alias("names"),
     )
     numbered = raw.join(splits, ["_path", "_block"])
     return numbered.select(
@@ -112,9 +114,11 @@ def _field(fields: Column, names: Column, name: str) -> Column:
     return F.when(~unquoted.isin(*MISSING_TOKENS), unquoted)
 
 
-def _typed(name: str, text: Column) -> Column:
+def _typed(name: str, text: Column, strict: bool) -> Column:
     if name == "timestamp":
         parsed = parse_timestamp_text(text)
+        if not strict:
+            return parsed
         bad = text.isNotNull() & parsed.isNull()
         message = F.concat(F.lit("unparsable timestamp in CSV export: "), F.coalesce(text, F.lit("")))
         return F.when(bad, F.raise_error(message)).otherwise(parsed)
@@ -131,11 +135,44 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     Columns: ``file_name``, ``line_no`` and the nine reading fields, NULL
     where missing. Nothing is checked for range here.
     """
-    data = lines.where(F.col("line_no") > 1)
+    return lines.where(F.col("line_no") > 1).select("file_name", "line_no", *_reading_fields())
+
+
+def _reading_fields(strict: bool = True) -> list[Column]:
     fields, names = _split_fields(F.col("text")), F.col("names")
-    return data.select("file_name", "line_no", *[_typed(f, _field(fields, names, f)).alias(f) for f in READING_FIELDS])
+    return [_typed(f, _field(fields, names, f), strict).alias(f) for f in READING_FIELDS]
 
 
 def read_csv_exports(spark: SparkSession, root: str, file_glob: str = "*.csv") -> DataFrame:
     """Read every export file under ``root`` into typed readings (see :func:`parse_export_lines`)."""
     return parse_export_lines(read_export_lines(spark, root, file_glob))
+
+
+def export_quality(lines: DataFrame) -> DataFrame:
+    """Per export file, before it is loaded: how many of its data lines are valid, repeated or rejected, and why.
+
+    ``lines`` come from :func:`read_export_lines` with ``strict=False``, so
+    that no file fails the check; a field that is absent or cannot be read
+    counts as missing. Each invalid line counts once, under the first rule it
+    breaks. Repeated lines are those equal to an earlier one of their file.
+
+    Equal lines are counted before they are parsed, by file and text, so a
+    large file is spread over tasks.
+    """
+    is_data = (F.col("line_no") > 1).alias("_data")
+    distinct = lines.groupBy("file_name", "names", "text", is_data).agg(F.count(F.lit(1)).alias("_n"))
+    # The header stays in with no weight, as it may be its file's only line.
+    parsed = distinct.select("file_name", "_n", "_data", *_reading_fields(strict=False)).withColumn("_reason", reject_reason())
+    data = F.col("_data")
+
+    def lines_where(condition: Column) -> Column:
+        return F.sum(F.when(data & condition, F.col("_n")).otherwise(0))
+
+    return parsed.groupBy("file_name").agg(
+        lines_where(F.lit(True)).alias("data_lines"),
+        lines_where(F.col("_reason").isNull()).alias("valid_lines"),
+        *[lines_where(F.col("_reason") == reason).alias(reason) for reason in REJECT_REASONS],
+        F.sum(F.when(data, F.col("_n") - 1).otherwise(0)).alias("repeated_lines"),
+        F.min(F.when(data, F.col("timestamp"))).alias("first_timestamp"),
+        F.max(F.when(data, F.col("timestamp"))).alias("last_timestamp"),
+    )

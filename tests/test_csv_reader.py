@@ -105,3 +105,21 @@ def test_retried_run_appends_once(spark, tmp_path, monkeypatch):
     batch_job.run_with_retry(lambda: batch_job.run_batch_etl(spark, str(tmp_path / "exports"), store, parquet_root=str(tmp_path)))
     assert len(calls) == 2
     assert store.read(spark).count() == 1
+
+
+def test_quality_check_reads_what_a_load_would_refuse(spark, tmp_path):
+    from fleetlens.sources.csv_exports import export_quality, read_export_lines
+
+    # Made-up export files: unreadable fields and repeated lines, no header at all, and only a header.
+    good = "2025-03-08 02:10:06,AV1,1,2,50,4,5,6,1\n"
+    (tmp_path / "mixed.csv").write_text(
+        HEADER + "\n" + good * 3 + "junk,AV1,1,2,50,4,5,6,1\n2025-03-08 02:10:09,,1,2,50,4,5,6,1\n"
+        "2025-03-08 02:10:08,AV1,1,2,fast,4,5,6,1\n2025-03-08 02:10:07,AV1,1,2,50,46,5,6,1\n2025-03-08 02:10:07\n"
+    )
+    (tmp_path / "bare.csv").write_text(good * 2)
+    (tmp_path / "empty.csv").write_text(HEADER + "\n")
+    found = {r.file_name: r for r in export_quality(read_export_lines(spark, str(tmp_path), strict=False)).collect()}
+    counts = {name: tuple(row)[1:8] for name, row in found.items()}
+    assert counts == {"mixed.csv": (8, 3, 2, 1, 1, 1, 2), "bare.csv": (1, 0, 1, 0, 0, 0, 0), "empty.csv": (0,) * 7}
+    assert [found["mixed.csv"][c].second for c in ("first_timestamp", "last_timestamp")] == [6, 9]
+    assert found["bare.csv"].first_timestamp is None
