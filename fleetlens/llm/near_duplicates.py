@@ -1,17 +1,17 @@
 """Group documents that share most of their five-word shingles.
 
 Documents with equal shingle sets are merged first. The others get a MinHash
-signature, which is sorted in several orders of its values (an LSH forest). In
-every order, a document's neighbours are those with the longest common prefix:
-in crowded regions that prefix is long, in sparse ones short, so the depth
-adapts by itself. Neighbours become candidates, and a candidate pair is linked
-only if the full shingle sets are similar enough.
-
-Many separately edited copies of one text can each be similar to that text but
-not to each other, and then they seldom stand next to it. Where more documents
-share a prefix than neighbours reach, those still apart are therefore compared
-with the text most typical of them, and what even that leaves apart is compared
-pair by pair.
+signature, which is sorted in several orders of its values (an LSH forest).
+Documents that share a prefix in an order form a region. Within it, those with
+the longest common prefix are compared first, on their full shingle sets: in
+crowded regions that prefix is long, in sparse ones short, so the depth adapts
+by itself. What neighbours leave apart is compared with the rest of the region,
+as separately edited copies can each be similar to their original and yet stand
+far from it.
+
+Regions are compared inside tasks, which return only the links that connect
+groups, never all similar pairs. Large regions are cut into blocks. Documents
+that are still outside a region's main group then visit its other blocks.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,19 +34,11 @@ from fleetlens.sources.readings import read_table
 #: Values in a signature, orders in which it is sorted, and values compared in each.
 VALUES, ORDERS, DEPTH = 96, 16, 12
 
-#: Values that neighbours must share at least.
+#: Values that documents of a region share at least.
 LEAST_DEPTH = 3
 
-#: Neighbours before each document that are candidates. They are compared in steps outwards, up to each of these
-#: distances; a pair that nearer neighbours have already connected needs no comparison.
-STEPS = (2, 6, 12)
-NEIGHBOURS = STEPS[-1]
-
-#: Documents of a crowded region that are compared with as many others in one step.
-BLOCK = 1_000
-
-#: Candidates whose signatures agree in so much less than the wanted share are dropped: over four standard errors.
-DOUBT = 0.16
+#: Documents of a region, and shingles of them together, that one task compares.
+BLOCK_ROWS, BLOCK_SHINGLES = 1_000, 1_000_000
 
 _draw = np.random.default_rng(7)
 _SHIFT, _FACTOR = (_draw.integers(0, 1 << 63, (VALUES, 1), "u8") * np.uint64(2) + np.uint64(1) for _ in range(2))
@@ -80,10 +72,10 @@ def _sketch(spark: SparkSession, text: Column) -> Column:
 def _shingle_set(spark: SparkSession, text: Column) -> Column:
     shared = spark.sparkContext.broadcast(WordHashes())
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("binary")
     def collected(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield texts.map(lambda text: shared.value.shingles(text).view("i8"))
+            yield texts.map(lambda text: shared.value.shingles(text).tobytes())
 
     return collected(text)
 
@@ -96,155 +88,112 @@ def _sorted_orders(signatures: pd.Series) -> pd.Series:
     return pd.Series([[key[i].tobytes() for key in keys] for i in range(len(values))], dtype="O")
 
 
-def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of neighbours in one sorted partition, with their distance as ``order``, and its first and last rows without ``b``."""
-    edge = None
-    for rows in batches:
-        if not len(rows):
-            continue
-        before = rows.head(NEIGHBOURS).assign(b=None) if edge is None else None
-        rows = rows if edge is None else pd.concat([edge, rows], ignore_index=True)
-        fresh = 0 if edge is None else len(edge)
-        keys = np.frombuffer(b"".join(rows["key"]), ">u2").reshape(-1, DEPTH)[:, :LEAST_DEPTH]
-        order, ids = rows["order"].to_numpy(), rows["a"].to_numpy()
-        for gap in range(1, NEIGHBOURS + 1):
-            near = (order[gap:] == order[:-gap]) & (keys[gap:] == keys[:-gap]).all(1)
-            near &= np.arange(gap, len(rows)) >= fresh
-            at = np.flatnonzero(near)
-            yield pd.DataFrame({"order": gap, "key": b"", "a": ids[at], "b": ids[at + gap]})
-        if before is not None:
-            yield before
-        edge = rows.tail(NEIGHBOURS)
-    if edge is not None:
-        yield edge.assign(b=None)
-
-
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of documents that are neighbours in any order of their signatures, and how near they come.
-
-    Sorting spreads all orders evenly over the partitions, however many
-    documents are alike; neighbours on both sides of a partition's border are
-    found from the few rows at the borders.
-    """
-    keys = sketches.select(F.col("doc_id").alias("a"), F.posexplode(_sorted_orders("signature")).alias("order", "key"))
-    partitions = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = keys.select("order", "key", "a").repartitionByRange(partitions, "order", "key", "a").sortWithinPartitions("order", "key", "a")
-    found = ordered.mapInPandas(_neighbours, "order int, key binary, a long, b long").checkpoint()
-    borders = found.filter("b IS NULL").select("order", "key", "a").distinct()
-    before = Window.partitionBy("order").orderBy("key", "a").rowsBetween(-NEIGHBOURS, -1)
-    across = borders.withColumn("before", F.reverse(F.collect_list(F.struct("a", "key")).over(before)))
-    across = across.select("a", "key", F.posexplode("before").alias("gap", "n"))
-    prefix = 2 * LEAST_DEPTH
-    across = across.filter(F.substring("key", 1, prefix) == F.substring("n.key", 1, prefix)).select("a", "n.a", F.col("gap") + 1)
-    pairs = found.filter("b IS NOT NULL").select("a", "b", F.col("order").alias("gap")).union(across)
-    return pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.min("gap").alias("gap"))
-
-
-@F.pandas_udf(T.DoubleType())
-def _agreement(left: pd.Series, right: pd.Series) -> pd.Series:
-    a, b = (np.frombuffer(b"".join(side), "<u2").reshape(-1, VALUES) for side in (left, right))
-    return pd.Series((a == b).mean(1))
-
-
-def _linked(pairs: DataFrame, sets: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """The candidate pairs whose full shingle sets are similar enough."""
-    left, right = (sets.select(F.col("doc_id").alias(i), F.col("signature").alias("s" + i), F.col("n_shingles").alias("n" + i)) for i in "ab")
-    likely = (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .filter(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-        .filter(_agreement("sa", "sb") >= percent / 100 - DOUBT)
-        .select("a", "b", "na", "nb")
-        .checkpoint()
-    )
-    named = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
+def _regions(sets: DataFrame) -> DataFrame:
+    """``region``, ``blocks``, ``block``, ``key`` and ``doc_id`` of documents that share a prefix with others, in each order."""
+    keys = sets.select("doc_id", "n_shingles", F.posexplode(_sorted_orders("signature")).alias("order", "key"))
+    keys = keys.withColumn("region", F.xxhash64("order", F.substring("key", 1, 2 * LEAST_DEPTH)))
+    parts = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    shared = keys.groupBy("region").agg(F.count("*").alias("n"), F.ceil(parts).cast("int").alias("blocks")).filter("n > 1")
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block")
+    return keys.join(shared, "region").select("region", "blocks", block, "key", "doc_id", "n_shingles")
+
+
+class _Region:
+    """Documents of one block of a region, sorted by key, with the groups they are known to be in."""
+
+    def __init__(self, rows: pd.DataFrame, percent: int):
+        rows = rows.sort_values(["key", "doc_id"])
+        self.ids, self.percent = rows["doc_id"].to_numpy(), percent
+        self.sets = [np.frombuffer(s, "u8") for s in rows["shingles"]]
+        self.sizes = np.array([len(s) for s in self.sets])
+        self.group = np.unique(rows["component"], return_inverse=True)[1]
+        self.guest = rows["guest"].to_numpy(bool)
+        self.main = np.bincount(self.group).argmax()
+        self.links: list[tuple[int, int]] = []
+
+    def _similar(self, shared, a, b):
+        return 100 * shared >= self.percent * (self.sizes[a] + self.sizes[b] - shared)
+
+    def _link(self, a: int, b: int) -> None:
+        self.links.append((self.ids[a], self.ids[b]))
+        kept, gone = self.group[a], self.group[b]
+        if gone == self.main:
+            kept, gone = gone, kept
+        self.group[self.group == gone] = kept
+
+    def connect(self) -> list[tuple[int, int]]:
+        """Links that connect everything similar enough, unless connected already; of guests, only those with others."""
+        if not self.guest.any():
+            for a in range(len(self.ids) - 1):
+                if self.group[a] != self.group[a + 1]:
+                    shared = len(np.intersect1d(self.sets[a], self.sets[a + 1], assume_unique=True))
+                    if self._similar(shared, a, a + 1):
+                        self._link(a, a + 1)
+            self.main = np.bincount(self.group).argmax()
+        compared = np.flatnonzero(self.guest) if self.guest.any() else np.arange(len(self.ids))
+        if len(self.ids) > 2 or self.guest.any():
+            self._compare(compared)
+        return self.links
+
+    def _compare(self, compared: np.ndarray) -> None:
+        """Compare documents outside the main group with all but guests, through an index of their shingles."""
+        hosts = np.flatnonzero(~self.guest)
+        if not len(hosts) or (self.group == self.main).all():
+            return
+        shingles, owner = np.concatenate([self.sets[h] for h in hosts]), np.repeat(np.arange(len(hosts)), self.sizes[hosts])
+        order = np.argsort(shingles)
+        shingles, owner = shingles[order], owner[order]
+        for a in compared:
+            if self.group[a] == self.main:
+                continue  # the others are compared with it
+            first, last = (np.searchsorted(shingles, self.sets[a], side) for side in ("left", "right"))
+            found = last - first
+            places = np.repeat(first - np.cumsum(found) + found, found) + np.arange(found.sum())
+            shared = np.bincount(owner[places], minlength=len(hosts))
+            for b in hosts[self._similar(shared, a, hosts) & (self.group[hosts] != self.group[a])]:
+                if self.group[a] != self.group[b]:
+                    self._link(a, b)
+
+
+def _region_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` found in the blocks of regions; small regions share a task."""
+    load = rows.agg(F.sum("n_shingles")).first()[0] or 1
+    alone, shared = F.xxhash64("region", "block"), F.pmod("region", F.lit(-(-load // BLOCK_SHINGLES)))
+    tasks = rows.withColumn("task", F.when(F.col("blocks") > 1, alone).otherwise(shared))
+
+    def connected(task: pd.DataFrame) -> pd.DataFrame:
+        links = [link for _, region in task.groupby(["region", "block"]) for link in _Region(region, percent).connect()]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="i8")
+
+    full = tasks.join(sets, "doc_id").select("task", "region", "block", "key", "doc_id", "component", "guest", "shingles")
+    return full.groupBy("task").applyInPandas(connected, "a long, b long")
+
+
+def _groups(sets: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` of all documents that are similar enough to others; ``sets`` has one of each shingle set."""
+    members = _regions(sets).checkpoint()
+    named = members.select("doc_id").distinct()
     compared = BlockedBloomFilter(named, F.col("doc_id"))
     full = rows.filter(compared.may_hold(F.col("doc_id"))).join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     full = full.select("doc_id", _shingle_set(rows.sparkSession, F.col("text")).alias("shingles")).checkpoint()
-    return (
-        likely.join(full.select(F.col("doc_id").alias("a"), "shingles"), "a")
-        .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other")), "b")
-        .withColumn("shared", F.size(F.array_intersect("shingles", "other")))
-        .filter(100 * F.col("shared") >= percent * (F.col("na") + F.col("nb") - F.col("shared")))
-        .select("a", "b")
-    )
-
-
-def _crowded(sketches: DataFrame) -> DataFrame:
-    """``region``, ``doc_id`` and ``typical`` for documents sharing a prefix with more others than neighbours reach.
-
-    An original's edited copies keep most of its values, so whole keys equal to
-    its own are the most common: ``typical`` adds up how many documents share
-    each of a document's keys, and is largest for the original.
-    """
-    keys = sketches.select("doc_id", F.posexplode(_sorted_orders("signature")).alias("order", "key"))
-    keys = keys.select("doc_id", F.xxhash64("order", F.substring("key", 1, 2 * LEAST_DEPTH)).alias("region"), F.xxhash64("order", "key").alias("whole"))
-    full = keys.groupBy("region").count().filter(F.col("count") > NEIGHBOURS + 1).select("region")
-    members = keys.join(full, "region").checkpoint()
-    shared = members.groupBy("whole").agg(F.count("*").alias("n"))
-    typical = members.join(shared, "whole").groupBy("doc_id").agg(F.sum("n").alias("typical"))
-    return members.select("region", "doc_id").join(typical, "doc_id").checkpoint()
-
-
-def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members, with their ``component``, of regions that hold several components."""
-    known = roots.select(F.col("node").alias("doc_id"), F.col("component").alias("root"))
-    members = members.drop("component").join(known, "doc_id", "left").withColumn("component", F.coalesce("root", "doc_id")).drop("root")
-    split = members.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    return members.join(split.select("region"), "region", "left_semi").checkpoint()
 
+    alone = members.withColumns({"component": F.col("doc_id"), "guest": F.lit(False)})
+    links = _region_links(alone, full, percent).checkpoint()
+    roots = connected_components(links).checkpoint()
 
-def _pairs_apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs within a region that are in different components and whose signatures agree enough.
-
-    A region is cut into blocks, and every two blocks are compared in a step of their own.
-    """
-    blocks = members.groupBy("region").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    rows = members.join(blocks, "region").join(sets.select("doc_id", "signature"), "doc_id")
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
-
-    def compared(group: pd.DataFrame) -> pd.DataFrame:
-        left, right = (group[group["block"] == group[side].iloc[0]] for side in "ij")
-        if not len(left) or not len(right):
-            return pd.DataFrame({"a": [], "b": []}, dtype="i8")
-        a, b = (np.frombuffer(b"".join(side["signature"]), "<u2").reshape(-1, VALUES) for side in (left, right))
-        agreed = np.zeros((len(a), len(b)), "u1")
-        for value in range(VALUES):
-            agreed += a[:, value, None] == b[None, :, value]
-        near = agreed >= VALUES * (percent / 100 - DOUBT)
-        near &= left["component"].to_numpy()[:, None] != right["component"].to_numpy()
-        at, to = np.nonzero(near)
-        return pd.DataFrame({"a": left["doc_id"].to_numpy()[at], "b": right["doc_id"].to_numpy()[to]})
-
-    pairs = rows.select("region", "i", "j", "block", "doc_id", "component", "signature").groupBy("region", "i", "j").applyInPandas(compared, "a long, b long")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _join_crowded(roots: DataFrame, sets: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """The components after linking whatever is similar enough in crowded regions."""
-
-    def grown(pairs: DataFrame) -> tuple[DataFrame, bool]:
-        links = _linked(pairs, sets, rows, percent).checkpoint()
-        if links.isEmpty():
-            return roots, False
-        return connected_components(roots.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)).checkpoint(), True
-
-    members = _crowded(sets)
-    waiting, more = _apart(members, roots), True
-    while more and not waiting.isEmpty():
-        hubs = waiting.groupBy("region").agg(F.max(F.struct("typical", "doc_id", "component")).alias("hub"))
-        met = waiting.join(hubs, "region").filter("component != hub.component")
-        met = met.select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct()
-        roots, more = grown(met)
-        # What has joined the hub is done; the next hub is typical of the others.
-        joined = roots.select(F.col("node").alias("hub_id"), F.col("component").alias("done"))
-        hubs = hubs.select("region", F.col("hub.doc_id").alias("hub_id")).join(joined, "hub_id", "left")
-        hubs = hubs.select("region", F.coalesce("done", "hub_id").alias("done"))
-        waiting = _apart(_apart(waiting, roots).join(hubs, "region").filter("component != done").drop("done"), roots)
-    left = _apart(members, roots)
-    return roots if left.isEmpty() else grown(_pairs_apart(left, sets, percent))[0]
+    large = members.filter("blocks > 1").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    large = large.withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
+    main = large.groupBy("region", "component").count().groupBy("region").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups")
+    )
+    large = large.join(main.filter("groups > 1"), "region")
+    visits = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))
+    guests = large.filter("component != main").withColumn("block", F.explode(visits)).withColumn("guest", F.lit(True))
+    both = large.withColumn("guest", F.lit(False)).union(guests).checkpoint()
+    if both.isEmpty():
+        return roots
+    more = _region_links(both, full, percent)
+    return connected_components(roots.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)).checkpoint()
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80, text: str = "text") -> DataFrame:
@@ -266,18 +215,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, text: str = "text")
     )
     sets = sets.checkpoint()
 
-    pairs = candidate_pairs(sets.select("doc_id", "signature")).checkpoint()
-    roots = None
-    for nearer, step in zip((0, *STEPS), STEPS):
-        ring = pairs.filter((F.col("gap") > nearer) & (F.col("gap") <= step)).select("a", "b")
-        if roots is None:
-            links = _linked(ring, sets, rows, percent)
-        else:
-            root_a, root_b = (roots.select(F.col("node").alias(i), F.col("component").alias("root_" + i)) for i in "ab")
-            apart = ring.join(root_a, "a", "left").join(root_b, "b", "left").filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
-            links = roots.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_linked(apart.select("a", "b"), sets, rows, percent))
-        roots = connected_components(links).checkpoint()
-    roots = _join_crowded(roots, sets, rows, percent)
+    roots = _groups(sets, rows, percent)
     roots = roots.withColumnRenamed("node", "first")
     classes = sets.select("digest", F.col("doc_id").alias("first")).join(roots, "first", "left")
     classes = classes.select("digest", F.coalesce("component", "first").alias("component"))
