@@ -14,12 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.bpe import Vocabulary
-from fleetlens.llm.hashing import WordHashes
-from fleetlens.llm.token_counts import PrefixCounter
+from fleetlens.llm.bpe import CHUNKS, Remembered, Vocabulary, pieces
 from fleetlens.session import scratch_path
 from fleetlens.sources.readings import read_table
 
@@ -29,28 +28,34 @@ TRAINING_DOCUMENTS = 1_000
 #: Longer labelled documents are not used for fitting, which bounds what the driver holds.
 TRAINING_CHARS = 20_000
 
+#: Buckets that words are hashed to.
 BUCKETS = 1 << 16
 
+#: Chunks of text remembered per Python worker; about 60 MB.
+REMEMBERED = 400_000
+
 #: Shares of tokens by language in the training mix.
 LANGUAGE_WEIGHTS = {"en": 0.5, "fr": 0.2, "de": 0.15, "es": 0.15}
 
 
+def _bucket(chunk: str) -> int:
+    """The bucket of a chunk's word, whatever the case of A-Z; ``BUCKETS`` for a chunk without one."""
+    word = chunk.strip().encode().lower()
+    return xxhash.xxh3_64_intdigest(word) >> 48 if word else BUCKETS
+
+
 class DomainModel:
     """Naive Bayes over hashed words, tempered so that doubtful texts stay doubtful."""
 
     def __init__(self, domains: list[str], texts: list[str], labels: list[str]):
-        self.domains, self.hashes = domains, WordHashes()
-        counts = np.full((BUCKETS, len(domains)), 0.1)
+        self.domains = domains
+        counts = np.full((BUCKETS + 1, len(domains)), 0.1)
         for text, label in zip(texts, labels):
-            np.add.at(counts[:, domains.index(label)], self._buckets(text), 1.0)
-        self.weights = np.log(counts / counts.sum(0))
+            np.add.at(counts[:, domains.index(label)], list(map(_bucket, CHUNKS.findall(text))), 1.0)
+        self.weights = np.log(counts[:BUCKETS] / counts[:BUCKETS].sum(0))
 
-    def _buckets(self, text: str) -> np.ndarray:
-        return (self.hashes.words(text) >> np.uint64(48)).astype("i8")
-
-    def posterior(self, text: str) -> list[float]:
-        """A text's probability for each domain; equal ones without words."""
-        buckets = self._buckets(text)
+    def posterior(self, buckets: np.ndarray) -> list[float]:
+        """The probability of each domain for a text with words in these buckets; equal ones without words."""
         if not len(buckets):
             return [1 / len(self.domains)] * len(self.domains)
         score = self.weights[buckets].sum(0) / math.sqrt(len(buckets))
@@ -58,6 +63,29 @@ class DomainModel:
         return (share / share.sum()).tolist()
 
 
+class _Chunks(Remembered):
+    """The tokens and the bucket of chunks of text, as one number, so that a text needs one lookup for each chunk."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__(REMEMBERED)
+        self.vocabulary = vocabulary
+
+    def find(self, chunk: str) -> int:
+        tokens = sum(len(self.vocabulary.merge(piece.encode())) for piece in pieces(chunk))
+        return tokens * 2 * BUCKETS + _bucket(chunk)
+
+    def __reduce__(self):
+        return _Chunks, (self.vocabulary,)
+
+    def measured(self, text: str) -> tuple[int, np.ndarray]:
+        """A text's tokens, and the buckets of its words."""
+        parts = self.vocabulary.parts(text)
+        chunks = [chunk for part in parts[::2] for chunk in CHUNKS.findall(part)]
+        found = np.fromiter(map(self.__getitem__, chunks), "i8", len(chunks))
+        buckets = found % (2 * BUCKETS)
+        return int((found // (2 * BUCKETS)).sum()) + len(parts) // 2, buckets[buckets < BUCKETS]
+
+
 def fit_domains(documents: DataFrame, domains: list[str], domain: str = "lang", text: str = "text") -> DomainModel:
     """A classifier fitted on a bounded sample of the distinct texts whose ``domain`` column names one of the domains.
 
@@ -78,13 +106,14 @@ def fit_domains(documents: DataFrame, domains: list[str], domain: str = "lang",
 
 def memberships(spark: SparkSession, model: DomainModel, text: Column, vocabulary_path: str | None = None) -> Column:
     """Tokens of a text under a vocabulary and its probabilities by domain, in the model's order."""
-    shared = spark.sparkContext.broadcast((model, PrefixCounter(Vocabulary.load(vocabulary_path))))
+    shared = spark.sparkContext.broadcast((model, _Chunks(Vocabulary.load(vocabulary_path))))
 
     @F.pandas_udf("tokens long, share array<double>")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        fitted, counter = shared.value
+        fitted, chunks = shared.value
         for texts in batches:
-            yield pd.DataFrame([(counter.count(t), fitted.posterior(t)) for t in texts], columns=["tokens", "share"])
+            found = map(chunks.measured, texts)
+            yield pd.DataFrame([(tokens, fitted.posterior(buckets)) for tokens, buckets in found], columns=["tokens", "share"])
 
     return predicted(F.coalesce(text.cast("string"), F.lit("")))
 
