@@ -14,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.bpe import CHUNKS, Remembered, Vocabulary, pieces
+from fleetlens.llm.bpe import CHUNKS, PIECES, Remembered, Vocabulary
 from fleetlens.session import scratch_path
 from fleetlens.sources.readings import read_table
 
@@ -69,10 +70,12 @@ class _Chunks(Remembered):
     def __init__(self, vocabulary: Vocabulary):
         super().__init__(REMEMBERED)
         self.vocabulary = vocabulary
+        merged = sorted(vocabulary.ids.values(), key=lambda i: (vocabulary.rank[i], i))
+        ranks = {vocabulary.tokens[token]: rank for rank, token in enumerate(merged)}
+        self._encoding = tiktoken.Encoding("chunks", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens={})
 
     def find(self, chunk: str) -> int:
-        tokens = sum(len(self.vocabulary.merge(piece.encode())) for piece in pieces(chunk))
-        return tokens * 2 * BUCKETS + _bucket(chunk)
+        return len(self._encoding.encode_ordinary(chunk)) * 2 * BUCKETS + _bucket(chunk)
 
     def __reduce__(self):
         return _Chunks, (self.vocabulary,)
