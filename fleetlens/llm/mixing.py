@@ -32,8 +32,8 @@ TRAINING_CHARS = 20_000
 #: Buckets that words are hashed to.
 BUCKETS = 1 << 16
 
-#: Chunks of text remembered per Python worker; about 60 MB.
-REMEMBERED = 400_000
+#: Chunks of text remembered per Python worker; about 120 MB.
+REMEMBERED = 800_000
 
 #: Shares of tokens by language in the training mix.
 LANGUAGE_WEIGHTS = {"en": 0.5, "fr": 0.2, "de": 0.15, "es": 0.15}
