@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from fleetlens.functions.time import utc_date
 from fleetlens.schema import HOURLY_COLUMNS, HOURLY_SCHEMA, ROLLUP_TABLE
@@ -41,6 +42,20 @@ class RollupStore:
         raise NotImplementedError
 
 
+def utc_wall_clock(rows: DataFrame) -> DataFrame:
+    """Rollup rows with ``hour`` as a UTC time without a zone, whatever the session's zone."""
+    since_epoch = "make_dt_interval(0, 0, 0, cast(unix_micros(hour) / 1000000 AS decimal(18, 6)))"
+    return rows.withColumn("hour", F.expr(f"timestamp_ntz'1970-01-01' + {since_epoch}"))
+
+
+def from_utc_wall_clock(rows: DataFrame) -> DataFrame:
+    """The reverse of :func:`utc_wall_clock`; hours that have a zone stay as they are."""
+    if not isinstance(rows.schema["hour"].dataType, TimestampNTZType):
+        return rows
+    parts = ", ".join(f"extract({unit} FROM hour)" for unit in ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND"))
+    return rows.withColumn("hour", F.expr(f"make_timestamp({parts}, 'UTC')"))
+
+
 @dataclass(frozen=True)
 class JdbcRollupStore(RollupStore):
     """A database table reached through Spark's JDBC data source.
@@ -58,10 +73,7 @@ class JdbcRollupStore(RollupStore):
     create_column_types: str = "vehicle_id VARCHAR(255)"
 
     def _writer(self, rows: DataFrame, mode: str):
-        # Counted from the epoch, so the session's time zone does not matter.
-        utc = F.expr("timestamp_ntz'1970-01-01' + make_dt_interval(0, 0, 0, cast(unix_micros(hour) / 1000000 AS decimal(18, 6)))")
-        out = rows.select(*HOURLY_COLUMNS).withColumn("hour", utc)
-        out = out.coalesce(self.num_partitions)
+        out = utc_wall_clock(rows.select(*HOURLY_COLUMNS)).coalesce(self.num_partitions)
         return (
             out.write.format("jdbc")
             .option("url", self.url)
@@ -72,8 +84,8 @@ class JdbcRollupStore(RollupStore):
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        df = spark.read.format("jdbc").option("url", self.url).option("dbtable", self.table)
-        df = df.options(**self.properties).load()
+        df = spark.read.format("jdbc").option("url", self.url).option("dbtable", self.table).option("preferTimestampNTZ", "true")
+        df = from_utc_wall_clock(df.options(**self.properties).load())
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in HOURLY_SCHEMA.fields])
 
     def append(self, rows: DataFrame) -> None:

@@ -119,3 +119,20 @@ def test_date_partitioned_store_merges_only_touched_dates(spark, odd):
     assert_matches_sql(store.read(spark), ST.ROLLUP_UPSERT_SQL, odd)
     append_rollup(store, rollup.limit(3))
     assert store.read(spark).count() == duckdb_frame(ST.ROLLUP_UPSERT_SQL, odd).shape[0] + 3
+
+
+def test_hours_survive_a_database_without_zones_in_any_session_zone(spark):
+    from fleetlens.sinks.rollup_store import from_utc_wall_clock, utc_wall_clock
+
+    # Made-up hours around the changes to and from summer time in New York.
+    hours = spark.sql("SELECT timestamp_seconds(s) AS hour FROM (SELECT explode(sequence(1741496400, 1741510800, 3600)) AS s "
+                      "UNION ALL SELECT explode(sequence(1762056000, 1762074000, 3600)))")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        stored = utc_wall_clock(hours.selectExpr("hour", "unix_seconds(hour) AS s"))
+        assert dict(stored.dtypes)["hour"] == "timestamp_ntz"
+        assert stored.where("hour(hour) != s div 3600 % 24").count() == 0
+        assert from_utc_wall_clock(stored).where("unix_seconds(hour) = s").count() == hours.count() == 11
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
