@@ -24,6 +24,7 @@ _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 #: No piece crosses from a visible character to white space, so texts may be cut there.
 CHUNKS = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
+BLANKS = re.compile(f"[{_BLANK}]*")
 
 #: Pieces of more bytes are merged with a queue, which pays off only there.
 LONG_PIECE = 200

@@ -10,18 +10,21 @@ from __future__ import annotations
 
 import bisect
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, zip_longest
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.bpe import CHUNKS, Remembered, Vocabulary, pieces
+from fleetlens.llm.bpe import BLANKS, CHUNKS, Remembered, Vocabulary, pieces
 from fleetlens.sources.readings import read_table
 
 #: Chunks of text, and pieces of them, remembered per Python worker; about 200 MB.
 REMEMBERED = 800_000
 
+#: Contractions that are one piece only when they are complete.
+LONG_CONTRACTIONS = frozenset(["'re", "'ve", "'ll"])
+
 
 class PrefixCounter:
     """Token counts of pieces and texts under one vocabulary."""
@@ -29,8 +32,9 @@ class PrefixCounter:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self._merges = {pair: rank for pair, (rank, _) in vocabulary.merges.items()}
-        self._endings = {token: i for token, i in vocabulary.ids.items() if vocabulary.merge(token) == [i]}
-        self._longest = max(map(len, self._endings))
+        tokens = {token: i for token, i in vocabulary.ids.items() if vocabulary.merge(token) == [i]}
+        #: Every ending of a token, with the token's id if the ending is a token itself, else -1.
+        self._endings = {token[i:]: -1 for token in tokens for i in range(len(token))} | tokens
         self.chunks = _ChunkTotals(self)
         self._stays: dict[tuple[int, int], bool] = {}
 
@@ -58,14 +62,16 @@ class PrefixCounter:
     def piece_prefixes(self, piece: bytes) -> list[int]:
         """Token counts of ``piece[:0]``, ``piece[:1]``, ... up to the whole piece."""
         counts, last = [0], [-1]
-        endings, longest, known = self._endings, self._longest, self._stays
+        endings, known = self._endings, self._stays
         if len(known) >= REMEMBERED:
             known.clear()
         for end in range(1, len(piece) + 1):
-            for start in range(max(0, end - longest), end):
-                token = endings.get(piece[start:end])
-                if token is None:
-                    continue
+            start, tokens = end - 1, []
+            while start >= 0 and (token := endings.get(piece[start:end])) is not None:
+                if token >= 0:
+                    tokens.append((start, token))
+                start -= 1
+            for start, token in reversed(tokens):
                 if start == 0:
                     break
                 pair = last[start], token
@@ -78,6 +84,35 @@ class PrefixCounter:
             last.append(token)
         return counts
 
+    def _characters(self, piece: str) -> list[int]:
+        """Token counts of a piece cut after each of its characters."""
+        counts = self.piece_prefixes(piece.encode())
+        return counts if piece.isascii() else [counts[n] for n in accumulate((len(c.encode()) for c in piece), initial=0)]
+
+    def _chunk_prefixes(self, chunk: str) -> list[int]:
+        counts, at, before = [0] * (len(chunk) + 1), 0, 0
+        for piece in pieces(chunk):
+            inside = self._characters(piece)
+            if piece in LONG_CONTRACTIONS:
+                inside[2] = 2  # cut short, they are a sign and a letter
+            counts[at : at + len(inside)] = [before + n for n in inside]
+            at, before = at + len(piece), counts[at + len(piece)]
+        blank = BLANKS.match(chunk).end()  # white space at the end of a text is one piece
+        counts[: blank + 1] = self._characters(chunk[:blank])
+        return counts
+
+    def text_prefixes(self, text: str) -> list[int]:
+        """Token counts of ``text[:0]``, ``text[:1]``, ... up to the whole text, in one pass."""
+        counts, parts = [0], self.vocabulary.parts(text)
+        for ordinary, special in zip_longest(parts[::2], parts[1::2], fillvalue=""):
+            before = len(counts) - 1
+            for chunk in CHUNKS.findall(ordinary + special[:-1]):  # cut short, a special token is ordinary text
+                start = counts[-1]
+                counts += [start + n for n in self._chunk_prefixes(chunk)[1:]]
+            if special:
+                counts.append(counts[before + len(ordinary)] + 1)
+        return counts
+
     def count(self, text: str) -> int:
         """The number of tokens of a whole text."""
         return self.prefixes(text).total
@@ -116,6 +151,7 @@ class PrefixTable:
 
     def __init__(self, counter: PrefixCounter, text: str):
         self._counter, self._text = counter, text
+        self._parts: dict[int, list[int]] = {}
         parts = counter.vocabulary.parts(text)
         chunks = CHUNKS.findall(parts[0])
         counts = list(map(counter.chunks.__getitem__, chunks))
@@ -131,12 +167,21 @@ class PrefixTable:
             kept = [i for i in range(len(self._at)) if i == 0 or i not in specials]
             self._at, self._before = [self._at[i] for i in kept], [self._before[i] for i in kept]
 
+    def _inside(self, i: int) -> list[int]:
+        """Token counts of all prefixes that end in part ``i`` of the text, found once."""
+        counts = self._parts.get(i)
+        if counts is None:
+            end = self._at[i + 1] if i + 1 < len(self._at) else len(self._text)
+            before = self._before[i]
+            counts = self._parts[i] = [before + n for n in self._counter.text_prefixes(self._text[self._at[i] : end])]
+        return counts
+
     def count(self, length: int) -> int:
         """The number of tokens of the first ``length`` characters."""
         if length >= len(self._text):
             return self.total
         i = bisect.bisect_right(self._at, length) - 1
-        return self._before[i] + self._counter.count(self._text[self._at[i] : length])
+        return self._inside(i)[length - self._at[i]]
 
     def longest_within(self, budget: int) -> int:
         """The length in characters of the longest prefix of at most ``budget`` tokens."""
@@ -144,8 +189,8 @@ class PrefixTable:
             return len(self._text)
         # A longer prefix can have fewer tokens, but never fewer than those before its last chunk.
         i = bisect.bisect_right(self._before, budget) - 1
-        end = self._at[i + 1] if i + 1 < len(self._at) else len(self._text)
-        return next((n for n in range(end, self._at[i], -1) if self.count(n) <= budget), self._at[i])
+        counts = self._inside(i)
+        return self._at[i] + next(n for n in range(len(counts) - 1, -1, -1) if counts[n] <= budget)
 
 
 def with_token_counts(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -49,6 +50,17 @@ def test_counts_of_all_prefixes(vocabulary, reference):
             assert table.longest_within(budget) == max(n for n, tokens in enumerate(exact) if tokens <= budget)
 
 
+def test_long_texts_without_blanks(vocabulary, reference):
+    draw = random.Random(3)
+    text = "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", k=1_000_000))
+    started = time.process_time()
+    table = PrefixCounter(vocabulary).prefixes(text)
+    fitting = table.longest_within(400_000)
+    exact = [len(reference.encode(text[:n], add_special_tokens=False).ids) for n in (fitting, fitting + 1)]
+    assert exact[0] == table.count(fitting) == 400_000 and exact[1] == table.count(fitting + 1) > 400_000
+    assert time.process_time() - started < 60  # far less than work that grows with the square would need
+
+
 def test_lexicon(tmp_path):
     entries = {w.encode(): [i, i + 1][: i % 3] for i, w in enumerate(["", "a", "walk", "walked", "talk", "talked", "été", " walked"])}
     path = tmp_path / "words"
