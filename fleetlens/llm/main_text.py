@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,18 +22,19 @@ from pyspark.sql import functions as F
 from fleetlens.llm.page_examples import labelled_pages
 from fleetlens.sources.readings import read_table
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    # Without an end of their own, only the tags of these are left out.
-    r"|<svg\b[^>]*(?<!/)>(?:(?!<(?:p|div|h[1-6]|ul|ol|table|section|article)\b).)*?</svg\s*>"
-    r"|<select\b[^>]*>(?:(?!<select\b).)*?</select\s*>"
-    r"|<noscript\b[^>]*>(?:(?!<noscript\b).)*?</noscript\s*>"
-    r"|<template\b[^>]*>(?:(?!<template\b).)*?</template\s*>"
-    r"""|<(/?)([a-z][a-z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
-    r"|</?[a-z][^>]*>|<[!?][^>]*>",
-    re.IGNORECASE | re.DOTALL,
-)
+_MARKUP = re.compile(r"<(?:(!--)|[!?]|(/?)([a-z][a-z0-9-]*))", re.IGNORECASE)
+_ATTRIBUTES = re.compile(r"""((?:[^>"']|"[^"]*"|'[^']*')*+)>""")
+
+#: Elements whose content browsers read as raw text, up to their end or that of the page.
+_RAW = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in ("script", "style", "title", "textarea", "iframe")}
+
+#: Elements left out with their content if their end (the group) comes before what cannot be inside them; else only their tag is.
+_HIDDEN = {
+    tag: re.compile(rf"<(?:(/{tag}\s*>)|(?:{outside})\b)", re.IGNORECASE)
+    for tag, outside in {
+        "svg": "p|div|h[1-6]|ul|ol|table|section|article", "select": "select", "noscript": "noscript", "template": "template"
+    }.items()
+}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[a-z]{2,}")
 _MARK = re.compile(r"(?:^|\s)(keep|drop)\b")
@@ -50,6 +52,40 @@ ENDED_BY = {
 }
 
 
+def tags(source: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Start and end of everything that is no text, in order, with tag, whether it closes, and attributes.
+
+    Comments, scripts and the like have an empty tag. The time grows with the
+    length of the page however broken it is: no search for an end is repeated.
+    Once a quote has no end, quotes mean nothing in the rest of the page.
+    """
+    at, quotes, ends = 0, True, {}
+    last = source.rfind(">")
+    while markup := _MARKUP.search(source, at):
+        start, at = markup.span()
+        if markup[1]:
+            end = source.find("-->", at)
+            at = end + 3 if end >= 0 else len(source)
+            yield start, at, "", False, ""
+            continue
+        if at > last:
+            continue
+        tag, closing = (markup[3] or "").lower(), bool(markup[2])
+        inside = _ATTRIBUTES.match(source, at) if quotes and tag else None
+        quotes = quotes and (not tag or inside is not None)
+        end = inside.end() if inside else source.index(">", at) + 1
+        attributes, at = source[at : end - 1], end
+        if not closing and tag in _RAW:
+            end = _RAW[tag].search(source, at)
+            tag, at = "", end.end() if end else len(source)
+        elif not closing and tag in _HIDDEN and not attributes.endswith("/"):
+            if tag not in ends or (ends[tag] and ends[tag].start() < at):
+                ends[tag] = _HIDDEN[tag].search(source, at)
+            if ends[tag] and ends[tag][1]:
+                tag, at = "", ends[tag].end()
+        yield start, at, tag, closing, attributes
+
+
 class Page:
     """The block elements of a page, parents first, and its blocks of text in page order."""
 
@@ -58,6 +94,7 @@ class Page:
         self.words, self.linked = [0], [0]
         self.blocks: list[tuple[int, str]] = []
         stack, parts, in_link, at = [0], [], False, 0
+        opened: Counter[str] = Counter()
 
         def end_block() -> None:
             text = " ".join(html.unescape("".join(parts)).split())
@@ -71,13 +108,10 @@ class Page:
             self.words[stack[-1]] += count
             self.linked[stack[-1]] += count if in_link else 0
 
-        for token in _TOKEN.finditer(source):
-            if token.start() > at:
-                add(source[at : token.start()])
-            at = token.end()
-            if not token[3]:
-                continue
-            tag, closing = token[3].lower(), bool(token[2])
+        for start, end, tag, closing, attributes in tags(source):
+            if start > at:
+                add(source[at:start])
+            at = end
             if tag not in BLOCKS:
                 if tag == "a":
                     in_link = not closing
@@ -87,20 +121,21 @@ class Page:
             end_block()
             in_link = False
             if closing:
-                for depth in range(len(stack) - 1, 0, -1):
-                    if self.tags[stack[depth]] == tag:
-                        del stack[depth:]
+                while opened[tag]:
+                    ended = self.tags[stack.pop()]
+                    opened[ended] -= 1
+                    if ended == tag:
                         break
                 continue
             while len(stack) > 1 and tag in ENDED_BY.get(self.tags[stack[-1]], ()):
-                stack.pop()
+                opened[self.tags[stack.pop()]] -= 1
             if tag == "hr":
                 continue
-            attributes = token[4]
             mark = _MARK.search(attributes) if "keep" in attributes or "drop" in attributes else None
             self.marks.append({"keep": 1, "drop": 0}[mark[1]] if mark else self.marks[stack[-1]])
             self.names.append(" ".join(map("".join, _NAMES.findall(attributes))).lower() if "=" in attributes else "")
             self.tags.append(tag)
+            opened[tag] += 1
             self.parents.append(stack[-1])
             self.words.append(0)
             self.linked.append(0)

@@ -66,20 +66,19 @@ class PrefixCounter:
         if len(known) >= REMEMBERED:
             known.clear()
         for end in range(1, len(piece) + 1):
-            start, tokens = end - 1, []
-            while start >= 0 and (token := endings.get(piece[start:end])) is not None:
+            start = end - 1
+            while True:  # exactly one token can end the encoding, so the order of trying them is free
+                token = endings[piece[start:end]]
                 if token >= 0:
-                    tokens.append((start, token))
+                    if start == 0:
+                        break
+                    pair = last[start], token
+                    apart = known.get(pair)
+                    if apart is None:
+                        apart = known[pair] = self.stays(*pair)
+                    if apart:
+                        break
                 start -= 1
-            for start, token in reversed(tokens):
-                if start == 0:
-                    break
-                pair = last[start], token
-                apart = known.get(pair)
-                if apart is None:
-                    apart = known[pair] = self.stays(*pair)
-                if apart:
-                    break
             counts.append(counts[start] + 1)
             last.append(token)
         return counts
