@@ -1,9 +1,11 @@
 """Find credentials in texts, without the look-alikes that plain patterns report.
 
-Patterns propose candidates: long runs of key characters with a digit, and
-values assigned to a name that speaks of secrets. A random forest then judges
-each by its length, its character transitions, how much of it ordinary words
-cover, the path it was found under and the words next to it.
+Patterns propose candidates: keys in published formats, long runs of key
+characters with a digit, passwords in URLs, and values assigned to a name that
+speaks of secrets. A random forest then judges each by its length, its character
+transitions, how much of it ordinary words cover, the path it was found under
+and the words next to it. The ordinary words are those that the scanned texts
+themselves use most.
 """
 
 from __future__ import annotations
@@ -26,8 +28,14 @@ from fleetlens.sources.readings import read_table
 SECRET = 0.5
 MASK = "[secret]"
 
+#: Assigned values of fewer characters are no candidates: nothing tells them from ordinary words.
+SHORTEST = 6
+
+#: So many of the most used words of the scanned texts count as ordinary.
+ORDINARY_WORDS = 5_000
+
 _RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}")
-_ASSIGNS = re.compile(r"""(?:[:=]|[Bb]earer)\s?["']?""")
+_ASSIGNS = re.compile(r"""(?:[:=]|[Bb]earer|\bis\b)\s?["']?""")
 _VALUE = re.compile(r"""[^\s"'<>,;&]*""")
 _SPEAKING = re.compile(r"pass(?:word|wd|phrase)|pwd|secret|token|key|auth|bearer|credential", re.IGNORECASE)
 _HARMLESS = re.compile(
@@ -35,7 +43,13 @@ _HARMLESS = re.compile(
 )
 _MODEL_CASE = re.compile(r"example|sample|dummy|placeholder|your|change|insert|here|xxxx|\$\{|<", re.IGNORECASE)
 _TEST_PATH = re.compile(r"test|example|sample|fixture|demo|doc", re.IGNORECASE)
-_KNOWN_START = re.compile(r"AKIA|ASIA|gh[pousr]_|glpat-|xox[abpr]-|sk[-_]|AIza|ya29\.|eyJ")
+#: Published formats: cloud, repository, chat and payment keys, signed web tokens, private keys.
+_KNOWN = re.compile(
+    r"\b(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{20,}|glpat-[\w-]{20,}|xox[abeprs]-[0-9A-Za-z-]{10,}|sk_(?:live|test)_[0-9A-Za-z]{16,}|AIza[\w-]{35}"
+    r"|eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,})"
+    r"|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\sA-Za-z0-9+/=:,\\-]*?-----END [A-Z ]{0,20}PRIVATE KEY-----",
+)
+_URL_PASSWORD = re.compile(r"""://[^\s/:@"'<>]{0,100}:([^\s/@"'<>]{4,100})@""")
 _LETTERS = re.compile(r"[a-z]{3,}")
 _KINDS = str.maketrans(
     {c: kind for kind, chars in {"v": "aeiou", "c": "bcdfghjklmnpqrstvwxyz", "U": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0": "0123456789"}.items() for c in chars}
@@ -45,6 +59,8 @@ _KINDS = str.maketrans(
 def candidates(text: str) -> list[tuple[int, int]]:
     """Start and end of everything that looks like a credential, in order. One may hold another, as a URL does its parameters."""
     spans = [m.span() for m in _RUN.finditer(text) if any(map(str.isdigit, m[0]))]
+    spans += [m.span() for m in _KNOWN.finditer(text)]
+    spans += [m.span(1) for m in _URL_PASSWORD.finditer(text)]
     end = 0
     for match in _ASSIGNS.finditer(text):
         start = match.end()
@@ -52,8 +68,8 @@ def candidates(text: str) -> list[tuple[int, int]]:
             end = _VALUE.match(text, start).end()
         near = max(0, match.start() - 24)
         near = max(near, text.rfind("&", near, match.start()) + 1)
-        if end - start >= 8 and _SPEAKING.search(text, near, match.start()):
-            spans.append((start, end))
+        if end - start >= SHORTEST and _SPEAKING.search(text, near, match.start()):
+            spans.append((start, end - 1 if text[end - 1] == "." else end))  # the sentence may end here
     return sorted(set(spans), key=lambda s: (s[0], -s[1]))
 
 
@@ -65,7 +81,7 @@ def _transitions(value: str) -> list[str]:
 class SecretFilter:
     """Random forest over candidates, trained on labelled findings: text, start, end, path and label."""
 
-    def __init__(self, findings: list[tuple[str, int, int, str, int]]):
+    def __init__(self, findings: list[tuple[str, int, int, str, int]], words: list[str] = ()):
         counts = (Counter(), Counter())
         for text, start, end, _, label in findings:
             counts[label].update(_transitions(text[start:end]))
@@ -75,6 +91,7 @@ class SecretFilter:
         self._words = frozenset(WORDS)
         rows = np.array([self.features(*finding[:4]) for finding in findings])
         self._forest = RandomForest(rows, np.array([finding[4] for finding in findings]))
+        self._words = self._words.union(words)
 
     def features(self, text: str, start: int, end: int, path: str) -> list[float]:
         value, before, after = text[start:end], text[max(0, start - 32) : start], text[end : end + 24]
@@ -101,7 +118,8 @@ class SecretFilter:
             bool(_HARMLESS.search(before)),
             bool(_MODEL_CASE.search(value) or _MODEL_CASE.search(after)),
             before.rstrip("\"' ").endswith(("=", ":")),
-            bool(_KNOWN_START.match(value)),
+            bool(_KNOWN.fullmatch(value)),
+            after.startswith("@"),
             sum(value.count(sign) for sign in "-_/") / length,
         ]
 
@@ -117,6 +135,18 @@ class SecretFilter:
         return found
 
 
+def ordinary_words(documents: DataFrame, text: str = "text") -> list[str]:
+    """The most used words of all texts, at most ``ORDINARY_WORDS``; ties go to the first in order."""
+    words = F.regexp_extract_all(F.lower(F.col(text).cast("string")), F.lit(r"(?<!\S)\p{L}{5,14}(?!\S)"), F.lit(0))
+    counts = documents.select(F.explode(words).alias("word")).groupBy("word").count()
+    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(ORDINARY_WORDS).collect()]
+
+
+def fitted_filter(documents: DataFrame, text: str = "text") -> SecretFilter:
+    """The filter trained on the labelled findings, with the words of these documents as dictionary."""
+    return SecretFilter(labelled_findings(), ordinary_words(documents, text))
+
+
 def secret_spans(spark: SparkSession, text: Column, path: Column, model: SecretFilter | None = None) -> Column:
     """The secrets of a text: start and end in characters, and probability. None for null and empty texts."""
     shared = spark.sparkContext.broadcast(model or SecretFilter(labelled_findings()))
@@ -135,7 +165,7 @@ def scan_secrets(documents: DataFrame, text: str = "text", path: str = "source",
 
     Documents without secrets have no row; repeated documents report theirs again.
     """
-    spans = secret_spans(documents.sparkSession, F.col(text), F.col(path), model)
+    spans = secret_spans(documents.sparkSession, F.col(text), F.col(path), model or fitted_filter(documents, text))
     found = documents.select("doc_id", F.col(text).alias("text"), spans.alias("spans")).filter(F.size("spans") > 0)
     secrets = found.select("doc_id", "text", F.inline("spans"))
     return secrets.select("doc_id", "start", "end", F.expr("substring(text, start + 1, end - start)").alias("value"), "probability")
@@ -148,7 +178,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def masked(documents: DataFrame) -> DataFrame:
     """The documents with every secret in ``text`` replaced by a mask and ``n_chars`` set to the new length."""
-    spans = secret_spans(documents.sparkSession, F.col("text"), F.col("source"))
+    spans = secret_spans(documents.sparkSession, F.col("text"), F.col("source"), fitted_filter(documents))
     rows = documents.select(F.struct("*").alias("_row"), F.col("text").alias("_text"), spans.alias("_spans"))
     done = F.aggregate(
         "_spans",
