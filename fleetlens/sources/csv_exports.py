@@ -119,7 +119,8 @@ def _typed(name: str, text: Column, strict: bool) -> Column:
         parsed = parse_timestamp_text(text)
         if not strict:
             return parsed
-        bad = text.isNotNull() & parsed.isNull()
+        # Spark may judge parsed fields before it drops the header lines.
+        bad = (F.col("line_no") > 1) & text.isNotNull() & parsed.isNull()
         message = F.concat(F.lit("unparsable timestamp in CSV export: "), F.coalesce(text, F.lit("")))
         return F.when(bad, F.raise_error(message)).otherwise(parsed)
     if name in DOUBLE_FIELDS:
