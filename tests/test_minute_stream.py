@@ -54,3 +54,20 @@ def test_stream_by_hand(spark, cuts):
     rows = minute_stream.read_minute_rollups(spark, f"{work}/out")
     rows = rows.select("vehicle_id", F.date_format("window", "HH:mm"), "camera_events", "lane_changes")
     assert sorted(map(tuple, rows.collect())) == ROLLUP
+
+
+def _counted(spark, messages):
+    """The messages, and a counter of how often a value is read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(value):
+        reads.add(1)
+        return value
+
+    return messages.withColumn("value", F.udf(read, "string")("value")), reads
+
+
+def test_late_readings_decode_each_message_once(spark):
+    messages, reads = _counted(spark, _messages(spark, ARRIVALS, 0))
+    assert late_readings(messages).count() == len(LATE)
+    assert reads.value == len(ARRIVALS)
\ No newline at end of file
