@@ -70,4 +70,11 @@ def _counted(spark, messages):
 def test_late_readings_decode_each_message_once(spark):
     messages, reads = _counted(spark, _messages(spark, ARRIVALS, 0))
     assert late_readings(messages).count() == len(LATE)
+    assert reads.value == len(ARRIVALS)
+
+
+def test_micro_batch_decodes_each_message_once(spark):
+    messages, reads = _counted(spark, _messages(spark, ARRIVALS, 0))
+    work = scratch_path(spark, "decoded-once")
+    minute_stream.MinuteStream(f"{work}/out", f"{work}/minutes", minute_stream.reading_pairs, ())(messages, 0)
     assert reads.value == len(ARRIVALS)
\ No newline at end of file
