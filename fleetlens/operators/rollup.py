@@ -223,11 +223,11 @@ def hourly_from_minutes(minutes: DataFrame) -> DataFrame:
     )
 
 
-def order_free_rollup(valid: DataFrame) -> DataFrame:
-    """Per vehicle and UTC hour, the measures that do not depend on the readings' order.
+def order_free_rollup(valid: DataFrame, bucket: str = "hour") -> DataFrame:
+    """Per vehicle and ``bucket``, the measures that do not depend on the readings' order.
 
-    Summed straight to the hour: one exchange of one row per vehicle and hour
-    from each task, instead of pairing the readings first.
+    Summed straight to the bucket: one exchange of one row per vehicle and
+    bucket from each task, instead of pairing the readings first.
     """
     sums = {
         "n": F.count("speed_kmh"),
@@ -239,11 +239,12 @@ def order_free_rollup(valid: DataFrame) -> DataFrame:
         "sum_radar": F.sum("radar_distance"),
         "n_radar": F.count("radar_distance"),
     }
-    hours = valid.groupBy("vehicle_id", time_bucket(F.col("timestamp"), "hour").alias("hour")).agg(
-        *[total.alias(name) for name, total in sums.items()]
+    name = BUCKET_COLUMN[bucket]
+    buckets = valid.groupBy("vehicle_id", time_bucket(F.col("timestamp"), bucket).alias(name)).agg(
+        *[total.alias(column) for column, total in sums.items()]
     )
     unused = {"distance": F.lit(None), "lanes": F.lit(None)}
-    rolled = hours.select("vehicle_id", "hour", *measures({name: F.col(name) for name in sums} | unused))
+    rolled = buckets.select("vehicle_id", name, *measures({column: F.col(column) for column in sums} | unused))
     return rolled.drop("total_distance_km", "lane_changes")
 
 

@@ -45,7 +45,7 @@ def minute_rollups(readings: DataFrame) -> DataFrame:
 
 def minute_windows(readings: DataFrame) -> DataFrame:
     """The measures that need no previous reading, per vehicle and minute."""
-    return minute_rollups(readings).drop("total_distance_km", "lane_changes")
+    return rollup.order_free_rollup(readings, "minute")
 
 
 def reading_pairs(readings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.session import scratch_path
-from fleetlens.sources.messages import MESSAGE_TABLE_SCHEMA, file_messages
+from fleetlens.sources.messages import MESSAGE_TABLE_SCHEMA, file_messages, valid_message_readings
 from fleetlens.streaming import minute_stream
 from fleetlens.streaming.lateness import late_readings
 
@@ -77,4 +77,13 @@ def test_micro_batch_decodes_each_message_once(spark):
     messages, reads = _counted(spark, _messages(spark, ARRIVALS, 0))
     work = scratch_path(spark, "decoded-once")
     minute_stream.MinuteStream(f"{work}/out", f"{work}/minutes", minute_stream.reading_pairs, ())(messages, 0)
-    assert reads.value == len(ARRIVALS)
\ No newline at end of file
+    assert reads.value == len(ARRIVALS)
+
+
+def test_windows_pair_no_readings(spark):
+    readings = valid_message_readings(_messages(spark, ARRIVALS, 0))
+    windows = minute_stream.minute_windows(readings)
+    paired = minute_stream.minute_rollups(readings).drop("total_distance_km", "lane_changes")
+    assert windows.columns == paired.columns
+    assert sorted(windows.collect()) == sorted(paired.collect())
+    assert "Window" not in windows._jdf.queryExecution().optimizedPlan().toString()
\ No newline at end of file
