@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,4 +87,15 @@ def test_windows_pair_no_readings(spark):
     paired = minute_stream.minute_rollups(readings).drop("total_distance_km", "lane_changes")
     assert windows.columns == paired.columns
     assert sorted(windows.collect()) == sorted(paired.collect())
-    assert "Window" not in windows._jdf.queryExecution().optimizedPlan().toString()
\ No newline at end of file
+    assert "Window" not in windows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_folders_are_written_by_several_tasks_and_read_by_few(spark):
+    minute = F.timestamp_seconds(F.col("id") * 60)
+    rows = spark.range(40).coalesce(1).select(F.lit("A").alias("vehicle_id"), minute.alias("window"), F.lit(1.5).alias("avg_speed_kmh"))
+    path = scratch_path(spark, "folders")
+    for _ in range(2):  # the second time replaces the folders
+        minute_stream.write_folders(rows, path, minute_stream.ROLLUP_LAYOUT)
+    files = spark.read.parquet(path).inputFiles()
+    assert len(files) == 40
+    assert len({re.search(r"part-(\d+)", name)[1] for name in files}) > 1
