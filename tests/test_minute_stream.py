@@ -99,3 +99,6 @@ def test_folders_are_written_by_several_tasks_and_read_by_few(spark):
     files = spark.read.parquet(path).inputFiles()
     assert len(files) == 40
     assert len({re.search(r"part-(\d+)", name)[1] for name in files}) > 1
+    gathered = minute_stream.read_minute_rollups(spark, path)
+    assert len(gathered.inputFiles()) < 40
+    assert sorted(gathered.select(*rows.columns).collect()) == sorted(rows.collect())
