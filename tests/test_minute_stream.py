@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.session import scratch_path
 from fleetlens.sources.messages import MESSAGE_TABLE_SCHEMA, file_messages, valid_message_readings
-from fleetlens.streaming import minute_stream
+from fleetlens.streaming import minute_stream, repair
 from fleetlens.streaming.lateness import late_readings
 
 # Made up for the test: arrival time, partition, event time, vehicle, steering angle.
@@ -81,6 +81,12 @@ def test_micro_batch_decodes_each_message_once(spark):
     assert reads.value == len(ARRIVALS)
 
 
+def test_repair_decodes_each_message_once(spark):
+    messages, reads = _counted(spark, _messages(spark, ARRIVALS, 0))
+    assert repair.altered_minutes(messages).count() == 2
+    assert reads.value == len(ARRIVALS)
+
+
 def test_windows_pair_no_readings(spark):
     readings = valid_message_readings(_messages(spark, ARRIVALS, 0))
     windows = minute_stream.minute_windows(readings)
