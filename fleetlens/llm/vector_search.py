nearest_neighbours: scan lists with matrix products while most pairs are open

Symptom: the search spent most of its CPU time in Python, comparing queries with candidates.
Evidence: on 51,282 vectors of 64 components, comparing took 31 s of task time in the slowest stage. Nearly all pairs stayed open through the first column blocks, and each was gathered and subtracted on its own; queries without a bound had all their pairs scored and sorted.
Fix: matrix products advance all distances of a batch while many pairs are open, and single pairs are followed only once few are left. Queries without a bound score only their nearest candidates. Same tests, same neighbours.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 371 -> 200 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 14 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 11270 -> 1427 s, shuffle 8.83 -> 8.83 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.02 GB, longest task 146 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 0.6 GB of input CPU 321 -> 216 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -38,6 +38,9 @@ COLUMNS = 16
 #: Standard errors that a partial distance may exceed its bound by before the candidate is abandoned.
 DOUBT = 2.5
 
+#: Share of open pairs below which following up only these costs less than a matrix product of all.
+FEW = 1 / 64
+
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -60,22 +63,38 @@ class _Space:
         return np.column_stack([points, np.zeros(len(points))]) @ self.rotation
 
 
-def _survivors(queries: np.ndarray, candidates: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs whose squared distance may be within the query's ``bound``."""
+def _survivors(
+    queries: np.ndarray, candidates: np.ndarray, bound: np.ndarray, near: np.ndarray, k: int, rounding: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs whose squared distance may be within the query's ``bound`` and among its ``k`` smallest.
+
+    Only pairs marked in ``near`` are considered. While many of them are open,
+    matrix products advance all distances at once; then only the open pairs' go on.
+    """
     width = queries.shape[1]
-    partial, q, c = None, None, None
+    partial, few = np.zeros(near.shape), False
     for start in range(0, width, COLUMNS):
         stop = min(width, start + COLUMNS)
         a, b = queries[:, start:stop], candidates[:, start:stop]
-        if partial is None:
-            partial = ((a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T).ravel()
-            q, c = np.divmod(np.arange(len(partial)), len(candidates))
-        else:
-            partial = partial + ((a[q] - b[c]) ** 2).sum(1)
         slack = (1 + DOUBT / math.sqrt(stop)) ** 2 if stop < width else 1 + 1e-9
-        open_pairs = partial * width / stop <= bound[q] * slack + 1e-9
-        partial, q, c = partial[open_pairs], q[open_pairs], c[open_pairs]
-    return q, c
+        limit = (bound * slack + rounding) * stop / width
+        if few:
+            partial += ((a[q] - b[c]) ** 2).sum(1)
+            still = partial <= limit[q]
+            partial, q, c = partial[still], q[still], c[still]
+            continue
+        partial += (b**2).sum(1) - 2 * a @ b.T  # without the query's own squares
+        own = (queries[:, :stop] ** 2).sum(1)
+        near &= partial <= (limit - own)[:, None]
+        if np.count_nonzero(near) < FEW * near.size:
+            few, (q, c) = True, np.nonzero(near)
+            partial = partial[q, c] + own[q]
+    if few:
+        return q, c
+    if k < len(candidates):
+        partial[~near] = np.inf
+        near &= partial <= np.partition(partial, k - 1, axis=1)[:, k - 1 : k] + rounding
+    return np.nonzero(near)
 
 
 def _search(space, k: int):
@@ -89,13 +108,13 @@ def _search(space, k: int):
         ids, query_ids, least = candidates["vec_id"].to_numpy(), queries["query_id"].to_numpy(), queries["least"].to_numpy("f8")
         bound = (wanted**2).sum(1) + here.longest**2 - 2 * least  # no bound yet: infinite
         turned, turned_queries = here.candidates(points), here.queries(wanted)
+        rounding = 1e-9 + 1e-12 * here.longest**2
         parts = []
         for at in range(0, len(wanted), 64):
             some = slice(at, at + 64)
-            q, c = _survivors(turned_queries[some], turned, bound[some])
+            others = ids != query_ids[some, None]
+            q, c = _survivors(turned_queries[some], turned, bound[some], others, k, rounding)
             q = q + at
-            other = ids[c] != query_ids[q]
-            q, c = q[other], c[other]
             score = np.einsum("ij,ij->i", wanted[q], points[c])
             best = np.lexsort((ids[c], -score, q))
             q, c, score = q[best], c[best], score[best]

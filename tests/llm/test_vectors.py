@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from fleetlens.llm import vector_search
 from fleetlens.llm.cover_tree import CloseLinks, CoverTree
 from fleetlens.llm.vector_links import link_vectors
 from fleetlens.llm.vector_search import nearest
@@ -68,3 +69,63 @@ def test_neighbours(spark, embeddings, vectors):
         hits += len(set(mine) & set(order))
     assert hits >= 0.9 * len(found)
     assert nearest(embeddings.limit(0), queries).count() == 0
+
+
+def _one_by_one(query, candidates, bound):
+    """Places of the candidates that the scan must keep for one query, compared pair by pair."""
+    width, kept = len(query), []
+    for i, candidate in enumerate(candidates):
+        for stop in [*range(vector_search.COLUMNS, width, vector_search.COLUMNS), width]:
+            slack = (1 + vector_search.DOUBT / stop**0.5) ** 2 if stop < width else 1
+            if ((query - candidate)[:stop] ** 2).sum() * width / stop > bound * slack + 1e-9:
+                break
+        else:
+            kept.append(i)
+    return kept
+
+
+@pytest.mark.parametrize("spread", [0.1, 1.0, 30.0])
+def test_scan_keeps_pairs_as_if_compared_one_by_one(spread):
+    draw = np.random.default_rng(7)
+    middles = draw.standard_normal((20, 40))
+    candidates = middles[draw.integers(0, 20, 500)] + spread * draw.standard_normal((500, 40))
+    candidates[100:130] = candidates[0]
+    queries = np.concatenate([candidates[:5], middles[:5] + spread * draw.standard_normal((5, 40))])
+    distances = ((queries[:, None] - candidates) ** 2).sum(2)
+    bound = np.sort(distances, 1)[:, 7]
+    bound[[1, 7]] = np.inf
+    others = np.ones(distances.shape, bool)
+    others[np.arange(5), np.arange(5)] = False
+    q, c = vector_search._survivors(queries, candidates, bound, others.copy(), 10, 1e-9)
+    for i in range(10):
+        wanted = [j for j in _one_by_one(queries[i], candidates, bound[i]) if others[i, j]]
+        best = sorted(wanted, key=lambda j: distances[i, j])[:10]
+        found = set(c[q == i])
+        assert set(wanted) >= found and {distances[i, j].round(9) for j in best} <= {distances[i, j].round(9) for j in found}
+
+
+def test_scan_without_bound_scores_only_the_nearest():
+    points = np.random.default_rng(8).standard_normal((300, 40))
+    q, _ = vector_search._survivors(points[:6], points, np.full(6, np.inf), np.ones((6, 300), bool), 5, 1e-9)
+    assert (np.bincount(q) == 5).all()
+
+
+def test_neighbours_over_several_lists_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 64)
+    points = np.random.default_rng(9).standard_normal((600, 12)).astype("f4")
+    points[40:70] = points[20]  # more ties than places
+    ids = [*range(598), 20, 20]  # an id that three vectors have
+    rows = [(i, v.tolist(), 0) for i, v in zip(ids, points)]
+    embeddings = spark.createDataFrame(rows, SCHEMA)
+    asked = range(0, 598, 10)
+    queries = spark.createDataFrame([(i, points[i].tolist()) for i in asked], "query_id long, vector array<float>")
+    found = nearest(embeddings, queries, k=8).collect()
+    hits = 0
+    for query in asked:
+        mine = sorted((r for r in found if r.query_id == query), key=lambda r: r["rank"])
+        scores = points.astype("f8") @ points[query]
+        order = [ids[i] for i in np.lexsort((ids, -scores)) if ids[i] != query][:8]
+        assert [r["rank"] for r in mine] == list(range(1, 9)) and query not in {r.vec_id for r in mine}
+        assert [(-r.score, r.vec_id) for r in mine] == sorted((-r.score, r.vec_id) for r in mine)
+        hits += len({r.vec_id for r in mine} & set(order))
+    assert hits >= 0.9 * len(found)
