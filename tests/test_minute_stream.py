@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetlens.session import scratch_path
 from fleetlens.sources.messages import MESSAGE_TABLE_SCHEMA, file_messages, valid_message_readings
 from fleetlens.streaming import minute_stream, repair
-from fleetlens.streaming.lateness import late_readings
+from fleetlens.streaming.lateness import arrival_watermarks, late_readings
 
 # Made up for the test: arrival time, partition, event time, vehicle, steering angle.
 ARRIVALS = [
@@ -31,7 +31,7 @@ def _messages(spark, arrivals, first):
     rows = []
     for offset, (arrival, partition, event, vehicle, steering) in enumerate(arrivals, first):
         value = {"timestamp": f"2025-03-03T{event}", "vehicle_id": vehicle, "speed_kmh": 50.0, "steering_angle": steering}
-        rows.append((partition, offset, f"2025-03-03 {arrival}", "telemetry", json.dumps(value | {"camera_detections": 1})))
+        rows.append((partition, offset, arrival and f"2025-03-03 {arrival}", "telemetry", json.dumps(value | {"camera_detections": 1})))
     table = spark.createDataFrame(rows, "partition int, offset long, broker_ts string, topic string, value string")
     return table.withColumn("broker_ts", F.col("broker_ts").cast("timestamp")).to(MESSAGE_TABLE_SCHEMA)
 
@@ -74,6 +74,20 @@ def test_late_readings_decode_each_message_once(spark):
     assert reads.value == len(ARRIVALS)
 
 
+def test_watermarks_read_the_readings_twice(spark):
+    messages, reads = _counted(spark, _messages(spark, ARRIVALS, 0))
+    marked = arrival_watermarks(valid_message_readings(messages, keep=("broker_ts",)))
+    assert marked.agg(F.max("watermark"), F.max("vehicle_id")).first()[1] == "A"
+    assert reads.value == 2 * len(ARRIVALS)
+
+
+def test_reading_without_arrival_time_counts_before_all_others(spark):
+    messages = _messages(spark, [*ARRIVALS, (None, 0, "10:05:00", "B", 0.0)], 0)
+    messages = messages.unionByName(messages.filter("offset = 5"))  # delivered twice
+    late = late_readings(messages).select("offset", F.date_format("watermark", "HH:mm:ss"))
+    assert sorted(map(tuple, late.collect())) == [(i, "10:03:00") for i in (0, 1, 2, 4, 5, 5, 6)]
+
+
 def test_micro_batch_decodes_each_message_once(spark):
     messages, reads = _counted(spark, _messages(spark, ARRIVALS, 0))
     work = scratch_path(spark, "decoded-once")
