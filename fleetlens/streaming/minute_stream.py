@@ -123,14 +123,8 @@ class MinuteStream:
         for row in messages.groupBy("partition").agg(F.max(F.unix_micros("broker_ts")).alias("t")).collect():
             arrived[row["partition"]] = max(row["t"], arrived.get(row["partition"], row["t"]))
         complete = min(arrived.values()) if arrived and len(arrived) >= self.topic_partitions else None
-        attempt = uuid.uuid4().hex[:12]
-        arrivals = self._new_folder(batch, f"arrivals-{batch}-{attempt}")  # judging reads them several times
-        valid_message_readings(messages, keep=("partition", "offset", "broker_ts")).write.parquet(arrivals)
-        fresh = spark.read.parquet(arrivals).withColumn("kept", F.lit(False))
-        readings = fresh if carried is None else carried.unionByName(fresh)
-
-        table = self._new_folder(batch, f"readings-{batch}-{attempt}")
-        self._judged(readings, newest, complete).write.parquet(table)
+        fresh = valid_message_readings(messages, keep=("partition", "offset", "broker_ts")).withColumn("kept", F.lit(False))
+        table = self._judge(fresh if carried is None else carried.unionByName(fresh), newest, complete, batch)
         judged = spark.read.parquet(table)
         newest = judged.filter("kept").agg(F.max(F.unix_micros("timestamp"))).first()[0]
         closing = None if newest is None else newest - self.delay
@@ -138,14 +132,16 @@ class MinuteStream:
             self._write(judged.filter(F.col("kept") & (_minute_end("timestamp") <= closing)), closed, batch)
         marks = [(batch, table, partition, t, newest, closing) for partition, t in arrived.items()]
         marks = spark.createDataFrame(marks or [(batch, table, None, None, newest, closing)], _MARKS)
-        marks.coalesce(1).write.parquet(self._new_folder(batch, f"marks-{batch}-{attempt}"))
-        self._forget(spark, batch - 2)
+        self._store(marks.coalesce(1), "marks", batch)
+        self._forget(spark, range(batch - 1))
 
     def finish(self, spark: SparkSession) -> None:
         """Write the minutes still open after the last micro-batch, once the topic has ended."""
         last = spark.read.schema(_MARKS).parquet(f"{self.state_path}/marks-*").agg(F.max("batch")).first()[0]
         _, newest, closed, carried = self._before(spark, last)
-        self._write(self._judged(carried, newest, 2**62).filter("kept"), closed, last + 1)
+        judged = spark.read.parquet(self._judge(carried, newest, 2**62, last + 1))
+        self._write(judged.filter("kept"), closed, last + 1)
+        self._forget(spark, range(last + 1, last + 2))
 
     def _before(self, spark: SparkSession, batch: int):
         """What a micro-batch left: newest arrival by partition, newest event, end of closed minutes, readings."""
@@ -160,12 +156,16 @@ class MinuteStream:
             readings = readings.filter(~done).unionByName(last)
         return {m["partition"]: m["arrival"] for m in marks if m["arrival"] is not None}, newest, closed, readings
 
-    def _judged(self, readings: DataFrame, newest: int | None, complete: int | None) -> DataFrame:
-        """Readings without the late ones; those that arrived from ``complete`` on still wait to be judged."""
+    def _judge(self, readings: DataFrame, newest: int | None, complete: int | None, batch: int) -> str:
+        """Store the readings without the late ones; those that arrived from ``complete`` on still wait to be judged.
+
+        Judging reads them several times, so what was carried over and what has arrived is first put into one table.
+        """
+        readings = readings.sparkSession.read.parquet(self._store(readings, "arrivals", batch))
         ready = ~F.col("kept") & (F.unix_micros("broker_ts") < F.lit(complete).cast("long"))
         ready = F.coalesce(ready, F.lit(False))
         met = arrival_watermarks(readings.filter(ready), self.delay, newest).filter(~is_late()).drop("watermark")
-        return readings.filter(~ready).unionByName(met.withColumn("kept", F.lit(True)))
+        return self._store(readings.filter(~ready).unionByName(met.withColumn("kept", F.lit(True))), "readings", batch)
 
     def _write(self, readings: DataFrame, closed: int | None, batch: int) -> None:
         """Results of the readings in minutes that were not closed before; the others only serve as previous readings."""
@@ -176,16 +176,19 @@ class MinuteStream:
             rows = rows.withColumn("batch", F.lit(batch))
         write_folders(rows, self.output_path, self.layout)
 
-    def _new_folder(self, batch: int, name: str) -> str:
-        self._written.append((batch, f"{self.state_path}/{name}"))
-        return self._written[-1][1]
+    def _store(self, rows: DataFrame, name: str, batch: int) -> str:
+        """Write rows to a new folder of the micro-batch and return its path."""
+        folder = f"{self.state_path}/{name}-{batch}-{uuid.uuid4().hex[:12]}"
+        self._written.append((batch, folder))
+        rows.write.parquet(folder)
+        return folder
 
-    def _forget(self, spark: SparkSession, batch: int) -> None:
-        """Delete the tables that this object wrote up to a micro-batch that can no longer be repeated."""
-        for _, folder in [w for w in self._written if w[0] <= batch]:
+    def _forget(self, spark: SparkSession, batches: range) -> None:
+        """Delete the tables that this object wrote for micro-batches that need them no more."""
+        for _, folder in [w for w in self._written if w[0] in batches]:
             path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-        self._written = [w for w in self._written if w[0] > batch]
+        self._written = [w for w in self._written if w[0] not in batches]
 
 
 def _triggered(writer, available_now: bool, processing_time: str | None):

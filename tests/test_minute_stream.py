@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import re
 
@@ -95,6 +96,26 @@ def test_micro_batch_decodes_each_message_once(spark):
     assert reads.value == len(ARRIVALS)
 
 
+def test_carried_readings_are_gathered_before_they_are_judged(spark, monkeypatch):
+    judged = []
+
+    def watched(valid, *args):
+        judged.append(valid._jdf.queryExecution().optimizedPlan().toString())
+        return arrival_watermarks(valid, *args)
+
+    monkeypatch.setattr(minute_stream, "arrival_watermarks", watched)
+    work = scratch_path(spark, "carried")
+    minutes = minute_stream.MinuteStream(f"{work}/out", f"{work}/minutes", minute_stream.reading_pairs, (), topic_partitions=2)
+    for batch, (start, end) in enumerate([(0, 4), (4, 6), (6, 6), (6, 7)]):  # the third brings nothing
+        minutes(_messages(spark, ARRIVALS[start:end], start), batch)
+    minutes.finish(spark)
+    assert len(judged) == 5
+    assert not any("Aggregate" in plan or "Union" in plan for plan in judged)
+    assert not glob.glob(f"{work}/minutes/*-4-*")  # what only the last step needed
+    pairs = spark.read.parquet(f"{work}/out").select("offset", "lane_change")
+    assert sorted(map(tuple, pairs.collect())) == [(0, 1), (1, 0), (2, 1), (3, 0), (4, 1), (6, 1)]
+
+
 def test_repair_decodes_each_message_once(spark):
     messages, reads = _counted(spark, _messages(spark, ARRIVALS, 0))
     assert repair.altered_minutes(messages).count() == 2
