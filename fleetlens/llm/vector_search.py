nearest_neighbours: measure widths and lengths of vectors in one pass

Symptom: the search read all vectors four times before it compared any.
Evidence: one pass counted the widths, and another, with the same checks on every component, looked for the longest vector. For 51,282 vectors the query read 256,410 rows.
Fix: the longest vector of each width is found while the widths are counted.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 371 -> 200 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 14 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 11270 -> 1427 s, shuffle 8.83 -> 8.83 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.02 GB, longest task 146 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 0.6 GB of input CPU 321 -> 216 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -138,14 +138,14 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame
     checkpoint_root(spark)
     rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).filter(vectors.usable(F.col("vector")))
     asked = queries.select("query_id", F.col("vector").cast("array<double>").alias("vector")).filter(vectors.usable(F.col("vector")))
-    usual = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    widths = rows.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("count"), F.max(length).alias("longest"))
+    usual = widths.orderBy(F.desc("count"), "width").first()
     if usual is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows, asked = (x.filter(F.size("vector") == usual.width) for x in (rows, asked))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    longest = rows.agg(F.max(length)).first()[0]
     sample = vectors.matrix(vectors.sample_of(rows, "vec_id")["vector"])
-    space = spark.sparkContext.broadcast(_Space(sample, max(1, min(MOST_LISTS, usual["count"] * 2 // BLOCK_ROWS)), longest))
+    space = spark.sparkContext.broadcast(_Space(sample, max(1, min(MOST_LISTS, usual["count"] * 2 // BLOCK_ROWS)), usual.longest))
 
     @F.pandas_udf("int")
     def list_of(points: pd.Series) -> pd.Series:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.llm import vector_search
 from fleetlens.llm.cover_tree import CloseLinks, CoverTree
@@ -129,3 +130,18 @@ def test_neighbours_over_several_lists_and_blocks(spark, monkeypatch):
         assert [(-r.score, r.vec_id) for r in mine] == sorted((-r.score, r.vec_id) for r in mine)
         hits += len({r.vec_id for r in mine} & set(order))
     assert hits >= 0.9 * len(found)
+
+
+def test_neighbours_read_the_vectors_three_times(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(vector):
+        reads.add(1)
+        return vector
+
+    rows = [(i, [1.0 + i, 2.0]) for i in range(10)] + [(10, [90.0])]  # the longest has another width
+    embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    counted = embeddings.withColumn("embedding", F.udf(read, "array<double>").asNondeterministic()("embedding"))
+    queries = embeddings.filter("vec_id = 0").selectExpr("vec_id AS query_id", "embedding AS vector")
+    assert [r.vec_id for r in nearest(counted, queries, k=3).orderBy("rank").collect()] == [9, 8, 7]
+    assert reads.value == 3 * len(rows)  # to measure them, to choose centres and to deal them to lists
